@@ -57,14 +57,15 @@ POPULATION_WHERE = (
     "AND (block_code IS NULL OR block_code NOT IN ('H', 'T', 'C', 'Y'))"
 )
 
-# Eligible contracts: qualifying positions paired with active collection contracts.
-ELIGIBLE_CONTRACTS_CTE = f"""
-qualifying AS (
+# Positions that qualify for the campaign before the contract pairing.
+QUALIFYING_CTE = f"""qualifying AS (
     SELECT DISTINCT * FROM positions
     WHERE snapshot = 20260109 AND {POPULATION_WHERE}
       AND {eligibility_sql()} AND product IN ('CARTAO', 'COMPOSICAO')
-),
-active AS (
+)"""
+
+# Active collection contracts of the run's contract snapshot, typed.
+ACTIVE_CTE = """active AS (
     SELECT DISTINCT c.contract_no,
            CAST(c.contract_no AS BIGINT) // 10000 AS account_no,
            CAST(c.product_code AS BIGINT) AS product_code,
@@ -76,8 +77,10 @@ active AS (
     FROM collection_contracts c
     WHERE c.snapshot = '20260115' AND c.in_litigation = 'N' AND c.closure_code = '00'
       AND c.client_key IN (SELECT client_key FROM debtors WHERE snapshot = '20260115')
-),
-eligible AS (
+)"""
+
+# Candidate contracts: qualifying positions paired with active contracts.
+ELIGIBLE_CTE = """eligible AS (
     SELECT DISTINCT q.account_no, q.tax_root,
            CASE q.product WHEN 'CARTAO' THEN 'CARTAO' ELSE 'RENEG' END AS product_group,
            CASE WHEN q.product = 'CARTAO' THEN q.account_no * 10000 ELSE q.account_no END AS notice_contract,
@@ -85,3 +88,5 @@ eligible AS (
            a.current_balance, a.client_key, a.last_overdue_date, a.holder_label
     FROM qualifying q JOIN active a ON q.product_code = a.product_code AND q.account_no = a.account_no
 )"""
+
+ELIGIBLE_CONTRACTS_CTE = ",\n".join([QUALIFYING_CTE, ACTIVE_CTE, ELIGIBLE_CTE])
