@@ -133,9 +133,9 @@ GATE_CANDIDATE_ORDER = [
 
 
 def gate_cap_summary(customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per root with cap history: ``rank1_breach``, the breach of the first pair of each
-    cap group maximised over the root's groups, and ``undated_breach``, the largest
-    breach among its undated rows (NULL when it has none).
+    """Per root with cap history: ``rank1_breach`` / ``rank1_least``, the largest and
+    smallest breach of the first pairs of the root's cap groups, and ``undated_breach``
+    / ``undated_least``, the same over its undated rows (NULL when it has none).
 
     Pairs of a cap group rank by load date first, candidate terms next and the breach
     after them.  The candidate terms do not depend on the cap row, so the first pair of
@@ -146,9 +146,12 @@ def gate_cap_summary(customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) ->
     group_best = rows.groupBy("client_id", "tax_id", "root").agg(
         F.max(F.struct(F.col("load_date"), F.col("breach"))).alias("_g")
     )
-    rank1 = group_best.groupBy("root").agg(F.max(F.col("_g.breach")).alias("rank1_breach"))
+    rank1 = group_best.groupBy("root").agg(
+        F.max(F.col("_g.breach")).alias("rank1_breach"), F.min(F.col("_g.breach")).alias("rank1_least")
+    )
+    undated_breach = F.when(F.col("load_date").isNull(), F.col("breach"))
     undated = rows.groupBy("root").agg(
-        F.max(F.when(F.col("load_date").isNull(), F.col("breach"))).alias("undated_breach")
+        F.max(undated_breach).alias("undated_breach"), F.min(undated_breach).alias("undated_least")
     )
     return rank1.join(undated, "root")
 
@@ -180,7 +183,8 @@ def mark_first_candidate(candidates: DataFrame) -> DataFrame:
 def apply_customer_gate(candidates: DataFrame, customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT,
                         require_contact: bool | None = None) -> DataFrame:
     """Keep the candidate rows that survive the customer-cap gate, with the largest
-    customer breach among their surviving pairs as ``customer_breach``.
+    customer breach among their surviving pairs as ``customer_breach`` and the smallest
+    as ``customer_breach_least`` (0 when some surviving pair is within the cap).
 
     A candidate survives when it is its root's first-ranked candidate and the root has
     cap history (the precedence quirk exempts it from the contact test), when it is
@@ -205,10 +209,16 @@ def apply_customer_gate(candidates: DataFrame, customer_caps: DataFrame, cfg: Ca
         F.when(undated, F.col("undated_breach")),
         F.when(unmatched, F.lit(0)),
     )
+    least = F.least(
+        F.when(rank1, F.col("rank1_least")),
+        F.when(undated, F.col("undated_least")),
+        F.when(unmatched, F.lit(0)),
+    )
     return (
         joined.where(rank1 | undated | unmatched)
         .withColumn("customer_breach", breach)
-        .drop("_first", "root", "rank1_breach", "undated_breach")
+        .withColumn("customer_breach_least", least)
+        .drop("_first", "root", "rank1_breach", "undated_breach", "rank1_least", "undated_least")
     )
 
 
