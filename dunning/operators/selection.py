@@ -21,18 +21,22 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Order:
-    """One ordering term: an expression, its direction; NULLs always sort last."""
+    """One ordering term: a column name or expression, its direction; NULLs always sort last."""
 
-    expr: Column
+    term: Column | str
     descending: bool = False
 
+    @property
+    def expr(self) -> Column:
+        return F.col(self.term) if isinstance(self.term, str) else self.term
 
-def asc(expr: Column | str) -> Order:
-    return Order(F.col(expr) if isinstance(expr, str) else expr, False)
 
+def asc(term: Column | str) -> Order:
+    return Order(term, False)
 
-def desc(expr: Column | str) -> Order:
-    return Order(F.col(expr) if isinstance(expr, str) else expr, True)
+
+def desc(term: Column | str) -> Order:
+    return Order(term, True)
 
 
 def _descending_value(expr: Column, dtype: T.DataType) -> Column:

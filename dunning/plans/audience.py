@@ -312,3 +312,8 @@ SELECT JA_RECEBEU, count(*) AS customers, CAST(sum(VALOR_DIVIDA) AS DECIMAL(30,2
        count(EMAIL_CLIENTE) AS with_email, count(TELEFONE_COMPLET) AS with_phone
 FROM ({NOTICE_AUDIENCE_SQL}) GROUP BY 1
 """
+
+
+def build_audience_from_dir(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """The campaign audience as a lazy DataFrame over the tables in ``base_dir``."""
+    return build_audience(CampaignTables.load(spark, base_dir), cfg)

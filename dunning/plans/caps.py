@@ -16,7 +16,7 @@ from dunning.functions.rules import breach_flag
 from dunning.operators.selection import asc, desc, sort_key
 from dunning.plans.contacts import enrich_contacts
 from dunning.plans.contracts import eligible_contract_rows
-from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE
+from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE, check_digits_sql
 from dunning.sources.tables import CampaignTables, read_table
 
 DEFAULT = CampaignConfig()
@@ -324,3 +324,25 @@ FROM (SELECT 'contract' AS feed, cap_status FROM contract_caps
       UNION ALL SELECT 'customer', cap_status FROM customer_caps)
 GROUP BY 1, 2
 """
+
+
+def tax_id_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate the full tax ids of the customer cap history against their check digits."""
+    from dunning.functions.taxid import complete_padded, tax_id_is_valid
+
+    ids = read_table(spark, base_dir, "customer_caps").select("tax_id").where(F.col("tax_id").isNotNull()).distinct()
+    prefix = F.substring("tax_id", 1, 9)
+    return ids.select(
+        "tax_id",
+        tax_id_is_valid(F.col("tax_id")).alias("valid"),
+        F.when(prefix.rlike(r"^[0-9]+\z"), complete_padded(F.lpad(prefix, 9, "0"))).alias("expected"),
+    )
+
+
+TAX_ID_CHECK_SQL = f"""
+SELECT tax_id,
+       COALESCE(regexp_full_match(tax_id, '[0-9]{{11}}') AND tax_id = {check_digits_sql('substring(tax_id, 1, 9)')}, false) AS valid,
+       CASE WHEN regexp_full_match(substring(tax_id, 1, 9), '[0-9]+')
+            THEN {check_digits_sql("lpad(substring(tax_id, 1, 9), 9, '0')")} END AS expected
+FROM (SELECT DISTINCT tax_id FROM customer_caps WHERE tax_id IS NOT NULL)
+"""
