@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dunning.config import CampaignConfig
 from dunning.sources.schemas import NOTARY_LEDGER
@@ -22,9 +23,12 @@ DEFAULT = CampaignConfig()
 RECORDED_STATUS = "SENT"
 
 
+RECORDED_SCHEMA = T.StructType(NOTARY_LEDGER.fields + [T.StructField("run", T.StringType(), True)])
+
+
 def _recorded(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
     try:
-        return spark.read.schema(NOTARY_LEDGER.add("run", "string")).parquet(ledger_dir)
+        return spark.read.schema(RECORDED_SCHEMA).parquet(ledger_dir)
     except AnalysisException:
         return None
 
