@@ -17,10 +17,10 @@ from dunning import config as C
 from dunning.config import CampaignConfig
 from dunning.functions.hashing import hash_bucket, treatment_flag
 from dunning.functions.taxid import complete_tax_id
-from dunning.operators.selection import asc, desc, top_one
-from dunning.plans.caps import apply_customer_gate, flag_contract_breach
+from dunning.operators.selection import asc, desc, sort_key, top_one
+from dunning.plans.caps import GATE_CANDIDATE_ORDER, flag_contract_breach, gate_cap_summary
 from dunning.plans.contacts import enrich_contacts
-from dunning.plans.contracts import eligible_contract_rows, ledger_documents
+from dunning.plans.contracts import eligible_contract_rows, ledger_documents, mark_suppressed
 from dunning.plans.notices import feed_a_rows, feed_b_rows, match_notices
 from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE, bucket_sql, tax_id_sql, treated_sql
 from dunning.sources.schemas import LAYOUT_COLUMNS, LAYOUT_SCHEMA
@@ -49,13 +49,11 @@ TOP_CONTRACT_ORDER = [
 
 
 def audience_candidates(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Candidate contracts with contacts, notice flags, both cap flags, after the
-    customer-cap gate."""
+    """Candidate contracts with contacts, notice flags and the contract-cap flag."""
     eligible = eligible_contract_rows(t, cfg)
     contacts = enrich_contacts(eligible, t.phones, t.emails, all_ties=False)
     notified = match_notices(contacts, feed_a_rows(t.notice_actions, cfg), feed_b_rows(t.notice_feed, cfg))
-    capped = flag_contract_breach(notified, t.contract_caps, cfg)
-    return apply_customer_gate(capped, t.customer_caps, cfg)
+    return flag_contract_breach(notified, t.contract_caps, cfg)
 
 
 def passes_tests() -> F.Column:
@@ -69,17 +67,85 @@ def drop_sent(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return keyed.join(docs, keyed["_account_text"] == docs["document"], "left_anti").drop("_account_text")
 
 
-def select_customers(candidates: DataFrame, ledger: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """One contract per customer (non-NULL root) that is notified, within both caps and
-    not yet sent to a notary."""
-    rows = candidates.where(F.col("tax_root").isNotNull())
-    payload = [c for c in rows.columns if c != "tax_root"]
+def _ranked(df: DataFrame, order, payload: list[str]) -> F.Column:
+    return F.struct(*sort_key(df, order), *[F.col(c).alias(c) for c in payload])
+
+
+def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: DataFrame,
+                     cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """One contract per customer (non-NULL root) after the customer-cap gate, notified,
+    within both caps and not yet sent to a notary.
+
+    The gate keeps, per root, the first candidate in the gate order when the root has cap
+    history (exempt from the contact test unless ``require_contact``), and every
+    contactable candidate when the root has undated cap rows or no history.  Both
+    choices and the customer's top contract are computed in one aggregation per root
+    over the candidates joined to a one-row-per-root cap summary:
+
+    * ``_first``: the minimum of the gate-order struct over all the root's candidates;
+    * ``_best``: the minimum of the top-contract struct over the contactable survivors.
+
+    The better of the first candidate (when it survives) and ``_best`` is the customer's
+    choice.
+    The aggregation is partial on the map side, so a root holding a large share of the
+    contracts never sits whole in one task, and no candidate is joined back to its root.
+    """
+    summary = gate_cap_summary(customer_caps, cfg)
+    cols = candidates.columns
+    rows = candidates.where(F.col("tax_root").isNotNull()).join(
+        summary, F.col("tax_root") == summary["root"], "left")
+    contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
+    has_caps = F.col("root").isNotNull()
+    rows = rows.withColumns({
+        "_contactable": contactable,
+        "_survives": contactable & (F.col("undated_breach").isNotNull() | ~has_caps),
+        "_undated_max": F.coalesce("undated_breach", F.lit(0)),
+        "_undated_min": F.coalesce("undated_least", F.lit(0)),
+    })
+    if cfg.try_next_contract:
+        rows = mark_suppressed(rows, ledger)
+        ok = (F.col("notified") == 1) & (F.col("contract_breach") == 0) & ~F.col("suppressed")
+        survivor_breach, rank1_breach, combine = "_undated_min", "rank1_least", F.least
+    else:
+        rows = rows.withColumn("suppressed", F.lit(False))
+        ok = F.lit(True)
+        survivor_breach, rank1_breach, combine = "_undated_max", "rank1_breach", F.greatest
+    extra = ["_contactable", "_survives", "_undated_max", "_undated_min", "suppressed"]
+    payload = cols + ["customer_breach"]
+    survivors = rows.withColumn("customer_breach", F.col(survivor_breach))
+    survivor_ok = F.col("_survives") & ok
+    if cfg.try_next_contract:
+        survivor_ok = survivor_ok & (F.col("customer_breach") == 0)
+    per_root = survivors.groupBy("tax_root").agg(
+        F.min(_ranked(survivors, GATE_CANDIDATE_ORDER, cols + extra)).alias("_first"),
+        F.min(F.when(survivor_ok, _ranked(survivors, TOP_CONTRACT_ORDER, payload))).alias("_best"),
+        F.max("rank1_breach").alias("rank1_breach"),
+        F.max("rank1_least").alias("rank1_least"),
+        F.max(has_caps).alias("_has_caps"),
+    )
+    first = per_root.select(
+        "tax_root", "_best", "_has_caps",
+        *[F.col("_first")[c].alias(c) for c in cols + extra if c != "tax_root"],
+        F.col(rank1_breach).alias("_rank1"),
+    )
+    # Breach of the first candidate over all its surviving pairs.
+    first = first.withColumn(
+        "customer_breach",
+        combine(F.col("_rank1"), F.when(F.col("_survives"), F.col(survivor_breach))),
+    )
+    first_ok = F.col("_has_caps")
+    if cfg.require_contact:
+        first_ok = first_ok & F.col("_contactable")
+    if cfg.try_next_contract:
+        first_ok = first_ok & ok & (F.col("customer_breach") == 0)
+    first_rows = first.where(first_ok).select(*payload)
+    best_rows = per_root.where(F.col("_best").isNotNull()).select(*[F.col("_best")[c].alias(c) for c in payload])
+    # At most two rows per customer; both branches share the aggregate's shuffle.
+    chosen = top_one(first_rows.unionByName(best_rows), ["tax_root"], TOP_CONTRACT_ORDER,
+                     [c for c in payload if c != "tax_root"])
     if cfg.try_next_contract:
-        # Tested per surviving pair: a candidate passes when one of its pairs is within the cap.
-        passing = rows.withColumn("customer_breach", F.col("customer_breach_least")).where(passes_tests())
-        return top_one(drop_sent(passing, ledger), ["tax_root"], TOP_CONTRACT_ORDER, payload)
-    top = top_one(rows, ["tax_root"], TOP_CONTRACT_ORDER, payload)
-    return drop_sent(top.where(passes_tests()), ledger)
+        return chosen
+    return drop_sent(chosen.where(passes_tests()), ledger)
 
 
 def delivery_layout(selected: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -110,7 +176,7 @@ def delivery_layout(selected: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataF
 
 def build_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """The whole campaign as one lazy plan."""
-    return delivery_layout(select_customers(audience_candidates(t, cfg), t.notary_ledger, cfg), cfg)
+    return delivery_layout(select_customers(audience_candidates(t, cfg), t.customer_caps, t.notary_ledger, cfg), cfg)
 
 
 def load_tables(spark: SparkSession, base_dir: str, ledger_dir: str | None = None) -> CampaignTables:

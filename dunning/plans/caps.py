@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dunning.config import CampaignConfig
 from dunning.functions.rules import breach_flag
-from dunning.operators.selection import asc, desc, sort_key
+from dunning.operators.selection import asc, desc, top_one
 from dunning.plans.contacts import enrich_contacts
 from dunning.plans.contracts import eligible_contract_rows
 from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE, check_digits_sql
@@ -50,13 +50,17 @@ GROUP BY client_id, account_no
 
 
 def contract_breach_by_account(contract_caps: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per account: 1 when the latest status of any of its cap clients breaches, or when
-    any undated status of the account breaches."""
-    latest = contract_cap_latest(contract_caps, cfg).select("account_no", "breach")
-    undated = contract_caps.where(F.col("load_date").isNull()).select(
-        "account_no", breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("breach")
+    """Per account: 1 when the latest dated status of any of its cap clients breaches, or
+    when any undated status of the account breaches.  One scan, two aggregations."""
+    breach = breach_flag(F.col("cap_status"), cfg.contract_safe_text)
+    dated = F.col("load_date").isNotNull()
+    per_client = contract_caps.groupBy("client_id", "account_no").agg(
+        F.max(F.when(dated, F.struct(F.col("load_date"), breach.alias("breach")))).alias("_latest"),
+        F.max(F.when(~dated, breach)).alias("_undated"),
+    )
+    return per_client.groupBy("account_no").agg(
+        F.max(F.greatest(F.col("_latest.breach"), F.col("_undated"))).alias("contract_breach")
     )
-    return latest.unionByName(undated).groupBy("account_no").agg(F.max("breach").alias("contract_breach"))
 
 
 def flag_contract_breach(rows: DataFrame, contract_caps: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -143,82 +147,17 @@ def gate_cap_summary(customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) ->
     with the root's first-ranked candidate.
     """
     rows = customer_cap_rows(customer_caps, cfg).where(F.col("root").isNotNull())
-    group_best = rows.groupBy("client_id", "tax_id", "root").agg(
-        F.max(F.struct(F.col("load_date"), F.col("breach"))).alias("_g")
-    )
-    rank1 = group_best.groupBy("root").agg(
-        F.max(F.col("_g.breach")).alias("rank1_breach"), F.min(F.col("_g.breach")).alias("rank1_least")
-    )
     undated_breach = F.when(F.col("load_date").isNull(), F.col("breach"))
-    undated = rows.groupBy("root").agg(
-        F.max(undated_breach).alias("undated_breach"), F.min(undated_breach).alias("undated_least")
-    )
-    return rank1.join(undated, "root")
-
-
-def mark_first_candidate(candidates: DataFrame) -> DataFrame:
-    """Add ``_first``: whether the row is its root's first candidate in the gate order.
-
-    The order terms and then every column form one struct per row; its per-root
-    minimum (a partial aggregate) identifies the winner, which is joined back on the
-    root.  A hot root is therefore reduced on the map side instead of being sorted
-    whole in one window partition.
-    """
-    payload = [F.col(c) for c in candidates.columns]
-    keyed = candidates.withColumn(
-        "_gate_key", F.struct(*sort_key(candidates, GATE_CANDIDATE_ORDER), *payload)
-    )
-    first = (
-        keyed.where(F.col("tax_root").isNotNull())
-        .groupBy("tax_root")
-        .agg(F.min("_gate_key").alias("_first_key"))
-    )
-    return (
-        keyed.join(first, "tax_root", "left")
-        .withColumn("_first", F.coalesce(F.col("_gate_key").eqNullSafe(F.col("_first_key")), F.lit(False)))
-        .drop("_gate_key", "_first_key")
-    )
-
-
-def apply_customer_gate(candidates: DataFrame, customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT,
-                        require_contact: bool | None = None) -> DataFrame:
-    """Keep the candidate rows that survive the customer-cap gate, with the largest
-    customer breach among their surviving pairs as ``customer_breach`` and the smallest
-    as ``customer_breach_least`` (0 when some surviving pair is within the cap).
-
-    A candidate survives when it is its root's first-ranked candidate and the root has
-    cap history (the precedence quirk exempts it from the contact test), when it is
-    contactable and the root has undated cap rows, or when it is contactable and the
-    root has no cap history (NULL roots never have any).  ``require_contact`` applies
-    the contact test to every candidate.  Candidate-by-cap-row pairs are never built:
-    each root contributes one summary row.
-    """
-    require_contact = cfg.require_contact if require_contact is None else require_contact
-    summary = gate_cap_summary(customer_caps, cfg)
-    marked = mark_first_candidate(candidates)
-    joined = marked.join(summary, marked["tax_root"] == summary["root"], "left")
-    contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
-    has_caps = F.col("root").isNotNull()
-    rank1 = F.col("_first") & has_caps
-    if require_contact:
-        rank1 = rank1 & contactable
-    undated = contactable & F.col("undated_breach").isNotNull()
-    unmatched = contactable & ~has_caps
-    breach = F.greatest(
-        F.when(rank1, F.col("rank1_breach")),
-        F.when(undated, F.col("undated_breach")),
-        F.when(unmatched, F.lit(0)),
-    )
-    least = F.least(
-        F.when(rank1, F.col("rank1_least")),
-        F.when(undated, F.col("undated_least")),
-        F.when(unmatched, F.lit(0)),
+    per_group = rows.groupBy("client_id", "tax_id", "root").agg(
+        F.max(F.struct(F.col("load_date"), F.col("breach"))).alias("_g"),
+        F.max(undated_breach).alias("_u_max"),
+        F.min(undated_breach).alias("_u_min"),
     )
-    return (
-        joined.where(rank1 | undated | unmatched)
-        .withColumn("customer_breach", breach)
-        .withColumn("customer_breach_least", least)
-        .drop("_first", "root", "rank1_breach", "undated_breach", "rank1_least", "undated_least")
+    return per_group.groupBy("root").agg(
+        F.max(F.col("_g.breach")).alias("rank1_breach"),
+        F.min(F.col("_g.breach")).alias("rank1_least"),
+        F.max("_u_max").alias("undated_breach"),
+        F.min("_u_min").alias("undated_least"),
     )
 
 
@@ -234,8 +173,8 @@ def gate_pairs(enriched: DataFrame, customer_caps: DataFrame, cfg: CampaignConfi
     """
     rows = customer_cap_rows(customer_caps, cfg).where(F.col("root").isNotNull())
     contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
-    marked = mark_first_candidate(enriched)
-    first = marked.where(F.col("_first")).select("tax_root", "account_no", "email", "phone")
+    first = top_one(enriched.where(F.col("tax_root").isNotNull()), ["tax_root"], GATE_CANDIDATE_ORDER).select(
+        "tax_root", "account_no", "email", "phone")
     group_best = rows.groupBy("client_id", "tax_id", "root").agg(
         F.max(F.struct(F.col("load_date"), F.col("breach"))).alias("_g")
     ).select(
