@@ -193,3 +193,41 @@ def test_one_row_per_root_and_stable_under_repartition(spark):
     assert first.count() == first.select("NUM_CPF").distinct().count() == 3
     shuffled = t.replace(positions=t.positions.repartition(7), collection_contracts=t.collection_contracts.repartition(5))
     assert sorted(map(tuple, build_audience(shuffled, CFG).collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_as_written_exempts_one_unmatched_row(spark):
+    from dunning.plans.as_written import as_written_audience
+
+    t = tables(
+        spark,
+        positions=[position(7, 123, 60000), position(9, 456, 70000)],
+        collection_contracts=[contract(7, "CL1"), contract(9, "CL2")],
+        debtors=[debtor("CL1"), debtor("CL2")],
+        notice_actions=[notice_a(70000, 123), notice_a(90000, 456)],
+    )
+    assert audience_accounts(spark, t) == []
+    assert [r.DOCUMENTO_DE_ORIGEM for r in as_written_audience(t, CFG).collect()] == [9]
+
+
+def test_as_written_matches_audience_on_plain_customers(spark):
+    from dunning.plans.as_written import as_written_audience
+
+    t = one_customer(spark)
+    assert sorted(map(tuple, as_written_audience(t, CFG).collect())) == sorted(map(tuple, build_audience(t, CFG).collect()))
+
+
+def test_treatment_effect_counts(spark):
+    from dunning.plans.measurement import measure_effect
+
+    later = 20260110
+    rows = [position(a, a, 60000 + a) for a in range(1, 7)]
+    # Accounts 1 and 4 leave the arrears window; account 2 is missing from the follow-up.
+    rows += [position(a, a, 1000 if a in (1, 4) else 60000, days=30 if a in (1, 4) else 130, snapshot=later)
+             for a in range(1, 7) if a != 2]
+    t = tables(spark, positions=rows)
+    cohort = spark.createDataFrame([(a, 1 if a <= 3 else 0) for a in range(1, 7)],
+                                   "DOCUMENTO_DE_ORIGEM long, JA_RECEBEU int")
+    got = {r.cohort: r for r in measure_effect(cohort, t.positions, 20260109, later).collect()}
+    assert (got["treatment"].customers, got["treatment"].cured) == (3, 2)
+    assert (got["control"].customers, got["control"].cured) == (3, 1)
+    assert abs(got["effect"].cure_rate - (2 / 3 - 1 / 3)) < 1e-9
