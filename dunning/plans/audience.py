@@ -196,7 +196,7 @@ def notice_audience(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DE
     ``ledger_dir`` adds the documents recorded by earlier deliveries to the ledger.
     Returns the written rows.
     """
-    path = output_dir(spark, "notice_audience", out_dir)
+    path = output_dir(spark, "notice_audience", out_dir, base_dir)
     write_replacing(build_audience(load_tables(spark, base_dir, ledger_dir), cfg), path, ["JA_RECEBEU"])
     return read_back(spark, path, LAYOUT_SCHEMA)
 
@@ -214,7 +214,7 @@ def notice_audience_next_contract(spark: SparkSession, base_dir: str, cfg: Campa
 
 def _cohort_file(spark, base_dir, cfg, out_dir, name, flag) -> DataFrame:
     audience = notice_audience(spark, base_dir, cfg)
-    path = output_dir(spark, name, out_dir)
+    path = output_dir(spark, name, out_dir, base_dir)
     write_replacing(audience.where(F.col("JA_RECEBEU") == F.lit(flag)), path)
     return read_back(spark, path, LAYOUT_SCHEMA)
 

@@ -70,6 +70,6 @@ def ledger_record_sent(spark: SparkSession, base_dir: str, cfg: CampaignConfig =
     notify them again; safe to rerun."""
     from dunning.plans.audience import notice_delivery_file
 
-    root = output_dir(spark, "ledger_record_sent", out_dir)
+    root = output_dir(spark, "ledger_record_sent", out_dir, base_dir)
     delivered = notice_delivery_file(spark, base_dir, cfg, out_dir=f"{root}/delivery")
     return record_sent(spark, base_dir, delivered, f"{root}/ledger", str(cfg.positions_snapshot))

@@ -225,7 +225,7 @@ def ingest_notice_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def notice_feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the text feed into a typed table partitioned by month, quarantining rows
     whose contract text cannot match; returns the typed table as written."""
-    root = output_dir(spark, "notice_feed_ingest", out_dir)
+    root = output_dir(spark, "notice_feed_ingest", out_dir, base_dir)
     typed, quarantine = ingest_notice_feed(read_table(spark, base_dir, "notice_feed"))
     write_replacing(typed, f"{root}/typed", partition_by=["month"])
     write_replacing(quarantine, f"{root}/quarantine")

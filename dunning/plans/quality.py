@@ -77,17 +77,24 @@ FROM r GROUP BY account_no, snapshot HAVING count(*) >= 2
 """
 
 
-def _snapshot_midnight(snapshot: F.Column) -> F.Column:
-    return F.to_timestamp(snapshot.cast("string"), "yyyyMMdd")
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_day_start_micros(days_after: int = 0) -> F.Column:
+    """Microseconds since the epoch of 00:00 UTC, ``days_after`` days after the row's
+    ``yyyyMMdd`` snapshot date; independent of the session time zone."""
+    day = F.unix_date(F.to_date(F.col("snapshot").cast("string"), "yyyyMMdd"))
+    return (day + F.lit(days_after)).cast("long") * F.lit(MICROS_PER_DAY)
 
 
 def late_position_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per snapshot, rows that landed on or after the second day after the
-    snapshot date, and the largest delay in whole hours (timestamps in UTC)."""
+    """Rows per snapshot, rows that landed on or after 00:00 UTC of the second day after
+    the snapshot date, and the largest delay in whole hours from the snapshot date."""
     rows = read_table(spark, base_dir, "positions")
-    start = _snapshot_midnight(F.col("snapshot"))
-    late = F.col("loaded_at") >= start + F.expr("INTERVAL 2 DAYS")
-    hours = F.floor((F.unix_micros("loaded_at") - F.unix_micros(start)) / F.lit(3_600_000_000)).cast("long")
+    loaded = F.unix_micros("loaded_at")
+    late = loaded >= utc_day_start_micros(2)
+    hours = F.floor((loaded - utc_day_start_micros(0)) / F.lit(MICROS_PER_HOUR)).cast("long")
     return rows.groupBy("snapshot").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(late, F.lit(1))).alias("late_rows"),
@@ -183,7 +190,7 @@ def positions_snapshot_load(spark: SparkSession, base_dir: str, snapshot: int =
                             out_dir: str | None = None) -> DataFrame:
     """Load one day's positions into a table partitioned by snapshot, replacing only
     that day's partition; returns the loaded partition."""
-    path = output_dir(spark, "positions_snapshot_load", out_dir)
+    path = output_dir(spark, "positions_snapshot_load", out_dir, base_dir)
     day = read_table(spark, base_dir, "positions").where(F.col("snapshot") == F.lit(snapshot)).distinct()
     write_partitions(day, path, ["snapshot"])
     return read_back(spark, path, POSITIONS).where(F.col("snapshot") == F.lit(snapshot))

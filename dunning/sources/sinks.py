@@ -7,6 +7,7 @@ fresh temporary folder, so tests and single-machine runs work without configurat
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,16 @@ def work_root(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
-    return out_dir.rstrip("/") if out_dir else f"{work_root(spark)}/{name}"
+def output_dir(spark: SparkSession, name: str, out_dir: str | None = None, base_dir: str | None = None) -> str:
+    """``out_dir`` when given; otherwise a folder under the work root named after the job
+    and, when ``base_dir`` is given, a digest of the input folder, so runs over different
+    inputs (and their stream checkpoints) never share state."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    path = f"{work_root(spark)}/{name}"
+    if base_dir:
+        path += "/" + hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return path
 
 
 def write_replacing(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

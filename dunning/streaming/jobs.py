@@ -17,6 +17,7 @@ from dunning.functions.rules import breach_flag
 from dunning.operators.filters import population_condition
 from dunning.operators.selection import asc, desc, sort_key
 from dunning.sources.schemas import POSITIONS
+from dunning.plans.quality import utc_day_start_micros
 from dunning.sources.sinks import output_dir
 from dunning.streaming.upsert import bucket_of, read_stream, read_table_or_none, run_to_completion
 
@@ -27,8 +28,8 @@ def _field_schema(*fields) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-def _locations(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
-    root = output_dir(spark, name, out_dir)
+def _locations(spark: SparkSession, name: str, out_dir: str | None, base_dir: str) -> tuple[str, str]:
+    root = output_dir(spark, name, out_dir, base_dir)
     return f"{root}/table", f"{root}/checkpoint"
 
 
@@ -48,7 +49,7 @@ def positions_stream_latest(spark: SparkSession, base_dir: str, out_dir: str | N
     """Latest version of every account's position per snapshot, from the positions
     stream: latest load, then larger balance, then more days overdue (NULLs last);
     remaining columns break full ties.  Upserted into a table partitioned by snapshot."""
-    table, checkpoint = _locations(spark, "positions_stream_latest", out_dir)
+    table, checkpoint = _locations(spark, "positions_stream_latest", out_dir, base_dir)
     rows = read_stream(spark, base_dir, "positions", files_per_batch)
     keys = ["account_no", "snapshot"]
     payload = [c for c in POSITIONS.fieldNames() if c not in keys]
@@ -66,11 +67,10 @@ def population_stream_counts(spark: SparkSession, base_dir: str, cfg: CampaignCo
     """Running distinct count of overdue-population accounts per snapshot.  Rows that
     land at or after 00:00 UTC of the third day after their snapshot date are late and
     never count; the rule depends on the row alone, so arrival order does not matter."""
-    table, checkpoint = _locations(spark, "population_stream_counts", out_dir)
+    table, checkpoint = _locations(spark, "population_stream_counts", out_dir, base_dir)
     rows = read_stream(spark, base_dir, "positions", files_per_batch)
-    deadline = F.to_timestamp(F.col("snapshot").cast("string"), "yyyyMMdd") + F.expr("INTERVAL 3 DAYS")
     counted = (
-        rows.where(population_condition(cfg) & (F.col("loaded_at") < deadline))
+        rows.where(population_condition(cfg) & (F.unix_micros("loaded_at") < utc_day_start_micros(3)))
         .select("snapshot", "account_no")
         .dropDuplicates(["snapshot", "account_no"])
         .groupBy("snapshot")
@@ -90,7 +90,7 @@ def phone_stream_best(spark: SparkSession, base_dir: str, out_dir: str | None =
                       files_per_batch: int | None = None) -> DataFrame:
     """Each client's campaign phone (oldest reference date, then highest score, then
     smallest phone text), kept current as phone records arrive."""
-    table, checkpoint = _locations(spark, "phone_stream_best", out_dir)
+    table, checkpoint = _locations(spark, "phone_stream_best", out_dir, base_dir)
     rows = read_stream(spark, base_dir, "phones", files_per_batch).where(F.col("phone").isNotNull())
     order = [asc(F.col("ref_date").cast("long")), desc(F.col("score").cast("double")), asc("phone")]
     payload = ["phone", "score", "ref_date"]
@@ -112,7 +112,7 @@ def contract_cap_stream_latest(spark: SparkSession, base_dir: str, cfg: Campaign
                                out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Latest dated contract-cap status per (cap client, account), breaching when any
     status on that date is not the safe text; undated loads never enter."""
-    table, checkpoint = _locations(spark, "contract_cap_stream_latest", out_dir)
+    table, checkpoint = _locations(spark, "contract_cap_stream_latest", out_dir, base_dir)
     rows = read_stream(spark, base_dir, "contract_caps", files_per_batch).where(F.col("load_date").isNotNull())
     flagged = rows.select("client_id", "account_no", "load_date",
                           breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("breach"))
@@ -138,7 +138,7 @@ def ledger_stream_documents(spark: SparkSession, base_dir: str, out_dir: str | N
     send time and number of distinct protocols per document text as stored.  Entries
     are de-duplicated by protocol id in the state store, so replayed input never counts
     twice."""
-    table, checkpoint = _locations(spark, "ledger_stream_documents", out_dir)
+    table, checkpoint = _locations(spark, "ledger_stream_documents", out_dir, base_dir)
     rows = read_stream(spark, base_dir, "notary_ledger", files_per_batch)
     documents = (
         rows.dropDuplicates(["protocol_id"])

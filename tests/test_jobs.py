@@ -110,3 +110,14 @@ def test_approx_quantiles_within_five_percent(spark, sf_dir, duck):
         for q, estimate in [(0.5, row.p50), (0.9, row.p90)]:
             target = values[math.ceil(q * len(values)) - 1]
             assert abs(estimate - target) <= 0.05 * abs(target)
+
+
+def test_late_rows_do_not_depend_on_session_time_zone(spark, sf_dir, duck):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = sorted(tuple(r) for r in quality.late_position_rows(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    want = sorted(tuple(r) for r in duck.execute(quality.LATE_POSITION_ROWS_SQL).fetchall())
+    assert got == want
