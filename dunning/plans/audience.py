@@ -50,10 +50,9 @@ TOP_CONTRACT_ORDER = [
 
 def audience_candidates(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Candidate contracts with contacts, notice flags and the contract-cap flag."""
-    eligible = eligible_contract_rows(t, cfg)
+    eligible = flag_contract_breach(eligible_contract_rows(t, cfg), t.contract_caps, cfg)
     contacts = enrich_contacts(eligible, t.phones, t.emails, all_ties=False)
-    notified = match_notices(contacts, feed_a_rows(t.notice_actions, cfg), feed_b_rows(t.notice_feed, cfg))
-    return flag_contract_breach(notified, t.contract_caps, cfg)
+    return match_notices(contacts, feed_a_rows(t.notice_actions, cfg), feed_b_rows(t.notice_feed, cfg))
 
 
 def passes_tests() -> F.Column:

@@ -2,8 +2,7 @@
 reports around that pairing.
 
 The pairing is an equi-join on (product code, account number).  Account numbers are
-high-cardinality and not skewed, so both sides shuffle on the account and the
-de-duplication that follows reuses that partitioning instead of shuffling again.
+high-cardinality and not skewed, so the join needs no skew handling.
 """
 
 from __future__ import annotations
@@ -62,12 +61,10 @@ SELECT DISTINCT contract_no, account_no, product_code, client_key, current_balan
 
 
 def pair_contracts(positions: DataFrame, active: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Join qualifying positions to active contracts on product code and account.
-
-    Both sides are hash-partitioned on the account alone; that partitioning satisfies
-    the join on (product code, account) and the distinct on the output columns, so the
-    whole pairing costs one shuffle per side.
-    """
+    """Join qualifying positions to active contracts on product code and account, one
+    row per distinct output row.  The join strategy is left to adaptive execution: a
+    side that turns out small at run time is broadcast, otherwise both shuffle on the
+    keys (accounts are high-cardinality, so no key is hot)."""
     extra = extra or []
     left = positions.select(
         "account_no",
@@ -77,10 +74,10 @@ def pair_contracts(positions: DataFrame, active: DataFrame, extra: list[str] | N
         notice_contract_key().alias("notice_contract"),
         money2(F.col("book_balance")).alias("book_balance"),
         *extra,
-    ).repartition("account_no")
+    )
     right = active.select(
         "account_no", "product_code", "current_balance", "client_key", "last_overdue_date", "holder_label"
-    ).repartition("account_no")
+    )
     return left.join(right, ["account_no", "product_code"], "inner").select(*ELIGIBLE_COLUMNS, *extra).distinct()
 
 
