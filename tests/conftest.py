@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from dunning.session import configure
 from dunning.sources.schemas import INPUT_TABLES
 
 
@@ -19,17 +20,14 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = (
+    builder = (
         SparkSession.builder.master("local[8]")
         .appName("dunning-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .getOrCreate()
     )
+    session = configure(builder, checkpoint_dir=f"{scratch}/checkpoints").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
