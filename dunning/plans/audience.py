@@ -17,13 +17,15 @@ from dunning import config as C
 from dunning.config import CampaignConfig
 from dunning.functions.hashing import hash_bucket, treatment_flag
 from dunning.functions.taxid import complete_tax_id
+from dunning.operators.filters import overdue_population_rows, qualifying_positions
 from dunning.operators.selection import asc, desc, sort_key, top_one
 from dunning.plans.caps import GATE_CANDIDATE_ORDER, flag_contract_breach, gate_cap_summary
 from dunning.plans.contacts import enrich_contacts
 from dunning.plans.contracts import eligible_contract_rows, ledger_documents, mark_suppressed
+from dunning.plans.ledger import read_ledger, record_sent
 from dunning.plans.notices import feed_a_rows, feed_b_rows, match_notices
 from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE, bucket_sql, tax_id_sql, treated_sql
-from dunning.sources.schemas import LAYOUT_COLUMNS, LAYOUT_SCHEMA
+from dunning.sources.schemas import LAYOUT_SCHEMA
 from dunning.sources.sinks import output_dir, read_back, write_replacing
 from dunning.sources.tables import CampaignTables
 
@@ -179,8 +181,6 @@ def build_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFram
 
 
 def load_tables(spark: SparkSession, base_dir: str, ledger_dir: str | None = None) -> CampaignTables:
-    from dunning.plans.ledger import read_ledger
-
     t = CampaignTables.load(spark, base_dir)
     if ledger_dir:
         t = t.replace(notary_ledger=read_ledger(spark, base_dir, ledger_dir))
@@ -230,6 +230,16 @@ def control_group_file(spark: SparkSession, base_dir: str, cfg: CampaignConfig =
     return _cohort_file(spark, base_dir, cfg, out_dir, "control_group_file", 0)
 
 
+def ledger_record_sent(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
+                       out_dir: str | None = None) -> DataFrame:
+    """After delivery, record the delivered contracts in the ledger (``<out>/ledger``, one
+    partition per run) so later runs never notify them again; safe to rerun.  Returns
+    the documents this run adds."""
+    root = output_dir(spark, "ledger_record_sent", out_dir, base_dir)
+    delivered = notice_delivery_file(spark, base_dir, cfg, out_dir=f"{root}/delivery")
+    return record_sent(spark, base_dir, delivered, f"{root}/ledger", str(cfg.positions_snapshot))
+
+
 def cohort_balance(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Size, debt and reachability of the treatment and control cohorts."""
     audience = build_audience(CampaignTables.load(spark, base_dir), cfg)
@@ -243,9 +253,6 @@ def cohort_balance(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEF
 
 def audience_funnel(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Customers left after each stage of the campaign."""
-    from dunning.functions.rules import eligibility
-    from dunning.operators.filters import overdue_population_rows, qualifying_positions
-
     t = CampaignTables.load(spark, base_dir)
     audience = build_audience(t, cfg)
 

@@ -10,7 +10,6 @@ from pyspark.sql import Window
 
 from dunning.config import CampaignConfig
 from dunning.operators.filters import overdue_population_rows
-from dunning.operators.selection import desc, top_one
 from dunning.plans.sqltext import POPULATION_WHERE
 from dunning.sources.schemas import INPUT_TABLES, POSITIONS
 from dunning.sources.sinks import output_dir, read_back, write_partitions

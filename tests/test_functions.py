@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dunning.config import DEFAULT_THRESHOLDS
 from dunning.functions import (

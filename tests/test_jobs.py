@@ -45,11 +45,11 @@ def test_audience_rerun_replaces_and_cohorts_partition(spark, sf_dir):
 
 def test_ledger_recording_is_idempotent_and_suppresses(spark, sf_dir):
     out = scratch()
-    added = ledger.ledger_record_sent(spark, sf_dir, out_dir=out)
+    added = audience.ledger_record_sent(spark, sf_dir, out_dir=out)
     docs = sorted(r.document for r in added.collect())
     delivered = keys(audience.notice_delivery_file(spark, sf_dir, out_dir=f"{out}/check"))
     assert docs == sorted(str(k) for k in delivered)
-    again = sorted(r.document for r in ledger.ledger_record_sent(spark, sf_dir, out_dir=out).collect())
+    again = sorted(r.document for r in audience.ledger_record_sent(spark, sf_dir, out_dir=out).collect())
     assert again == docs
     full = ledger.read_ledger(spark, sf_dir, f"{out}/ledger")
     source = read_table(spark, sf_dir, "notary_ledger")

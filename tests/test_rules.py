@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from dunning.config import CampaignConfig
 from dunning.plans.audience import build_audience
