@@ -24,7 +24,7 @@ from dunning.plans.contacts import enrich_contacts
 from dunning.plans.contracts import eligible_contract_rows, ledger_documents, mark_suppressed
 from dunning.plans.ledger import read_ledger, record_sent
 from dunning.plans.notices import feed_a_rows, feed_b_rows, match_notices
-from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE, bucket_sql, tax_id_sql, treated_sql
+from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE, POPULATION_WHERE, bucket_sql, eligibility_sql, tax_id_sql, treated_sql
 from dunning.sources.schemas import LAYOUT_SCHEMA
 from dunning.sources.sinks import output_dir, read_back, write_replacing
 from dunning.sources.tables import CampaignTables
@@ -389,3 +389,23 @@ FROM ({NOTICE_AUDIENCE_SQL}) GROUP BY 1
 def build_audience_from_dir(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """The campaign audience as a lazy DataFrame over the tables in ``base_dir``."""
     return build_audience(CampaignTables.load(spark, base_dir), cfg)
+
+
+AUDIENCE_FUNNEL_SQL = f"""
+SELECT 1 AS stage_no, 'population' AS stage, count(DISTINCT tax_root) AS customers
+FROM positions WHERE snapshot = 20260109 AND {POPULATION_WHERE}
+UNION ALL
+SELECT 2, 'eligible', count(DISTINCT tax_root) FROM positions
+WHERE snapshot = 20260109 AND {POPULATION_WHERE} AND {eligibility_sql()} AND product IN ('CARTAO', 'COMPOSICAO')
+UNION ALL
+SELECT 3, 'contracted', count(DISTINCT tax_root) FROM (WITH {ELIGIBLE_CONTRACTS_CTE} SELECT * FROM eligible)
+UNION ALL
+SELECT 4, 'audience', count(*) FROM ({NOTICE_AUDIENCE_SQL})
+UNION ALL
+SELECT 5, 'treatment', count(*) FROM ({NOTICE_AUDIENCE_SQL}) WHERE JA_RECEBEU = 1
+"""
+
+LEDGER_RECORD_SENT_SQL = f"""
+SELECT DISTINCT CAST(DOCUMENTO_DE_ORIGEM AS VARCHAR) AS document FROM ({NOTICE_DELIVERY_FILE_SQL})
+WHERE CAST(DOCUMENTO_DE_ORIGEM AS VARCHAR) NOT IN (SELECT document FROM notary_ledger WHERE document IS NOT NULL)
+"""

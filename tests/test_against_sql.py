@@ -58,6 +58,7 @@ CASES = [
     (audience.notice_audience_next_contract, audience.NOTICE_AUDIENCE_NEXT_CONTRACT_SQL),
     (audience.build_audience_from_dir, audience.NOTICE_AUDIENCE_SQL),
     (audience.cohort_balance, audience.COHORT_BALANCE_SQL),
+    (audience.audience_funnel, audience.AUDIENCE_FUNNEL_SQL),
 ]
 
 
