@@ -18,7 +18,7 @@ from dunning.config import CampaignConfig
 from dunning.functions.hashing import hash_bucket, treatment_flag
 from dunning.functions.taxid import complete_tax_id
 from dunning.operators.filters import overdue_population_rows, qualifying_positions
-from dunning.operators.selection import asc, desc, sort_key, top_one
+from dunning.operators.selection import asc, desc, sort_key
 from dunning.plans.caps import GATE_CANDIDATE_ORDER, flag_contract_breach, gate_cap_summary
 from dunning.plans.contacts import enrich_contacts
 from dunning.plans.contracts import eligible_contract_rows, ledger_documents, mark_suppressed
@@ -68,8 +68,11 @@ def drop_sent(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return keyed.join(docs, keyed["_account_text"] == docs["document"], "left_anti").drop("_account_text")
 
 
-def _ranked(df: DataFrame, order, payload: list[str]) -> F.Column:
-    return F.struct(*sort_key(df, order), *[F.col(c).alias(c) for c in payload])
+def _top_struct(rows: DataFrame, cols: list[str], breach: str) -> F.Column:
+    """The top-contract ordering struct of a row, reading its customer breach from ``breach``."""
+    order = [desc(breach) if o.term == "customer_breach" else o for o in TOP_CONTRACT_ORDER]
+    return F.struct(*sort_key(rows, order), *[F.col(c).alias(c) for c in cols],
+                    F.col(breach).alias("customer_breach"))
 
 
 def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: DataFrame,
@@ -83,13 +86,13 @@ def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: Da
     choices and the customer's top contract are computed in one aggregation per root
     over the candidates joined to a one-row-per-root cap summary:
 
-    * ``_first``: the minimum of the gate-order struct over all the root's candidates;
+    * ``_first``: the minimum of the gate-order struct over all the root's candidates,
+      carrying that row's own top-contract struct (with the breach of its cap pairs);
     * ``_best``: the minimum of the top-contract struct over the contactable survivors.
 
-    The better of the first candidate (when it survives) and ``_best`` is the customer's
-    choice.
-    The aggregation is partial on the map side, so a root holding a large share of the
-    contracts never sits whole in one task, and no candidate is joined back to its root.
+    ``least`` of the two is the customer's choice.  The aggregation is partial on the
+    map side, so a root holding a large share of the contracts never sits whole in one
+    task, and no candidate is joined back to its root.
     """
     summary = gate_cap_summary(customer_caps, cfg)
     cols = candidates.columns
@@ -111,39 +114,36 @@ def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: Da
         rows = rows.withColumn("suppressed", F.lit(False))
         ok = F.lit(True)
         survivor_breach, rank1_breach, combine = "_undated_max", "rank1_breach", F.greatest
-    extra = ["_contactable", "_survives", "_undated_max", "_undated_min", "suppressed"]
-    payload = cols + ["customer_breach"]
-    survivors = rows.withColumn("customer_breach", F.col(survivor_breach))
+    # Each row's breach as a survivor, and as its root's first candidate (whose pairs
+    # add the breach of the root's first-ranked cap rows).
+    rows = rows.withColumns({
+        "_breach_as_survivor": F.col(survivor_breach),
+        "_breach_as_first": combine(F.col(rank1_breach), F.when(F.col("_survives"), F.col(survivor_breach))),
+    })
     survivor_ok = F.col("_survives") & ok
+    first_ok = has_caps
+    if cfg.require_contact:
+        first_ok = first_ok & F.col("_contactable")
     if cfg.try_next_contract:
-        survivor_ok = survivor_ok & (F.col("customer_breach") == 0)
-    per_root = survivors.groupBy("tax_root").agg(
-        F.min(_ranked(survivors, GATE_CANDIDATE_ORDER, cols + extra)).alias("_first"),
-        F.min(F.when(survivor_ok, _ranked(survivors, TOP_CONTRACT_ORDER, payload))).alias("_best"),
-        F.max("rank1_breach").alias("rank1_breach"),
-        F.max("rank1_least").alias("rank1_least"),
-        F.max(has_caps).alias("_has_caps"),
+        survivor_ok = survivor_ok & (F.col("_breach_as_survivor") == 0)
+        first_ok = first_ok & ok & (F.col("_breach_as_first") == 0)
+    gate_struct = F.struct(
+        *sort_key(rows, GATE_CANDIDATE_ORDER),
+        *[F.col(c) for c in cols],
+        F.when(first_ok, _top_struct(rows, cols, "_breach_as_first")).alias("_as_first"),
     )
-    first = per_root.select(
-        "tax_root", "_best", "_has_caps",
-        *[F.col("_first")[c].alias(c) for c in cols + extra if c != "tax_root"],
-        F.col(rank1_breach).alias("_rank1"),
+    per_root = rows.groupBy("tax_root").agg(
+        F.min(gate_struct).alias("_first"),
+        F.min(F.when(survivor_ok, _top_struct(rows, cols, "_breach_as_survivor"))).alias("_best"),
     )
-    # Breach of the first candidate over all its surviving pairs.
-    first = first.withColumn(
-        "customer_breach",
-        combine(F.col("_rank1"), F.when(F.col("_survives"), F.col(survivor_breach))),
+    first_type = per_root.schema["_first"].dataType["_as_first"].dataType
+    choice = F.least(F.col("_first._as_first"), F.col("_best").cast(first_type))
+    payload = cols + ["customer_breach"]
+    chosen = (
+        per_root.select(choice.alias("_choice"))
+        .where(F.col("_choice").isNotNull())
+        .select(*[F.col("_choice")[c].alias(c) for c in payload])
     )
-    first_ok = F.col("_has_caps")
-    if cfg.require_contact:
-        first_ok = first_ok & F.col("_contactable")
-    if cfg.try_next_contract:
-        first_ok = first_ok & ok & (F.col("customer_breach") == 0)
-    first_rows = first.where(first_ok).select(*payload)
-    best_rows = per_root.where(F.col("_best").isNotNull()).select(*[F.col("_best")[c].alias(c) for c in payload])
-    # At most two rows per customer; both branches share the aggregate's shuffle.
-    chosen = top_one(first_rows.unionByName(best_rows), ["tax_root"], TOP_CONTRACT_ORDER,
-                     [c for c in payload if c != "tax_root"])
     if cfg.try_next_contract:
         return chosen
     return drop_sent(chosen.where(passes_tests()), ledger)
