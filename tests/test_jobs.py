@@ -18,6 +18,7 @@ from dunning.plans.sketches import (
 )
 from dunning.plans.sqltext import POPULATION_WHERE, eligibility_sql
 from dunning.sources.tables import read_table
+from tests.compare import spark_rows
 
 
 def scratch() -> str:
@@ -32,8 +33,10 @@ def test_audience_rerun_replaces_and_cohorts_partition(spark, sf_dir):
     out = scratch()
     first = audience.notice_audience(spark, sf_dir, out_dir=f"{out}/aud")
     n = first.count()
+    rows = spark_rows(first)
     again = audience.notice_audience(spark, sf_dir, out_dir=f"{out}/aud")
     assert again.count() == n
+    assert spark_rows(again) == rows
     treated = audience.notice_delivery_file(spark, sf_dir, out_dir=f"{out}/deliver")
     control = audience.control_group_file(spark, sf_dir, out_dir=f"{out}/control")
     assert set(keys(treated)).isdisjoint(keys(control))

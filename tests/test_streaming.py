@@ -72,3 +72,9 @@ def test_empty_stream_gives_empty_table(spark):
     source, out = _scratch(), _scratch()
     spark.createDataFrame([], SCHEMAS["phones"]).write.parquet(f"{source}/phones.parquet")
     assert jobs.phone_stream_best(spark, source, out_dir=out).count() == 0
+
+
+def test_streams_match_batch_on_dirty_tables(spark, odd_dir, duck_odd):
+    for _, job, sql in CASES:
+        out = _scratch()
+        assert_same(job(spark, odd_dir, out_dir=out), duck_odd, sql)
