@@ -6,7 +6,8 @@ e-mail tie, every matching notice row of either feed, every contract-cap load) a
 keeps its rule quirks:
 
 * contract caps: per (cap client, account) only the first joined row by load date
-  survives, plus every row without a load date (unmatched rows included);
+  survives, plus every row without a load date (unmatched rows included); the ranking
+  window is partitioned by the candidate's account, so it is bounded by one account;
 * customer caps: per (cap client, tax id) the first joined row survives regardless of
   contacts; other rows need a NULL load date and a contact.  All rows without a cap
   match share one group in the statement, so exactly one of them is exempt from the
@@ -23,12 +24,13 @@ partially on every task instead of in one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dunning.config import CampaignConfig
 from dunning.functions.rules import breach_flag
 from dunning.functions.text import parse_plain_integer
-from dunning.operators.selection import asc, desc, sort_key
+from dunning.operators.selection import asc, desc, sort_key, top_one
 from dunning.plans.audience import delivery_layout, drop_sent
 from dunning.plans.contacts import choose_phone, preferred_email_rows
 from dunning.plans.contracts import eligible_contract_rows
@@ -56,6 +58,12 @@ def _identity(df: DataFrame, order) -> F.Column:
     return F.struct(*sort_key(df, order), *[F.col(c) for c in df.columns])
 
 
+def _window_order(df: DataFrame, order) -> list[F.Column]:
+    """Window sort expressions equal to ``order`` with NULLs last, then every column."""
+    terms = [o.expr.desc_nulls_last() if o.descending else o.expr.asc_nulls_last() for o in order]
+    return terms + [F.col(c).asc_nulls_last() for c in df.columns]
+
+
 def _present(df: DataFrame, order) -> list:
     return [o for o in order if not isinstance(o.term, str) or o.term in df.columns]
 
@@ -96,8 +104,15 @@ def as_written_rows(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFra
         breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("vq_breach"),
     )
     rows = rows.join(vq, "account_no", "left").withColumn("vq_breach", F.coalesce("vq_breach", F.lit(0)))
-    rows = _first_per_group(rows, ["vq_client", "account_no"], [desc("vq_date")] + ROW_ORDER)
-    rows = rows.where(F.col("_first") | F.col("vq_date").isNull()).drop("_first")
+    # Rank within (cap client, candidate account): bounded by one account's rows, and
+    # unmatched rows fall into their own account's partition instead of one shared one.
+    order = _present(rows, [desc("vq_date")] + ROW_ORDER)
+    ordered = Window.partitionBy("vq_client", "account_no").orderBy(*_window_order(rows, order))
+    rows = (
+        rows.withColumn("_rank", F.row_number().over(ordered))
+        .where((F.col("_rank") == 1) | F.col("vq_date").isNull())
+        .drop("_rank")
+    )
 
     npc = t.customer_caps.select(
         F.col("client_id").alias("npc_client"), F.col("tax_id").alias("npc_tax_id"),
@@ -122,9 +137,8 @@ def as_written_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> Dat
     """The statement's output: top row per customer first, then notice and cap tests,
     ledger suppression and the delivery layout."""
     rows = as_written_rows(t, cfg).where(F.col("tax_root").isNotNull())
-    keyed = rows.withColumn("_id", _identity(rows, ROW_ORDER))
-    top = keyed.groupBy("tax_root").agg(F.min("_id").alias("_top"))
-    chosen = keyed.join(top, "tax_root").where(F.col("_id") == F.col("_top")).drop("_id", "_top")
+    payload = [c for c in rows.columns if c != "tax_root"]
+    chosen = top_one(rows, ["tax_root"], ROW_ORDER + [asc(c) for c in payload], payload)
     notified = (F.coalesce("notified_a", F.lit(0)) == 1) | (F.coalesce("notified_b", F.lit(0)) == 1)
     passing = chosen.where(notified & (F.col("vq_breach") == 0) & (F.col("npc_breach") == 0))
     named = passing.withColumn("name", F.coalesce("name_a", "name_b"))
