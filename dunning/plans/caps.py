@@ -183,19 +183,26 @@ def gate_pairs(enriched: DataFrame, customer_caps: DataFrame, cfg: CampaignConfi
         F.col("_g.load_date").alias("load_date"), F.col("_g.breach").alias("customer_breach"),
     )
     rank1 = first.join(group_best, first["tax_root"] == group_best["root"]).select(*GATE_COLUMNS)
+    # Undated cap rows, plus one marker row per root with history: a contactable
+    # candidate pairs with each undated row of its root, and survives unpaired only when
+    # its root matches nothing at all (not even a marker).
     undated_rows = rows.where(F.col("load_date").isNull()).select(
         F.col("client_id").alias("cap_client_id"), F.col("tax_id").alias("cap_tax_id"), "root",
-        "load_date", F.col("breach").alias("customer_breach"),
+        "load_date", F.col("breach").alias("customer_breach"), F.lit(False).alias("_marker"),
     ).distinct()
+    markers = rows.select("root").distinct().select(
+        F.lit(None).cast("long").alias("cap_client_id"), F.lit(None).cast("string").alias("cap_tax_id"), "root",
+        F.lit(None).cast("date").alias("load_date"), F.lit(None).cast("int").alias("customer_breach"),
+        F.lit(True).alias("_marker"),
+    )
+    by_root = undated_rows.unionByName(markers)
     reachable = enriched.where(contactable).select("tax_root", "account_no", "email", "phone")
-    undated = reachable.join(undated_rows, reachable["tax_root"] == undated_rows["root"]).select(*GATE_COLUMNS)
-    roots = rows.select("root").distinct()
-    unmatched = reachable.join(roots, reachable["tax_root"] == roots["root"], "left_anti").select(
-        "account_no", "tax_root", "email", "phone",
-        F.lit(None).cast("long").alias("cap_client_id"), F.lit(None).cast("string").alias("cap_tax_id"),
-        F.lit(None).cast("date").alias("load_date"), F.lit(0).alias("customer_breach"),
+    paired = reachable.join(by_root, reachable["tax_root"] == by_root["root"], "left")
+    others = paired.where(F.col("root").isNull() | ~F.col("_marker")).select(
+        "account_no", "tax_root", "email", "phone", "cap_client_id", "cap_tax_id", "load_date",
+        F.coalesce("customer_breach", F.lit(0)).alias("customer_breach"),
     )
-    return rank1.unionByName(undated).unionByName(unmatched).distinct()
+    return rank1.unionByName(others).distinct()
 
 
 def customer_cap_gate(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
