@@ -1,4 +1,5 @@
-"""Small hand-built input tables for edge-case tests."""
+"""Small hand-built input tables for edge-case tests; every name, key, phone and
+e-mail in them is made up for the tests."""
 
 from __future__ import annotations
 
