@@ -8,7 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from dunning.config import CampaignConfig
+from dunning.functions.taxid import complete_tax_id
 from dunning.plans import audience, ledger, notices, quality
+from dunning.plans.changes import audience_change_report
 from dunning.plans.sketches import (
     APPROX_CUSTOMERS_BY_SEGMENT_EXACT_SQL,
     APPROX_NOTIFIED_CONTRACTS_BY_MONTH_EXACT_SQL,
@@ -124,3 +127,19 @@ def test_late_rows_do_not_depend_on_session_time_zone(spark, sf_dir, duck):
         spark.conf.set("spark.sql.session.timeZone", previous)
     want = sorted(tuple(r) for r in duck.execute(quality.LATE_POSITION_ROWS_SQL).fetchall())
     assert got == want
+
+
+def test_audience_change_report_matches_two_runs(spark, sf_dir):
+    def ids(snapshot):
+        cfg = CampaignConfig(positions_snapshot=snapshot)
+        return {r.NUM_CPF for r in audience.build_audience_from_dir(spark, sf_dir, cfg).collect()}
+
+    before, after = ids(20260108), ids(20260109)
+    report = audience_change_report(spark, sf_dir).select(
+        "change", "current_stage", complete_tax_id(F.col("tax_root")).alias("tax_id")).collect()
+    entered = {r.tax_id for r in report if r.change == "entered"}
+    left = {r.tax_id for r in report if r.change == "left"}
+    assert entered and left
+    assert entered == after - before
+    assert left == before - after
+    assert all(r.current_stage != "audience" for r in report if r.change == "left")
