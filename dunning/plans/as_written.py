@@ -53,11 +53,6 @@ ROW_ORDER = [
 ]
 
 
-def _identity(df: DataFrame, order) -> F.Column:
-    """Struct of the order terms followed by every column: a row's rank key and identity."""
-    return F.struct(*sort_key(df, order), *[F.col(c) for c in df.columns])
-
-
 def _window_order(df: DataFrame, order) -> list[F.Column]:
     """Window sort expressions equal to ``order`` with NULLs last, then every column."""
     terms = [o.expr.desc_nulls_last() if o.descending else o.expr.asc_nulls_last() for o in order]
@@ -68,20 +63,6 @@ def _present(df: DataFrame, order) -> list:
     return [o for o in order if not isinstance(o.term, str) or o.term in df.columns]
 
 
-def _first_per_group(df: DataFrame, keys: list[str], order) -> DataFrame:
-    """Add ``_first``: the row is the first of its non-NULL ``keys`` group under ``order``."""
-    keyed = df.withColumn("_id", _identity(df, _present(df, order)))
-    matched = F.lit(True)
-    for k in keys:
-        matched = matched & F.col(k).isNotNull()
-    first = keyed.where(matched).groupBy(*keys).agg(F.min("_id").alias("_first_id"))
-    return (
-        keyed.join(first, keys, "left")
-        .withColumn("_first", F.coalesce(F.col("_id").eqNullSafe(F.col("_first_id")), F.lit(False)))
-        .drop("_id", "_first_id")
-    )
-
-
 def as_written_rows(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     extra = ["franchise", "sub_channel", "block_code", "days_overdue"]
     base = eligible_contract_rows(t, cfg, extra=extra)
@@ -121,24 +102,45 @@ def as_written_rows(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFra
     )
     rows = rows.join(npc, rows["tax_root"] == npc["_root"], "left").drop("_root").withColumn(
         "npc_breach", F.coalesce("npc_breach", F.lit(0)))
-    rows = _first_per_group(rows, ["npc_client", "npc_tax_id"], [desc("npc_date")] + ROW_ORDER)
-    unmatched = F.col("npc_client").isNull() & F.col("npc_tax_id").isNull()
-    contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
-    keyed = rows.withColumn("_id", _identity(rows, ROW_ORDER))
-    # The one unmatched row the statement exempts from the contact test: a global
-    # minimum, evaluated once as a scalar subquery.
-    exempt_id = keyed.where(unmatched).select(F.min("_id")).scalar()
-    exempt = F.coalesce(unmatched & (F.col("_id") == exempt_id), F.lit(False))
-    kept = keyed.where(F.col("_first") | (F.col("npc_date").isNull() & contactable) | exempt)
-    return kept.drop("_first", "_id").distinct()
+    return rows
 
 
 def as_written_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """The statement's output: top row per customer first, then notice and cap tests,
-    ledger suppression and the delivery layout."""
-    rows = as_written_rows(t, cfg).where(F.col("tax_root").isNotNull())
+    ledger suppression and the delivery layout.
+
+    The customer-cap step and the top row per customer are one two-level aggregation:
+    per (root, cap group) the group's first row (carrying its top-row struct), the best
+    row without a cap load date that has a contact, and the best unmatched row; then per
+    root the best of those.  The one unmatched row the statement exempts from the
+    contact test is the global minimum of the per-group candidates, read as a scalar
+    subquery over the same aggregate.
+    """
+    rows = as_written_rows(t, cfg)
     payload = [c for c in rows.columns if c != "tax_root"]
-    chosen = top_one(rows, ["tax_root"], ROW_ORDER + [asc(c) for c in payload], payload)
+    top = F.struct(*sort_key(rows, ROW_ORDER + [asc(c) for c in payload]),
+                   *[F.col(c).alias(c) for c in ["tax_root"] + payload])
+    matched = F.col("npc_client").isNotNull() | F.col("npc_tax_id").isNotNull()
+    contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
+    group_order = sort_key(rows, [desc("npc_date")] + ROW_ORDER + [asc(c) for c in payload])
+    per_group = rows.groupBy("tax_root", "npc_client", "npc_tax_id").agg(
+        F.min(F.when(matched, F.struct(*group_order, top.alias("_top")))).alias("_first"),
+        F.min(F.when(F.col("npc_date").isNull() & contactable, top)).alias("_free"),
+        F.min(F.when(~matched, top)).alias("_unmatched"),
+    )
+    exempt = per_group.select(F.min("_unmatched")).scalar()
+    top_type = per_group.schema["_free"].dataType
+    per_root = per_group.where(F.col("tax_root").isNotNull()).groupBy("tax_root").agg(
+        F.min(F.least(F.col("_first._top").cast(top_type), F.col("_free"))).alias("_kept"),
+        F.min("_unmatched").alias("_unmatched"),
+    )
+    is_exempt = F.col("_unmatched") == exempt
+    choice = F.least(F.col("_kept"), F.when(is_exempt, F.col("_unmatched")))
+    chosen = (
+        per_root.select(choice.alias("_choice"))
+        .where(F.col("_choice").isNotNull())
+        .select(*[F.col("_choice")[c].alias(c) for c in ["tax_root"] + payload])
+    )
     notified = (F.coalesce("notified_a", F.lit(0)) == 1) | (F.coalesce("notified_b", F.lit(0)) == 1)
     passing = chosen.where(notified & (F.col("vq_breach") == 0) & (F.col("npc_breach") == 0))
     named = passing.withColumn("name", F.coalesce("name_a", "name_b"))
