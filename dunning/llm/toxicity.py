@@ -26,8 +26,10 @@ from dunning.llm.common import read_table
 
 #: Labelled documents that a model learns from at most, chosen by a hash of their id.
 TRAINING_ROWS = 20_000
-#: Lengths of word beginnings, terms kept at most, documents that must hold a term.
-SHORTEST, LONGEST, MOST_TERMS, LEAST_DOCUMENTS = 3, 12, 500, 3
+#: Lengths of word beginnings and terms kept at most.
+SHORTEST, LONGEST, MOST_TERMS = 3, 12, 500
+#: Toxic documents that must hold a term: so many, and this share of them.
+LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.01
 #: A term's share of toxic documents against its share of others.
 LEAST_RATIO = 20.0
 #: Terms shorter than this must be spelled right.
@@ -166,7 +168,7 @@ def choose_terms(counts: dict[str, tuple[int, int]], n_toxic: int, n_other: int)
     """
     def marks(term: str) -> bool:
         toxic, other = counts[term]
-        return toxic >= LEAST_DOCUMENTS and toxic / n_toxic >= LEAST_RATIO * (other + 0.5) / n_other
+        return toxic >= max(LEAST_DOCUMENTS, LEAST_SHARE * n_toxic) and toxic / n_toxic >= LEAST_RATIO * (other + 0.5) / n_other
 
     closed = {term for term in counts if marks(term)}
     for term in list(closed):
