@@ -103,23 +103,24 @@ def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: Da
     rows = rows.withColumns({
         "_contactable": contactable,
         "_survives": contactable & (F.col("undated_breach").isNotNull() | ~has_caps),
-        "_undated_max": F.coalesce("undated_breach", F.lit(0)),
-        "_undated_min": F.coalesce("undated_least", F.lit(0)),
+        "_breach_as_survivor": F.coalesce("undated_breach", F.lit(0)),
     })
     if cfg.try_next_contract:
         rows = mark_suppressed(rows, ledger)
         ok = (F.col("notified") == 1) & (F.col("contract_breach") == 0) & ~F.col("suppressed")
-        survivor_breach, rank1_breach, combine = "_undated_min", "rank1_least", F.least
+        # A first candidate that breaches through its first pairs fails as a whole.  The
+        # join keys include the contract, so a root with many of them is spread out.
+        failing = rows.where(F.col("rank1_breach") == 1).groupBy("tax_root").agg(
+            F.min(F.struct(*sort_key(rows, GATE_CANDIDATE_ORDER), *[F.col(c) for c in cols])).alias("_f")
+        ).select(*[F.col("_f")[c].alias(f"_f_{c}") for c in cols])
+        same = [rows[c].eqNullSafe(failing[f"_f_{c}"]) for c in cols]
+        rows = rows.join(failing, same, "left_anti")
     else:
         rows = rows.withColumn("suppressed", F.lit(False))
         ok = F.lit(True)
-        survivor_breach, rank1_breach, combine = "_undated_max", "rank1_breach", F.greatest
-    # Each row's breach as a survivor, and as its root's first candidate (whose pairs
-    # add the breach of the root's first-ranked cap rows).
-    rows = rows.withColumns({
-        "_breach_as_survivor": F.col(survivor_breach),
-        "_breach_as_first": combine(F.col(rank1_breach), F.when(F.col("_survives"), F.col(survivor_breach))),
-    })
+    # The pairs of a root's first candidate add the breach of the root's first-ranked cap rows.
+    rows = rows.withColumn("_breach_as_first", F.greatest(
+        "rank1_breach", F.when(F.col("_survives"), F.col("_breach_as_survivor"))))
     survivor_ok = F.col("_survives") & ok
     first_ok = has_caps
     if cfg.require_contact:
@@ -180,10 +181,12 @@ def build_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFram
     return delivery_layout(select_customers(audience_candidates(t, cfg), t.customer_caps, t.notary_ledger, cfg), cfg)
 
 
-def load_tables(spark: SparkSession, base_dir: str, ledger_dir: str | None = None) -> CampaignTables:
+def load_tables(spark: SparkSession, base_dir: str, ledger_dir: str | None = None,
+                own_run: str | None = None) -> CampaignTables:
+    """The inputs; ``ledger_dir`` adds the recorded notices of all runs but ``own_run``."""
     t = CampaignTables.load(spark, base_dir)
     if ledger_dir:
-        t = t.replace(notary_ledger=read_ledger(spark, base_dir, ledger_dir))
+        t = t.replace(notary_ledger=read_ledger(spark, base_dir, ledger_dir, exclude_run=own_run))
     return t
 
 
@@ -211,32 +214,38 @@ def notice_audience_next_contract(spark: SparkSession, base_dir: str, cfg: Campa
     return build_audience(CampaignTables.load(spark, base_dir), cfg.with_(try_next_contract=True))
 
 
-def _cohort_file(spark, base_dir, cfg, out_dir, name, flag) -> DataFrame:
-    audience = notice_audience(spark, base_dir, cfg)
+def _cohort_file(spark, base_dir, cfg, out_dir, ledger_dir, name, flag) -> DataFrame:
+    run = str(cfg.positions_snapshot)
+    audience = build_audience(load_tables(spark, base_dir, ledger_dir, own_run=run), cfg)
     path = output_dir(spark, name, out_dir, base_dir)
     write_replacing(audience.where(F.col("JA_RECEBEU") == F.lit(flag)), path)
     return read_back(spark, path, LAYOUT_SCHEMA)
 
 
 def notice_delivery_file(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
-                         out_dir: str | None = None) -> DataFrame:
-    """Write the treatment cohort as the delivery file for the notary vendor."""
-    return _cohort_file(spark, base_dir, cfg, out_dir, "notice_delivery_file", 1)
+                         out_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
+    """Write the treatment cohort as the delivery file for the notary vendor.
+
+    ``ledger_dir`` keeps out what other runs have delivered; a run repeated after it was
+    recorded writes its own rows again.
+    """
+    return _cohort_file(spark, base_dir, cfg, out_dir, ledger_dir, "notice_delivery_file", 1)
 
 
 def control_group_file(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Store the control cohort apart, for later measurement of the notice's effect."""
-    return _cohort_file(spark, base_dir, cfg, out_dir, "control_group_file", 0)
+    return _cohort_file(spark, base_dir, cfg, out_dir, ledger_dir, "control_group_file", 0)
 
 
 def ledger_record_sent(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
                        out_dir: str | None = None) -> DataFrame:
-    """After delivery, record the delivered contracts in the ledger (``<out>/ledger``, one
-    partition per run) so later runs never notify them again; safe to rerun.  Returns
-    the documents this run adds."""
+    """Deliver, then record the delivered contracts in the ledger (``<out>/ledger``, one
+    partition per run) so later runs never notify them again; safe to rerun.  The
+    delivery leaves out what any other recorded run has sent.  Returns the documents
+    this run has added."""
     root = output_dir(spark, "ledger_record_sent", out_dir, base_dir)
-    delivered = notice_delivery_file(spark, base_dir, cfg, out_dir=f"{root}/delivery")
+    delivered = notice_delivery_file(spark, base_dir, cfg, out_dir=f"{root}/delivery", ledger_dir=f"{root}/ledger")
     return record_sent(spark, base_dir, delivered, f"{root}/ledger", str(cfg.positions_snapshot))
 
 
@@ -362,9 +371,13 @@ _SINGLE_EMAIL_SQL = """SELECT client_key, min(email) AS email FROM (
 def _audience_sql(rank1_contact: str = "", test_first: bool = False) -> str:
     body = _candidates_sql(_SINGLE_EMAIL_SQL).replace("{rank1_contact}", rank1_contact)
     if test_first:
-        chosen = f"""chosen AS (SELECT * FROM (
+        chosen = f"""tested AS (
+    SELECT * EXCLUDE (customer_breach), max(customer_breach) OVER (PARTITION BY tax_root, account_no, client_key,
+           notice_contract, book_balance, current_balance, last_overdue_date, email, phone) AS customer_breach
+    FROM survivors),
+chosen AS (SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY tax_root ORDER BY {_TOP_ORDER_SQL}) AS rn
-    FROM survivors WHERE tax_root IS NOT NULL AND {_TESTS_SQL}) WHERE rn = 1)"""
+    FROM tested WHERE tax_root IS NOT NULL AND {_TESTS_SQL}) WHERE rn = 1)"""
     else:
         chosen = f"""chosen AS (SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY tax_root ORDER BY {_TOP_ORDER_SQL}) AS rn

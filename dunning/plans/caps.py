@@ -138,9 +138,9 @@ GATE_CANDIDATE_ORDER = [
 
 
 def gate_cap_summary(customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per root with cap history: ``rank1_breach`` / ``rank1_least``, the largest and
-    smallest breach of the first pairs of the root's cap groups, and ``undated_breach``
-    / ``undated_least``, the same over its undated rows (NULL when it has none).
+    """Per root with cap history: ``rank1_breach``, the largest breach of the first pairs
+    of the root's cap groups, and ``undated_breach``, the same over its undated rows
+    (NULL when it has none).
 
     Pairs of a cap group rank by load date first, candidate terms next and the breach
     after them.  The candidate terms do not depend on the cap row, so the first pair of
@@ -152,13 +152,10 @@ def gate_cap_summary(customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) ->
     per_group = rows.groupBy("client_id", "tax_id", "root").agg(
         F.max(F.struct(F.col("load_date"), F.col("breach"))).alias("_g"),
         F.max(undated_breach).alias("_u_max"),
-        F.min(undated_breach).alias("_u_min"),
     )
     return per_group.groupBy("root").agg(
         F.max(F.col("_g.breach")).alias("rank1_breach"),
-        F.min(F.col("_g.breach")).alias("rank1_least"),
         F.max("_u_max").alias("undated_breach"),
-        F.min("_u_min").alias("undated_least"),
     )
 
 
@@ -168,9 +165,10 @@ GATE_COLUMNS = ["account_no", "tax_root", "email", "phone", "cap_client_id", "ca
 def gate_pairs(enriched: DataFrame, customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Every surviving (cap row, candidate) pair and every surviving unmatched candidate.
 
-    Output grows with the pairs the rule keeps: one first pair per cap group, each
-    undated cap row with each contactable candidate of its root (an equi-join on the
-    root), and contactable candidates of roots without history.
+    Repeated cap rows and restated candidates give repeated pairs.  Output grows with the
+    pairs the rule keeps: one first pair per cap group, each undated cap row with each
+    contactable candidate of its root (an equi-join on the root), and contactable
+    candidates of roots without history.
     """
     rows = customer_cap_rows(customer_caps, cfg).where(F.col("root").isNotNull())
     contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
@@ -182,14 +180,16 @@ def gate_pairs(enriched: DataFrame, customer_caps: DataFrame, cfg: CampaignConfi
         F.col("client_id").alias("cap_client_id"), F.col("tax_id").alias("cap_tax_id"), "root",
         F.col("_g.load_date").alias("load_date"), F.col("_g.breach").alias("customer_breach"),
     )
-    rank1 = first.join(group_best, first["tax_root"] == group_best["root"]).select(*GATE_COLUMNS)
+    # An undated first pair of a contactable candidate is one of the undated pairs below.
+    rank1 = first.join(group_best, first["tax_root"] == group_best["root"]).where(
+        F.col("load_date").isNotNull() | ~contactable).select(*GATE_COLUMNS)
     # Undated cap rows, plus one marker row per root with history: a contactable
     # candidate pairs with each undated row of its root, and survives unpaired only when
     # its root matches nothing at all (not even a marker).
     undated_rows = rows.where(F.col("load_date").isNull()).select(
         F.col("client_id").alias("cap_client_id"), F.col("tax_id").alias("cap_tax_id"), "root",
         "load_date", F.col("breach").alias("customer_breach"), F.lit(False).alias("_marker"),
-    ).distinct()
+    )
     markers = rows.select("root").distinct().select(
         F.lit(None).cast("long").alias("cap_client_id"), F.lit(None).cast("string").alias("cap_tax_id"), "root",
         F.lit(None).cast("date").alias("load_date"), F.lit(None).cast("int").alias("customer_breach"),
@@ -202,7 +202,7 @@ def gate_pairs(enriched: DataFrame, customer_caps: DataFrame, cfg: CampaignConfi
         "account_no", "tax_root", "email", "phone", "cap_client_id", "cap_tax_id", "load_date",
         F.coalesce("customer_breach", F.lit(0)).alias("customer_breach"),
     )
-    return rank1.unionByName(others).distinct()
+    return rank1.unionByName(others)
 
 
 def customer_cap_gate(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -238,7 +238,7 @@ pairs AS (
                en.phone ASC NULLS LAST, en.client_key ASC NULLS LAST, en.notice_contract ASC NULLS LAST) AS rn
     FROM enriched en JOIN caps c ON c.root = en.tax_root
 )
-SELECT DISTINCT * FROM (
+SELECT * FROM (
     SELECT account_no, tax_root, email, phone, client_id AS cap_client_id, tax_id AS cap_tax_id, load_date,
            breach AS customer_breach
     FROM pairs WHERE rn = 1 OR (load_date IS NULL AND (phone IS NOT NULL OR email IS NOT NULL))

@@ -1,21 +1,19 @@
 """The notary ledger: documents already sent, plus those recorded by this library.
 
 The source ledger is read-only input.  Deliveries are recorded in a ledger folder as
-one partition per campaign run (``run=<positions snapshot>``).  Recording computes the
-new documents against the source and every *other* run, then replaces its own
-partition, so a rerun or a restart after a stop writes the same rows again instead of
-appending duplicates, and existing rows are never touched.
+one partition per campaign run (``run=<positions snapshot>``).  Recording only ever adds
+documents that no run has recorded yet.  A rerun, changed or after a stop part-way, adds
+what is missing and leaves all recorded rows as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunning.sources.schemas import NOTARY_LEDGER
-from dunning.sources.sinks import cut_lineage, write_partitions
+from dunning.sources.sinks import cut_lineage, read_if_exists
 from dunning.sources.tables import read_table
 
 RECORDED_STATUS = "SENT"
@@ -24,17 +22,10 @@ RECORDED_STATUS = "SENT"
 RECORDED_SCHEMA = T.StructType(NOTARY_LEDGER.fields + [T.StructField("run", T.StringType(), True)])
 
 
-def _recorded(spark: SparkSession, ledger_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(RECORDED_SCHEMA).parquet(ledger_dir)
-    except AnalysisException:
-        return None
-
-
 def read_ledger(spark: SparkSession, base_dir: str, ledger_dir: str, exclude_run: str | None = None) -> DataFrame:
     """Source ledger rows plus every recorded run (optionally without one run)."""
     source = read_table(spark, base_dir, "notary_ledger")
-    recorded = _recorded(spark, ledger_dir)
+    recorded = read_if_exists(spark, ledger_dir, RECORDED_SCHEMA)
     if recorded is None:
         return source
     if exclude_run is not None:
@@ -43,12 +34,12 @@ def read_ledger(spark: SparkSession, base_dir: str, ledger_dir: str, exclude_run
 
 
 def record_sent(spark: SparkSession, base_dir: str, delivered: DataFrame, ledger_dir: str, run: str) -> DataFrame:
-    """Record the delivered accounts not yet in the ledger; returns the added documents."""
-    known = read_ledger(spark, base_dir, ledger_dir, exclude_run=run).select("document").distinct()
+    """Record the delivered accounts not yet in the ledger; returns the documents that
+    this run has added, now or before."""
+    known = read_ledger(spark, base_dir, ledger_dir).select("document").distinct()
     docs = delivered.select(F.col("DOCUMENTO_DE_ORIGEM").cast("string").alias("document")).distinct()
-    new = docs.join(known, "document", "left_anti")
     rows = cut_lineage(
-        new.select(
+        docs.join(known, "document", "left_anti").select(
             F.xxhash64(F.lit(run), F.col("document")).alias("protocol_id"),
             "document",
             F.lit(None).cast("string").alias("office"),
@@ -57,6 +48,6 @@ def record_sent(spark: SparkSession, base_dir: str, delivered: DataFrame, ledger
             F.lit(run).alias("run"),
         )
     )
-    write_partitions(rows, ledger_dir, ["run"])
-    recorded = _recorded(spark, ledger_dir)
+    rows.write.mode("append").partitionBy("run").parquet(ledger_dir)
+    recorded = spark.read.schema(RECORDED_SCHEMA).parquet(ledger_dir)
     return recorded.where(F.col("run") == F.lit(run)).select("document")

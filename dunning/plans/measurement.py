@@ -1,88 +1,102 @@
 """Effect of the notice: later recovery of treatment versus control customers.
 
 Customers are split by the stable hash bucket before any notice goes out, so the
-control cohort is a fair counterfactual.  The outcome of each audience account is read
-from a later positions snapshot: the account is *cured* when it is no longer in the
-overdue population there (paid, renegotiated or out of the arrears window), and its
-latest book balance at follow-up measures the recovered debt.
-
-The default parameters measure an earlier run (positions of 20260108) against the
-next snapshot (20260109).  No notice went out for that run, so the two cohorts must
-agree: an A/A check of the measurement.  For a real campaign pass its run snapshot and
-a snapshot taken after delivery.
+control cohort is a fair counterfactual.  Their accounts are looked up in the positions
+snapshots taken after the run.  A settled account stays listed there with few days
+overdue; an account that is not listed was not delivered that day and says nothing about
+recovery, so it is counted apart and left out of all rates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dunning.config import CampaignConfig
-from dunning.operators.filters import population_condition
-from dunning.operators.selection import desc, top_one
-from dunning.plans.audience import build_audience
-from dunning.sources.tables import CampaignTables
+from dunning.plans.audience import NOTICE_AUDIENCE_SQL, build_audience
+from dunning.plans.positions import latest_versions
+from dunning.sources.tables import CampaignTables, read_later_positions, snapshot_scan
 
 DEFAULT = CampaignConfig()
 
+#: An account with fewer days overdue has recovered.
+CURED_BELOW = 90
 
-def latest_positions(positions: DataFrame, snapshot: int) -> DataFrame:
-    """Latest version of each account's position in one snapshot."""
-    rows = positions.where(F.col("snapshot") == F.lit(snapshot))
-    return top_one(rows, ["account_no"], [desc("loaded_at"), desc("book_balance")])
 
-
-def measure_effect(audience: DataFrame, positions: DataFrame, baseline: int, followup: int,
+def measure_effect(audience: DataFrame, positions: DataFrame, later: DataFrame,
                    cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per cohort: customers, cured customers and rate, balance at notice and at follow-up;
-    plus an ``effect`` row with the treatment-minus-control differences of the rates."""
-    accounts = audience.select(F.col("DOCUMENTO_DE_ORIGEM").alias("account_no"),
-                               F.col("JA_RECEBEU").alias("treated"))
-    before = latest_positions(positions, baseline).select("account_no", F.col("book_balance").alias("_before"))
-    after = latest_positions(positions, followup).select(
-        "account_no",
-        F.col("book_balance").alias("_after"),
-        F.coalesce(population_condition(cfg), F.lit(False)).alias("_still_overdue"),
-    )
-    outcome = accounts.join(before, "account_no", "left").join(after, "account_no", "left").withColumn(
-        "_cured", ~F.coalesce(F.col("_still_overdue"), F.lit(False))
-    )
-    per_cohort = outcome.groupBy("treated").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count(F.when(F.col("_cured"), F.lit(1))).alias("cured"),
-        F.sum("_before").cast("decimal(30,2)").alias("balance_at_notice"),
-        F.sum(F.coalesce("_after", F.lit(0))).cast("decimal(30,2)").alias("balance_at_followup"),
-    )
-    per_cohort = per_cohort.select(
-        F.when(F.col("treated") == 1, "treatment").otherwise("control").alias("cohort"),
-        "customers",
-        "cured",
-        (F.col("cured") / F.col("customers")).alias("cure_rate"),
-        "balance_at_notice",
-        "balance_at_followup",
-        (F.lit(1) - F.col("balance_at_followup") / F.col("balance_at_notice")).cast("double").alias("recovery_rate"),
-    )
-    def rate(cohort: str, column: str) -> F.Column:
-        return F.max(F.when(F.col("cohort") == cohort, F.col(column)))
-
-    effect = per_cohort.agg(
-        (rate("treatment", "cure_rate") - rate("control", "cure_rate")).alias("cure_rate"),
-        (rate("treatment", "recovery_rate") - rate("control", "recovery_rate")).alias("recovery_rate"),
-    ).select(
-        F.lit("effect").alias("cohort"),
-        F.lit(None).cast("long").alias("customers"),
-        F.lit(None).cast("long").alias("cured"),
-        "cure_rate",
-        F.lit(None).cast("decimal(30,2)").alias("balance_at_notice"),
-        F.lit(None).cast("decimal(30,2)").alias("balance_at_followup"),
-        "recovery_rate",
-    )
-    return per_cohort.unionByName(effect)
-
-
-def treatment_effect_measurement(spark: SparkSession, base_dir: str, baseline: int = 20260108,
-                                 followup: int = 20260109, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Recovery of treatment and control customers of the run at ``baseline``, read at ``followup``."""
+    """One row per snapshot of ``later``: per cohort the observed, missing and cured
+    customers, the cure rate and the share of the balance repaid; then the difference of
+    the rates and its standard error.  What can't be computed is NULL."""
+    spark = audience.sparkSession
+    snapshots = [r["snapshot"] for r in later.select("snapshot").distinct().collect()]  # one value per delivered day
+    listed = spark.createDataFrame([(s,) for s in snapshots], T.StructType.fromDDL("snapshot int"))
+    customers = audience.select(
+        F.col("DOCUMENTO_DE_ORIGEM").alias("account_no"), (F.col("JA_RECEBEU") == 1).alias("treated"),
+        F.explode(F.array(*map(F.lit, snapshots)).cast("array<int>")).alias("snapshot"))
+    accounts = audience.select(F.col("DOCUMENTO_DE_ORIGEM").alias("account_no")).distinct()
+    before = latest_versions(snapshot_scan(positions, cfg.positions_snapshot).join(accounts, "account_no", "left_semi"))
+    after = latest_versions(later.join(accounts, "account_no", "left_semi"))
+    found = customers.join(before.select("account_no", F.col("book_balance").alias("earlier")), "account_no", "left").join(
+        after.select("account_no", "snapshot", "days_overdue", F.col("book_balance").alias("later")),
+        ["account_no", "snapshot"], "left")
+    observed = F.col("days_overdue").isNotNull()
+    both = observed & F.col("earlier").isNotNull() & F.col("later").isNotNull()
+    measures = []
+    for cohort, member in (("treated", F.col("treated")), ("control", ~F.col("treated"))):
+        count = lambda condition: F.count(F.when(member & condition, F.lit(1)))
+        total = lambda column: F.sum(F.when(member & both, F.col(column)))
+        measures += [
+            count(observed).alias(f"{cohort}_observed"), count(~observed).alias(f"{cohort}_missing"),
+            count(observed & (F.col("days_overdue") < CURED_BELOW)).alias(f"{cohort}_cured"),
+            (1 - F.try_divide(total("later").cast("double"), total("earlier").cast("double"))).alias(f"{cohort}_repaid")]
+    counted = listed.join(found.groupBy("snapshot").agg(*measures), "snapshot", "left")
+    counts = [f"{cohort}_{what}" for what in ("observed", "missing", "cured") for cohort in ("treated", "control")]
+    counted = counted.fillna(0, subset=counts)
+    rate = {c: F.try_divide(f"{c}_cured", f"{c}_observed") for c in ("treated", "control")}
+
+    def variance(cohort: str) -> Column:
+        return F.try_divide(rate[cohort] * (1 - rate[cohort]), F.col(f"{cohort}_observed"))
+
+    return counted.select(
+        "snapshot", *counts, rate["treated"].alias("treated_rate"), rate["control"].alias("control_rate"),
+        "treated_repaid", "control_repaid", (rate["treated"] - rate["control"]).alias("effect"),
+        F.sqrt(variance("treated") + variance("control")).alias("std_error"))
+
+
+def treatment_effect_measurement(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Recovery of the run's treatment and control customers at every later snapshot."""
     t = CampaignTables.load(spark, base_dir)
-    run = cfg.with_(positions_snapshot=baseline)
-    return measure_effect(build_audience(t, run), t.positions, baseline, followup, run)
+    return measure_effect(build_audience(t, cfg), t.positions, read_later_positions(spark, base_dir), cfg)
+
+
+def _cohort_sql(cohort: str, flag: int) -> str:
+    both = f"JA_RECEBEU = {flag} AND days_overdue IS NOT NULL AND earlier IS NOT NULL AND later IS NOT NULL"
+    return f"""
+       count(*) FILTER (JA_RECEBEU = {flag} AND days_overdue IS NOT NULL) AS {cohort}_observed,
+       count(*) FILTER (JA_RECEBEU = {flag} AND days_overdue IS NULL) AS {cohort}_missing,
+       count(*) FILTER (JA_RECEBEU = {flag} AND days_overdue < 90) AS {cohort}_cured,
+       1 - sum(later) FILTER ({both})::DOUBLE / nullif(sum(earlier) FILTER ({both})::DOUBLE, 0) AS {cohort}_repaid"""
+
+
+_LATEST = """SELECT account_no, snapshot, days_overdue, book_balance FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_no, snapshot ORDER BY loaded_at DESC NULLS LAST,
+        book_balance DESC NULLS LAST, days_overdue DESC NULLS LAST) AS rn FROM {table}) WHERE rn = 1"""
+
+TREATMENT_EFFECT_SQL = f"""
+WITH audience AS ({NOTICE_AUDIENCE_SQL}),
+found AS (
+    SELECT s.snapshot, a.JA_RECEBEU, l.days_overdue, l.book_balance AS later, e.book_balance AS earlier
+    FROM audience a CROSS JOIN (SELECT DISTINCT snapshot FROM later_positions) s
+    LEFT JOIN ({_LATEST.format(table="later_positions")}) l ON l.account_no = a.DOCUMENTO_DE_ORIGEM AND l.snapshot = s.snapshot
+    LEFT JOIN ({_LATEST.format(table="positions")}) e ON e.account_no = a.DOCUMENTO_DE_ORIGEM AND e.snapshot = 20260109),
+counted AS (SELECT snapshot, {_cohort_sql("treated", 1)}, {_cohort_sql("control", 0)} FROM found GROUP BY 1),
+rated AS (SELECT *, treated_cured / nullif(treated_observed, 0) AS treated_rate,
+                 control_cured / nullif(control_observed, 0) AS control_rate FROM counted)
+SELECT snapshot, treated_observed, control_observed, treated_missing, control_missing, treated_cured, control_cured,
+       treated_rate, control_rate, treated_repaid, control_repaid, treated_rate - control_rate AS effect,
+       sqrt(treated_rate * (1 - treated_rate) / nullif(treated_observed, 0)
+            + control_rate * (1 - control_rate) / nullif(control_observed, 0)) AS std_error
+FROM rated
+"""

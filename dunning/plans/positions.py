@@ -44,6 +44,13 @@ def position_snapshot(spark: SparkSession, base_dir: str, snapshot: int = DEFAUL
 POSITION_SNAPSHOT_SQL = "SELECT * FROM positions WHERE snapshot = 20260109"
 
 
+def latest_versions(positions: DataFrame) -> DataFrame:
+    """Latest version of every account's position per snapshot: latest load, then larger
+    balance, then more days overdue (NULLs last); the other columns break full ties."""
+    order = [desc("loaded_at"), desc("book_balance"), desc("days_overdue")]
+    return top_one(positions, ["account_no", "snapshot"], order).select(*positions.columns)
+
+
 # --- overdue population --------------------------------------------------------------
 
 POPULATION_COLUMNS = ["account_no", "tax_root", "product", "franchise", "sub_channel", "days_overdue", "book_balance"]

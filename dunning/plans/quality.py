@@ -12,7 +12,7 @@ from dunning.config import CampaignConfig
 from dunning.operators.filters import overdue_population_rows
 from dunning.plans.sqltext import POPULATION_WHERE
 from dunning.sources.schemas import INPUT_TABLES, POSITIONS
-from dunning.sources.sinks import output_dir, read_back, write_partitions
+from dunning.sources.sinks import output_dir, read_back, write_partition
 from dunning.sources.tables import read_table
 
 DEFAULT = CampaignConfig()
@@ -188,10 +188,10 @@ FROM (SELECT DISTINCT * FROM positions) GROUP BY 1, 2
 def positions_snapshot_load(spark: SparkSession, base_dir: str, snapshot: int = DEFAULT.positions_snapshot,
                             out_dir: str | None = None) -> DataFrame:
     """Load one day's positions into a table partitioned by snapshot, replacing only
-    that day's partition; returns the loaded partition."""
+    that day's partition, also when the day has no rows left; returns the loaded partition."""
     path = output_dir(spark, "positions_snapshot_load", out_dir, base_dir)
     day = read_table(spark, base_dir, "positions").where(F.col("snapshot") == F.lit(snapshot)).distinct()
-    write_partitions(day, path, ["snapshot"])
+    write_partition(day, path, "snapshot", snapshot)
     return read_back(spark, path, POSITIONS).where(F.col("snapshot") == F.lit(snapshot))
 
 

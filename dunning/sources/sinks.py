@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -51,14 +52,19 @@ def write_replacing(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def write_partition(df: DataFrame, path: str, column: str, value: int | str) -> None:
+    """Replace one partition of a table, also by nothing; other partitions stay untouched."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A written table, or None if there is no such folder yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_later_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Positions snapshots taken after the campaign run, in the layout of ``positions``."""
+    return spark.read.schema(SCHEMAS["positions"]).parquet(table_path(base_dir, "later_positions"))
+
+
 def snapshot_scan(df: DataFrame, value, column: str = "snapshot") -> DataFrame:
     """Rows of one dated snapshot; the literal keeps the column's type so the filter is pushed down."""
     return df.where(F.col(column) == F.lit(value))

@@ -1,65 +1,33 @@
 """Streaming jobs: latest positions, population counts, campaign phone, latest contract
-cap and notified documents, each maintained as a keyed table.
+cap and notified documents, each maintained from files as they arrive.
 
-Each job reads its input folder as a file stream, folds rows into per-key state with
-the same aggregate the batch job uses (so the result does not depend on arrival order),
-and upserts changed keys.  Returning the table read back gives the job's final result.
+Each job reads its input folder as a file stream and reduces every micro-batch by key.
+The reductions give the same result whatever the arrival order and however often a row
+is replayed, so they need no state store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dunning.config import CampaignConfig
 from dunning.functions.rules import breach_flag
 from dunning.operators.filters import population_condition
-from dunning.operators.selection import asc, desc, sort_key
-from dunning.sources.schemas import POSITIONS
+from dunning.operators.selection import asc, desc, top_one
+from dunning.plans.positions import latest_versions
 from dunning.plans.quality import utc_day_start_micros
 from dunning.sources.sinks import output_dir
-from dunning.streaming.upsert import bucket_of, read_stream, read_table_or_none, run_to_completion
+from dunning.streaming.upsert import read_stream, run_to_completion
 
 DEFAULT = CampaignConfig()
 
 
-def _field_schema(*fields) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in fields])
-
-
-def _locations(spark: SparkSession, name: str, out_dir: str | None, base_dir: str) -> tuple[str, str]:
-    root = output_dir(spark, name, out_dir, base_dir)
-    return f"{root}/table", f"{root}/checkpoint"
-
-
-def _finish(spark, table, schema, columns) -> DataFrame:
-    """The maintained table; empty (with its schema) when no batch has arrived yet."""
-    found = read_table_or_none(spark, table, schema)
-    if found is None:
-        found = spark.createDataFrame([], schema)
-    return found.select(*columns)
-
-
-POSITION_ORDER = [desc("loaded_at"), desc("book_balance"), desc("days_overdue")]
-
-
 def positions_stream_latest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
-    """Latest version of every account's position per snapshot, from the positions
-    stream: latest load, then larger balance, then more days overdue (NULLs last);
-    remaining columns break full ties.  Upserted into a table partitioned by snapshot."""
-    table, checkpoint = _locations(spark, "positions_stream_latest", out_dir, base_dir)
-    rows = read_stream(spark, base_dir, "positions", files_per_batch)
-    keys = ["account_no", "snapshot"]
-    payload = [c for c in POSITIONS.fieldNames() if c not in keys]
-    best = F.min(F.struct(*sort_key(rows, POSITION_ORDER), *[F.col(c) for c in payload])).alias("_b")
-    latest = rows.groupBy(*keys).agg(best).select(*keys, *[F.col("_b")[c].alias(c) for c in payload])
-    run_to_completion(latest.select(*POSITIONS.fieldNames()), table, keys, "snapshot", POSITIONS, checkpoint)
-    return _finish(spark, table, POSITIONS, POSITIONS.fieldNames())
-
-
-COUNTS_SCHEMA = _field_schema(("snapshot", T.IntegerType()), ("accounts", T.LongType()))
+    """Latest version of every account's position per snapshot, from the positions stream."""
+    root = output_dir(spark, "positions_stream_latest", out_dir, base_dir)
+    return run_to_completion(read_stream(spark, base_dir, "positions", files_per_batch), latest_versions, root)
 
 
 def population_stream_counts(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
@@ -67,87 +35,51 @@ def population_stream_counts(spark: SparkSession, base_dir: str, cfg: CampaignCo
     """Running distinct count of overdue-population accounts per snapshot.  Rows that
     land at or after 00:00 UTC of the third day after their snapshot date are late and
     never count; the rule depends on the row alone, so arrival order does not matter."""
-    table, checkpoint = _locations(spark, "population_stream_counts", out_dir, base_dir)
-    rows = read_stream(spark, base_dir, "positions", files_per_batch)
-    counted = (
-        rows.where(population_condition(cfg) & (F.unix_micros("loaded_at") < utc_day_start_micros(3)))
-        .select("snapshot", "account_no")
-        .dropDuplicates(["snapshot", "account_no"])
-        .groupBy("snapshot")
-        .agg(F.count(F.lit(1)).alias("accounts"))
-    )
-    run_to_completion(counted, table, ["snapshot"], "snapshot", COUNTS_SCHEMA, checkpoint)
-    return _finish(spark, table, COUNTS_SCHEMA, ["snapshot", "accounts"])
-
-
-PHONE_SCHEMA = _field_schema(
-    ("client_key", T.StringType()), ("phone", T.StringType()), ("score", T.StringType()),
-    ("ref_date", T.StringType()), ("_bucket", T.IntegerType()),
-)
+    rows = read_stream(spark, base_dir, "positions", files_per_batch).where(
+        population_condition(cfg) & (F.unix_micros("loaded_at") < utc_day_start_micros(3)))
+    root = output_dir(spark, "population_stream_counts", out_dir, base_dir)
+    accounts = run_to_completion(rows.select("snapshot", "account_no"), DataFrame.distinct, root)
+    return accounts.groupBy("snapshot").agg(F.count(F.lit(1)).alias("accounts"))
 
 
 def phone_stream_best(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
     """Each client's campaign phone (oldest reference date, then highest score, then
     smallest phone text), kept current as phone records arrive."""
-    table, checkpoint = _locations(spark, "phone_stream_best", out_dir, base_dir)
-    rows = read_stream(spark, base_dir, "phones", files_per_batch).where(F.col("phone").isNotNull())
     order = [asc(F.col("ref_date").cast("long")), desc(F.col("score").cast("double")), asc("phone")]
-    payload = ["phone", "score", "ref_date"]
-    best = F.min(F.struct(*sort_key(rows, order), *[F.col(c) for c in payload])).alias("_b")
-    chosen = rows.groupBy("client_key").agg(best).select(
-        "client_key", *[F.col("_b")[c].alias(c) for c in payload], bucket_of("client_key").alias("_bucket")
-    )
-    run_to_completion(chosen, table, ["client_key"], "_bucket", PHONE_SCHEMA, checkpoint)
-    return _finish(spark, table, PHONE_SCHEMA, ["client_key", "phone", "score", "ref_date"])
-
-
-CAP_SCHEMA = _field_schema(
-    ("client_id", T.LongType()), ("account_no", T.LongType()), ("load_date", T.DateType()),
-    ("breach", T.IntegerType()), ("_bucket", T.IntegerType()),
-)
+    rows = read_stream(spark, base_dir, "phones", files_per_batch).where(F.col("phone").isNotNull())
+    root = output_dir(spark, "phone_stream_best", out_dir, base_dir)
+    best = run_to_completion(rows, lambda df: top_one(df, ["client_key"], order), root)
+    return best.select("client_key", "phone", "score", "ref_date")
 
 
 def contract_cap_stream_latest(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT,
                                out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Latest dated contract-cap status per (cap client, account), breaching when any
     status on that date is not the safe text; undated loads never enter."""
-    table, checkpoint = _locations(spark, "contract_cap_stream_latest", out_dir, base_dir)
     rows = read_stream(spark, base_dir, "contract_caps", files_per_batch).where(F.col("load_date").isNotNull())
     flagged = rows.select("client_id", "account_no", "load_date",
                           breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("breach"))
-    latest = flagged.groupBy("client_id", "account_no").agg(
-        F.max(F.struct(F.col("load_date"), F.col("breach"))).alias("_l")
-    ).select(
-        "client_id", "account_no", F.col("_l.load_date").alias("load_date"), F.col("_l.breach").alias("breach"),
-        bucket_of("client_id", "account_no").alias("_bucket"),
-    )
-    run_to_completion(latest, table, ["client_id", "account_no"], "_bucket", CAP_SCHEMA, checkpoint)
-    return _finish(spark, table, CAP_SCHEMA, ["client_id", "account_no", "load_date", "breach"])
 
+    def latest(df: DataFrame) -> DataFrame:
+        return df.groupBy("client_id", "account_no").agg(F.max(F.struct("load_date", "breach")).alias("_l")).select(
+            "client_id", "account_no", F.col("_l.load_date").alias("load_date"), F.col("_l.breach").alias("breach"))
 
-DOCUMENT_SCHEMA = _field_schema(
-    ("document", T.StringType()), ("first_sent", T.TimestampType()), ("notices", T.LongType()),
-    ("_bucket", T.IntegerType()),
-)
+    return run_to_completion(flagged, latest, output_dir(spark, "contract_cap_stream_latest", out_dir, base_dir))
 
 
 def ledger_stream_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                             files_per_batch: int | None = None) -> DataFrame:
     """Documents already notified, from ledger entries arriving as a stream: earliest
-    send time and number of distinct protocols per document text as stored.  Entries
-    are de-duplicated by protocol id in the state store, so replayed input never counts
-    twice."""
-    table, checkpoint = _locations(spark, "ledger_stream_documents", out_dir, base_dir)
-    rows = read_stream(spark, base_dir, "notary_ledger", files_per_batch)
-    documents = (
-        rows.dropDuplicates(["protocol_id"])
-        .groupBy("document")
-        .agg(F.min("sent_at").alias("first_sent"), F.count(F.lit(1)).alias("notices"))
-        .withColumn("_bucket", bucket_of("document"))
-    )
-    run_to_completion(documents, table, ["document"], "_bucket", DOCUMENT_SCHEMA, checkpoint)
-    return _finish(spark, table, DOCUMENT_SCHEMA, ["document", "first_sent", "notices"])
+    send time and number of distinct protocols per document text as stored.  Protocols
+    are kept one by one, so replayed input never counts twice."""
+    rows = read_stream(spark, base_dir, "notary_ledger", files_per_batch).select("document", "protocol_id", "sent_at")
+
+    def protocols(df: DataFrame) -> DataFrame:
+        return df.groupBy("document", "protocol_id").agg(F.min("sent_at").alias("sent_at"))
+
+    kept = run_to_completion(rows, protocols, output_dir(spark, "ledger_stream_documents", out_dir, base_dir))
+    return kept.groupBy("document").agg(F.min("sent_at").alias("first_sent"), F.count(F.lit(1)).alias("notices"))
 
 
 # Batch statements of the same final results.

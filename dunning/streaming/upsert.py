@@ -1,23 +1,22 @@
-"""Stream sources and the keyed upsert used as the sink of every streaming job.
+"""Stream sources and the batch log that every streaming job writes.
 
-Each job keeps its per-key result in the streaming state store (checkpointed with the
-source offsets) and emits changed keys in update mode.  ``foreachBatch`` then replaces
-those keys in a Parquet table partitioned by a coarse column: only the partitions a
-batch touches are rewritten.  Replacing a key with its current value is idempotent, so
-a batch replayed after a failure or restart leaves the same table.
+A micro-batch is reduced to one row per key and written to a folder of its own,
+``batch=<id>``.  Nothing written earlier is touched, so a stop at any moment loses nothing:
+on restart Spark replays the unfinished batch, which replaces that batch's folder.  The
+job's table is the same reduction applied to all batches; it suits results that stay
+equal when they are reduced again, such as the latest or best row of a key.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunning.sources.schemas import SCHEMAS
-from dunning.sources.sinks import cut_lineage, write_partitions
+from dunning.sources.sinks import read_if_exists, write_partition
 from dunning.sources.tables import table_path
 
 
@@ -37,42 +36,22 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch:
     return reader.parquet(stream_path(table_path(base_dir, name)))
 
 
-def bucket_of(*keys: str, buckets: int = 16) -> F.Column:
-    """Stable small partition number of a key, to bound what one upsert rewrites."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def read_table_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def upsert(updates: DataFrame, path: str, keys: list[str], partition_by: str, schema: T.StructType) -> None:
-    """Replace the rows of ``updates``' keys in the table at ``path``."""
-    existing = read_table_or_none(updates.sparkSession, path, schema)
-    merged = updates
-    if existing is not None:
-        touched = updates.select(partition_by).distinct()
-        kept = existing.join(touched, partition_by, "left_semi").join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates)
-    # Materialise first: the table being rewritten is also an input of the merge.
-    write_partitions(cut_lineage(merged), path, [partition_by])
-
-
-def run_to_completion(stream: DataFrame, path: str, keys: list[str], partition_by: str,
-                      schema: T.StructType, checkpoint: str) -> None:
-    """Process everything available, upserting each micro-batch; resumes from ``checkpoint``."""
+def run_to_completion(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], root: str) -> DataFrame:
+    """Process everything available and return the reduction over all batches so far.
 
+    Batches are kept in ``<root>/batches``, progress in ``<root>/checkpoint``.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, path, keys, partition_by, schema)
+        write_partition(reduce(batch), f"{root}/batches", "batch", batch_id)
 
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    spark = stream.sparkSession
+    schema = reduce(spark.createDataFrame([], stream.schema)).schema
+    written = read_if_exists(spark, f"{root}/batches", T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    return reduce(spark.createDataFrame([], schema) if written is None else written.drop("batch"))

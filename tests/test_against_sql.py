@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dunning.plans import audience, caps, contacts, contracts, notices, positions, quality
+from dunning.plans import audience, caps, contacts, contracts, measurement, notices, positions, quality
 from tests.compare import assert_same
 
 CASES = [
@@ -42,6 +42,7 @@ CASES = [
     (notices.notice_recency, notices.NOTICE_RECENCY_SQL),
     (notices.cooldown_exclusions, notices.COOLDOWN_EXCLUSIONS_SQL),
     (notices.ledger_document_forms, notices.LEDGER_DOCUMENT_FORMS_SQL),
+    (measurement.treatment_effect_measurement, measurement.TREATMENT_EFFECT_SQL),
     (caps.latest_contract_cap, caps.LATEST_CONTRACT_CAP_SQL),
     (caps.contract_cap_breach, caps.CONTRACT_CAP_BREACH_SQL),
     (caps.latest_customer_cap, caps.LATEST_CUSTOMER_CAP_SQL),

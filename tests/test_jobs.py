@@ -143,3 +143,25 @@ def test_audience_change_report_matches_two_runs(spark, sf_dir):
     assert entered == after - before
     assert left == before - after
     assert all(r.current_stage != "audience" for r in report if r.change == "left")
+
+
+def test_second_campaign_delivers_nothing_already_sent(spark, sf_dir):
+    """Two runs share a ledger; a changed rerun erases nothing and keeps the send times."""
+    out = scratch()
+    cfg = CampaignConfig(positions_snapshot=20260108)
+    first = {r.document for r in audience.ledger_record_sent(spark, sf_dir, cfg, out_dir=out).collect()}
+    second = {r.document for r in audience.ledger_record_sent(spark, sf_dir, out_dir=out).collect()}
+    assert first and second and not first & second
+    rows = lambda: {(r.document, r.run, r.sent_at) for r in spark.read.parquet(f"{out}/ledger").collect()}
+    before = rows()
+    audience.ledger_record_sent(spark, sf_dir, cfg.with_(treatment_high=500), out_dir=out)
+    assert rows() == before
+
+
+def test_loading_an_emptied_day_removes_its_rows(spark, sf_dir):
+    out, source = scratch(), scratch()
+    other = quality.positions_snapshot_load(spark, sf_dir, 20260108, out_dir=out).count()
+    assert quality.positions_snapshot_load(spark, sf_dir, 20260109, out_dir=out).count() > 0
+    read_table(spark, sf_dir, "positions").where("snapshot <> 20260109").write.parquet(f"{source}/positions.parquet")
+    assert quality.positions_snapshot_load(spark, source, 20260109, out_dir=out).count() == 0
+    assert spark.read.parquet(out).where("snapshot = 20260108").count() == other

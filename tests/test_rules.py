@@ -175,8 +175,28 @@ def test_gate_pairs_for_undated_rows(spark):
     assert sorted((r.cap_client_id, r.customer_breach) for r in pairs) == [(900, 0), (901, 1)]
     # The breaching pair ranks first for the customer, so the customer is dropped.
     assert audience_accounts(spark, t) == []
-    # Testing before choosing keeps it through the clean pair.
-    assert audience_accounts(spark, t, CFG.with_(try_next_contract=True)) == [7]
+    # One breaching pair fails the candidate, whatever its other pairs say.
+    assert audience_accounts(spark, t, CFG.with_(try_next_contract=True)) == []
+
+
+def test_next_contract_skips_the_breaching_first_candidate(spark):
+    """A dated breach pairs with the largest contract only; an undated clean row keeps the others."""
+    caps = [(900, "00000012302", "breach", dt.date(2025, 1, 1)), (900, "00000012302", "within customer cap", None)]
+    t = one_customer(
+        spark, customer_caps=caps, positions=[position(7, 123, 60000), position(8, 123, 50000)],
+        collection_contracts=[contract(7, "CL1"), contract(8, "CL1")],
+        notice_actions=[notice_a(70000, 123), notice_a(80000, 123)])
+    assert audience_accounts(spark, t) == []
+    assert audience_accounts(spark, t, CFG.with_(try_next_contract=True)) == [8]
+
+
+def test_gate_keeps_repeated_pairs(spark):
+    """A restated account and a repeated undated cap row give every combination."""
+    caps = [(900, "00000012302", "breach", None)] * 2
+    t = one_customer(spark, customer_caps=caps, positions=[position(7, 123, 60000), position(7, 123, 61000)])
+    enriched = enrich_contacts(eligible_contract_rows(t, CFG), t.phones, t.emails)
+    assert enriched.count() == 2
+    assert gate_pairs(enriched, t.customer_caps, CFG).count() == 4
 
 
 def test_one_row_per_root_and_stable_under_repartition(spark):
@@ -218,15 +238,14 @@ def test_as_written_matches_audience_on_plain_customers(spark):
 def test_treatment_effect_counts(spark):
     from dunning.plans.measurement import measure_effect
 
-    later = 20260110
-    rows = [position(a, a, 60000 + a) for a in range(1, 7)]
-    # Accounts 1 and 4 leave the arrears window; account 2 is missing from the follow-up.
-    rows += [position(a, a, 1000 if a in (1, 4) else 60000, days=30 if a in (1, 4) else 130, snapshot=later)
-             for a in range(1, 7) if a != 2]
-    t = tables(spark, positions=rows)
-    cohort = spark.createDataFrame([(a, 1 if a <= 3 else 0) for a in range(1, 7)],
-                                   "DOCUMENTO_DE_ORIGEM long, JA_RECEBEU int")
-    got = {r.cohort: r for r in measure_effect(cohort, t.positions, 20260109, later).collect()}
-    assert (got["treatment"].customers, got["treatment"].cured) == (3, 2)
-    assert (got["control"].customers, got["control"].cured) == (3, 1)
-    assert abs(got["effect"].cure_rate - (2 / 3 - 1 / 3)) < 1e-9
+    later = 20260209
+    before = [position(a, a, 60000) for a in range(1, 9)]
+    # Accounts 1 and 4 recover, 2 is missing, 3 is blocked and 5 has grown older than a year.
+    after = [position(1, 1, 0, days=0, snapshot=later), position(3, 3, 60000, block="H", snapshot=later),
+             position(4, 4, 30000, days=30, snapshot=later), position(5, 5, 60000, days=400, snapshot=later)]
+    cohort = spark.createDataFrame([(a, int(a <= 3)) for a in range(1, 6)], "DOCUMENTO_DE_ORIGEM long, JA_RECEBEU int")
+    row = measure_effect(cohort, tables(spark, positions=before).positions, tables(spark, positions=after).positions).first()
+    assert (row.treated_observed, row.treated_missing, row.treated_cured) == (2, 1, 1)
+    assert (row.control_observed, row.control_missing, row.control_cured) == (2, 0, 1)
+    assert (row.treated_repaid, row.control_repaid) == (0.5, 0.25)
+    assert row.effect == 0 and abs(row.std_error - 0.5) < 1e-9

@@ -3,6 +3,7 @@ and restart, and with replayed input."""
 
 from __future__ import annotations
 
+import pathlib
 import tempfile
 
 import duckdb
@@ -78,3 +79,19 @@ def test_streams_match_batch_on_dirty_tables(spark, odd_dir, duck_odd):
     for _, job, sql in CASES:
         out = _scratch()
         assert_same(job(spark, odd_dir, out_dir=out), duck_odd, sql)
+
+
+def test_stop_inside_a_batch_loses_nothing(spark, sf_dir):
+    """The last batch's output and its commit are taken back, as after a stop between the
+    two; the replay gives the batch result."""
+    source, out = _scratch(), _scratch()
+    for write in _split(spark, sf_dir, "phones", source, [0, 1]):
+        write()
+    jobs.phone_stream_best(spark, source, out_dir=out, files_per_batch=1)
+    last = max(int(p.name) for p in pathlib.Path(out, "checkpoint/commits").iterdir() if p.name.isdigit())
+    for path in (f"checkpoint/commits/{last}", f"checkpoint/commits/.{last}.crc"):
+        pathlib.Path(out, path).unlink(missing_ok=True)
+    for part in pathlib.Path(out, f"batches/batch={last}").iterdir():
+        part.unlink()
+    result = jobs.phone_stream_best(spark, source, out_dir=out, files_per_batch=1)
+    assert_same(result, _duck(source, ["phones"]), contacts.BEST_PHONE_SQL)
