@@ -4,7 +4,8 @@ The jobs work on any session, but these settings are what makes them hold at sca
 adaptive execution re-plans joins from runtime sizes (broadcasting only what is proven
 small) and splits skewed join partitions; ANSI casts make malformed numeric text fail
 instead of turning into NULL keys; the RocksDB state store keeps large stream state
-off the JVM heap; timestamps are read in UTC.
+off the JVM heap; timestamps are read in UTC; checkpoint files are deleted with the
+DataFrames they belong to.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ RECOMMENDED: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
