@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 from dunning.sources.sinks import cut_lineage
 
-#: Lineage is cut after every round; a component of diameter d takes about log2(d) rounds.
+#: Each round leaves at most half of the open nodes.
 MOST_ROUNDS = 60
 
 
+def _to_roots(steps: DataFrame) -> DataFrame:
+    """Follow pointers ``old`` to ``new``, which always lead to smaller nodes, to their end."""
+    while True:
+        further = steps.select(F.col("old").alias("new"), F.col("new").alias("next"))
+        moved = cut_lineage(steps.join(further, "new", "left").select(
+            "old", F.coalesce("next", "new").alias("new"), F.col("next").isNotNull().alias("moved")))
+        steps = moved.select("old", "new")
+        if moved.where("moved").isEmpty():
+            return steps
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node of ``links`` with the smallest node reachable from it.
 
     Returns ``(node, component)``, one row per node.  Each round points a node at the
-    smallest label among its neighbours and then shortens the pointers; links are
+    smallest label among its neighbours and follows these pointers to their end; links are
     rewritten to the new labels, so those inside a finished component vanish.  Rounds
     aggregate before they shuffle, which spares a node with many links.  Links with a
     null end are ignored.
@@ -27,10 +38,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         open_links = links.where("low <> high")
         if open_links.isEmpty():
             return labels
-        # Every label moves to its smallest neighbour; pointers then jump over one label.
-        steps = open_links.groupBy(F.col("high").alias("old")).agg(F.min("low").alias("new"))
-        jump = steps.select(F.col("old").alias("new"), F.col("new").alias("next"))
-        steps = cut_lineage(steps.join(jump, "new", "left").select("old", F.coalesce("next", "new").alias("new")))
+        steps = _to_roots(cut_lineage(open_links.groupBy(F.col("high").alias("old")).agg(F.min("low").alias("new"))))
         move = lambda df, column: df.join(steps, df[column] == steps["old"], "left").withColumn(
             column, F.coalesce("new", column)).drop("old", "new")
         labels = cut_lineage(move(labels, "component"))
