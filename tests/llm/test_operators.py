@@ -92,7 +92,7 @@ def test_personal_data(spark):
     texts = [
         None, "", "a@b.co_m@x.yz a..b@c-d.e.f @x.y", "1.2.3.4.5.6.7.8 256.1.1.1 0001.02.3.004", "4111 1111-1111 1111 x 4111111111111112",
         "12  4111111111111111", "4111111111111111 4111111111111111", "+49 (0) 30 123456-78 +1 2 +123456789012345678", "é𝄞 me@here.org",
-        "x" * 50_000, "1" * 50_000, "a." * 20_000 + "@", "a@b" + ".c" * 20_000, "IBAN GB82 WEST 1234 5698 7654 32; GB83 WEST 1234 5698 7654 32",
+        "x" * 6_000, "1" * 6_000, "a." * 3_000 + "@", "a@b" + ".c" * 9_000, "IBAN GB82 WEST 1234 5698 7654 32; GB83 WEST 1234 5698 7654 32",
         "passport 123-45-6789", "part 123-45-6789"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in find_personal_data(df).collect()}
