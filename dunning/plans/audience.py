@@ -90,9 +90,9 @@ def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: Da
       carrying that row's own top-contract struct (with the breach of its cap pairs);
     * ``_best``: the minimum of the top-contract struct over the contactable survivors.
 
-    ``least`` of the two is the customer's choice.  The aggregation is partial on the
-    map side, so a root holding a large share of the contracts never sits whole in one
-    task, and no candidate is joined back to its root.
+    ``least`` of the two is the customer's choice.  No candidate is joined back to its
+    root.  Unless the summary is small enough to broadcast, the join brings all candidates
+    of a root to one task.
     """
     summary = gate_cap_summary(customer_caps, cfg)
     cols = candidates.columns
