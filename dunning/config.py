@@ -71,6 +71,8 @@ class CampaignConfig:
     thresholds: tuple[Threshold, ...] = field(default=DEFAULT_THRESHOLDS)
     contract_safe_text: str = "within contract cap"
     customer_safe_text: str = "within customer cap"
+    # Rows of one client or taxpayer root that a join gives to one task.
+    rows_per_task: int = 100_000
     # Variants of the selection rules.
     require_contact: bool = False
     try_next_contract: bool = False

@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 from dunning.config import CampaignConfig
 from dunning.functions.rules import breach_flag
 from dunning.functions.text import parse_plain_integer
+from dunning.operators.joins import spread_left_join
 from dunning.operators.selection import asc, desc, sort_key, top_one
 from dunning.plans.audience import delivery_layout, drop_sent
 from dunning.plans.contacts import choose_phone, preferred_email_rows
-from dunning.plans.contracts import eligible_contract_rows
+from dunning.plans.contracts import eligible_contract_rows, frequent_clients, frequent_roots
 from dunning.plans.notices import feed_a_rows, feed_b_rows
 from dunning.sources.tables import CampaignTables
 
@@ -68,7 +69,9 @@ def as_written_rows(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFra
     base = eligible_contract_rows(t, cfg, extra=extra)
     mails = preferred_email_rows(t.emails).select("client_key", "email")
     phone = choose_phone(t.phones).select("client_key", "phone")
-    rows = base.join(mails, "client_key", "left").join(phone, "client_key", "left")
+    clients = frequent_clients(t, cfg)
+    rows = spread_left_join(base, mails, "client_key", clients, ["account_no"])
+    rows = spread_left_join(rows, phone, "client_key", clients, ["account_no"])
 
     a = feed_a_rows(t.notice_actions, cfg).select(
         "tax_root", "notice_contract", F.col("name").alias("name_a"), F.lit(1).alias("notified_a"))
@@ -97,12 +100,11 @@ def as_written_rows(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFra
 
     npc = t.customer_caps.select(
         F.col("client_id").alias("npc_client"), F.col("tax_id").alias("npc_tax_id"),
-        F.col("load_date").alias("npc_date"), F.substring("tax_id", 1, 9).cast("long").alias("_root"),
+        F.col("load_date").alias("npc_date"), F.substring("tax_id", 1, 9).cast("long").alias("tax_root"),
         breach_flag(F.col("cap_status"), cfg.customer_safe_text).alias("npc_breach"),
     )
-    rows = rows.join(npc, rows["tax_root"] == npc["_root"], "left").drop("_root").withColumn(
+    return spread_left_join(rows, npc, "tax_root", frequent_roots(t, cfg), ["account_no"]).withColumn(
         "npc_breach", F.coalesce("npc_breach", F.lit(0)))
-    return rows
 
 
 def as_written_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:

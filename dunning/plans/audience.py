@@ -18,10 +18,11 @@ from dunning.config import CampaignConfig
 from dunning.functions.hashing import hash_bucket, treatment_flag
 from dunning.functions.taxid import complete_tax_id
 from dunning.operators.filters import overdue_population_rows, qualifying_positions
+from dunning.operators.joins import spread_left_join
 from dunning.operators.selection import asc, desc, sort_key
 from dunning.plans.caps import GATE_CANDIDATE_ORDER, flag_contract_breach, gate_cap_summary
 from dunning.plans.contacts import enrich_contacts
-from dunning.plans.contracts import eligible_contract_rows, ledger_documents, mark_suppressed
+from dunning.plans.contracts import eligible_contract_rows, frequent_roots, ledger_documents, mark_suppressed
 from dunning.plans.ledger import read_ledger, record_sent
 from dunning.plans.notices import feed_a_rows, feed_b_rows, match_notices
 from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE, POPULATION_WHERE, bucket_sql, eligibility_sql, tax_id_sql, treated_sql
@@ -53,7 +54,7 @@ TOP_CONTRACT_ORDER = [
 def audience_candidates(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Candidate contracts with contacts, notice flags and the contract-cap flag."""
     eligible = flag_contract_breach(eligible_contract_rows(t, cfg), t.contract_caps, cfg)
-    contacts = enrich_contacts(eligible, t.phones, t.emails, all_ties=False)
+    contacts = enrich_contacts(eligible, t, cfg, all_ties=False)
     return match_notices(contacts, feed_a_rows(t.notice_actions, cfg), feed_b_rows(t.notice_feed, cfg))
 
 
@@ -75,10 +76,9 @@ def _top_struct(rows: DataFrame, cols: list[str], breach: str) -> F.Column:
                     F.col(breach).alias("customer_breach"))
 
 
-def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: DataFrame,
-                     cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """One contract per customer (non-NULL root) after the customer-cap gate, notified,
-    within both caps and not yet sent to a notary.
+def customer_choices(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Each customer (non-NULL root) with candidates and ``_choice``, the contract that the
+    customer-cap gate and the choice of one contract leave, or NULL if none.
 
     The gate keeps, per root, the first candidate in the gate order when the root has cap
     history (exempt from the contact test unless ``require_contact``), and every
@@ -91,13 +91,13 @@ def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: Da
     * ``_best``: the minimum of the top-contract struct over the contactable survivors.
 
     ``least`` of the two is the customer's choice.  No candidate is joined back to its
-    root.  Unless the summary is small enough to broadcast, the join brings all candidates
-    of a root to one task.
+    root, and the join to the summary spreads roots with very many candidates.
     """
-    summary = gate_cap_summary(customer_caps, cfg)
+    candidates = audience_candidates(t, cfg)
+    summary = gate_cap_summary(t.customer_caps, cfg).withColumn("tax_root", F.col("root"))
     cols = candidates.columns
-    rows = candidates.where(F.col("tax_root").isNotNull()).join(
-        summary, F.col("tax_root") == summary["root"], "left")
+    rows = spread_left_join(candidates.where(F.col("tax_root").isNotNull()), summary, "tax_root",
+                            frequent_roots(t, cfg), ["account_no"])
     contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
     has_caps = F.col("root").isNotNull()
     rows = rows.withColumns({
@@ -106,7 +106,7 @@ def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: Da
         "_breach_as_survivor": F.coalesce("undated_breach", F.lit(0)),
     })
     if cfg.try_next_contract:
-        rows = mark_suppressed(rows, ledger)
+        rows = mark_suppressed(rows, t.notary_ledger)
         ok = (F.col("notified") == 1) & (F.col("contract_breach") == 0) & ~F.col("suppressed")
         # A first candidate that breaches through its first pairs fails as a whole.  The
         # join keys include the contract, so a root with many of them is spread out.
@@ -139,15 +139,18 @@ def select_customers(candidates: DataFrame, customer_caps: DataFrame, ledger: Da
     )
     first_type = per_root.schema["_first"].dataType["_as_first"].dataType
     choice = F.least(F.col("_first._as_first"), F.col("_best").cast(first_type))
-    payload = cols + ["customer_breach"]
-    chosen = (
-        per_root.select(choice.alias("_choice"))
-        .where(F.col("_choice").isNotNull())
-        .select(*[F.col("_choice")[c].alias(c) for c in payload])
-    )
+    return per_root.select("tax_root", choice.alias("_choice"))
+
+
+def select_customers(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """One contract per customer that is notified, within both caps and not yet sent to a
+    notary."""
+    choices = customer_choices(t, cfg).where(F.col("_choice").isNotNull())
+    columns = [c for c in choices.schema["_choice"].dataType.names if not c.startswith("_")]  # without sort terms
+    chosen = choices.select(*[F.col("_choice")[c].alias(c) for c in columns])
     if cfg.try_next_contract:
         return chosen
-    return drop_sent(chosen.where(passes_tests()), ledger)
+    return drop_sent(chosen.where(passes_tests()), t.notary_ledger)
 
 
 def delivery_layout(selected: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -178,7 +181,7 @@ def delivery_layout(selected: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataF
 
 def build_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """The whole campaign as one lazy plan."""
-    return delivery_layout(select_customers(audience_candidates(t, cfg), t.customer_caps, t.notary_ledger, cfg), cfg)
+    return delivery_layout(select_customers(t, cfg), cfg)
 
 
 def load_tables(spark: SparkSession, base_dir: str, ledger_dir: str | None = None,
@@ -276,12 +279,8 @@ def audience_funnel(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DE
         .unionByName(stage(2, "eligible", qualifying_positions(t.positions, cfg), "tax_root"))
         .unionByName(stage(3, "contracted", eligible_contract_rows(t, cfg), "tax_root"))
         .unionByName(
-            audience.select(F.count(F.lit(1)).alias("customers")).select(
-                F.lit(4).alias("stage_no"), F.lit("audience").alias("stage"), "customers")
-        )
-        .unionByName(
-            audience.where(F.col("JA_RECEBEU") == 1).select(F.count(F.lit(1)).alias("customers")).select(
-                F.lit(5).alias("stage_no"), F.lit("treatment").alias("stage"), "customers")
+            audience.agg(F.count(F.lit(1)).alias("a"), F.count_if(F.col("JA_RECEBEU") == 1).alias("t"))
+            .selectExpr("stack(2, 4, 'audience', a, 5, 'treatment', t) AS (stage_no, stage, customers)")
         )
     )
 
@@ -343,7 +342,7 @@ survivors AS (
 )"""
 
 
-_TOP_ORDER_SQL = """book_balance DESC NULLS LAST, account_no ASC NULLS LAST, contract_breach DESC,
+TOP_ORDER_SQL = """book_balance DESC NULLS LAST, account_no ASC NULLS LAST, contract_breach DESC,
                customer_breach DESC, email ASC NULLS LAST, name_a ASC NULLS LAST, name_b ASC NULLS LAST,
                current_balance DESC NULLS LAST, last_overdue_date DESC NULLS LAST, phone ASC NULLS LAST,
                client_key ASC NULLS LAST, notice_contract ASC NULLS LAST"""
@@ -376,15 +375,16 @@ def _audience_sql(rank1_contact: str = "", test_first: bool = False) -> str:
            notice_contract, book_balance, current_balance, last_overdue_date, email, phone) AS customer_breach
     FROM survivors),
 chosen AS (SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY tax_root ORDER BY {_TOP_ORDER_SQL}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY tax_root ORDER BY {TOP_ORDER_SQL}) AS rn
     FROM tested WHERE tax_root IS NOT NULL AND {_TESTS_SQL}) WHERE rn = 1)"""
     else:
         chosen = f"""chosen AS (SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY tax_root ORDER BY {_TOP_ORDER_SQL}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY tax_root ORDER BY {TOP_ORDER_SQL}) AS rn
     FROM survivors WHERE tax_root IS NOT NULL) WHERE rn = 1 AND {_TESTS_SQL})"""
     return f"WITH {body},\n{chosen}\n{_LAYOUT_SQL}"
 
 
+NOTICE_AUDIENCE_CANDIDATES_SQL = _candidates_sql(_SINGLE_EMAIL_SQL).replace("{rank1_contact}", "")
 NOTICE_AUDIENCE_SQL = _audience_sql()
 NOTICE_AUDIENCE_CONTACT_REQUIRED_SQL = _audience_sql(
     rank1_contact="AND (phone IS NOT NULL OR email IS NOT NULL)"

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dunning.config import CampaignConfig
 from dunning.functions.rules import breach_flag
 from dunning.functions.taxid import complete_padded, tax_id_is_valid
+from dunning.operators.joins import spread_left_join
 from dunning.operators.selection import asc, desc, top_one
 from dunning.plans.contacts import enrich_contacts
-from dunning.plans.contracts import eligible_contract_rows
+from dunning.plans.contracts import eligible_contract_rows, frequent_roots
 from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE, check_digits_sql
 from dunning.sources.tables import CampaignTables, read_table
 
@@ -162,15 +164,15 @@ def gate_cap_summary(customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) ->
 GATE_COLUMNS = ["account_no", "tax_root", "email", "phone", "cap_client_id", "cap_tax_id", "load_date", "customer_breach"]
 
 
-def gate_pairs(enriched: DataFrame, customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+def gate_pairs(enriched: DataFrame, t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Every surviving (cap row, candidate) pair and every surviving unmatched candidate.
 
     Repeated cap rows and restated candidates give repeated pairs.  Output grows with the
     pairs the rule keeps: one first pair per cap group, each undated cap row with each
-    contactable candidate of its root (an equi-join on the root), and contactable
-    candidates of roots without history.
+    contactable candidate of its root (an equi-join that spreads roots with very many candidates),
+    and contactable candidates of roots without history.
     """
-    rows = customer_cap_rows(customer_caps, cfg).where(F.col("root").isNotNull())
+    rows = customer_cap_rows(t.customer_caps, cfg).where(F.col("root").isNotNull())
     contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
     first = top_one(enriched.where(F.col("tax_root").isNotNull()), ["tax_root"], GATE_CANDIDATE_ORDER).select(
         "tax_root", "account_no", "email", "phone")
@@ -195,9 +197,9 @@ def gate_pairs(enriched: DataFrame, customer_caps: DataFrame, cfg: CampaignConfi
         F.lit(None).cast("date").alias("load_date"), F.lit(None).cast("int").alias("customer_breach"),
         F.lit(True).alias("_marker"),
     )
-    by_root = undated_rows.unionByName(markers)
+    by_root = undated_rows.unionByName(markers).withColumn("tax_root", F.col("root"))
     reachable = enriched.where(contactable).select("tax_root", "account_no", "email", "phone")
-    paired = reachable.join(by_root, reachable["tax_root"] == by_root["root"], "left")
+    paired = spread_left_join(reachable, by_root, "tax_root", frequent_roots(t, cfg), ["account_no", "email"])
     others = paired.where(F.col("root").isNull() | ~F.col("_marker")).select(
         "account_no", "tax_root", "email", "phone", "cap_client_id", "cap_tax_id", "load_date",
         F.coalesce("customer_breach", F.lit(0)).alias("customer_breach"),
@@ -209,8 +211,7 @@ def customer_cap_gate(spark: SparkSession, base_dir: str, cfg: CampaignConfig =
     """The customer-cap gate applied to contact-enriched candidates, one row per
     surviving pair or unmatched candidate."""
     t = CampaignTables.load(spark, base_dir)
-    enriched = enrich_contacts(eligible_contract_rows(t, cfg), t.phones, t.emails)
-    return gate_pairs(enriched, t.customer_caps, cfg)
+    return gate_pairs(enrich_contacts(eligible_contract_rows(t, cfg), t, cfg), t, cfg)
 
 
 CUSTOMER_CAP_GATE_SQL = f"""
@@ -291,3 +292,47 @@ SELECT tax_id,
             THEN {check_digits_sql("lpad(substring(tax_id, 1, 9), 9, '0')")} END AS expected
 FROM (SELECT DISTINCT tax_id FROM customer_caps WHERE tax_id IS NOT NULL)
 """
+
+
+def cap_breach_periods(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Both cap histories as periods within and over the cap.
+
+    The loads of a subject are first reduced to one status per date, so a window sorts at
+    most one row per date.
+    """
+    contract, customer = (read_table(spark, base_dir, name) for name in ("contract_caps", "customer_caps"))
+    loads = contract.select(
+        F.lit("contract").alias("feed"), "client_id", F.col("account_no").cast("string").alias("subject"), "load_date",
+        breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("breach"),
+    ).unionByName(customer.select(
+        F.lit("customer").alias("feed"), "client_id", F.col("tax_id").alias("subject"), "load_date",
+        breach_flag(F.col("cap_status"), cfg.customer_safe_text).alias("breach")))
+    subject = ["feed", "client_id", "subject"]
+    dated = loads.where(F.col("load_date").isNotNull()).groupBy(*subject, "load_date").agg(F.max("breach").alias("breach"))
+    by_date = Window.partitionBy(*subject).orderBy("load_date")
+    changed = (F.col("breach") != F.lag("breach").over(by_date)).cast("int")
+    numbered = dated.withColumn("_changed", F.coalesce(changed, F.lit(0))).withColumn("_period", F.sum("_changed").over(by_date))
+    periods = numbered.groupBy(*subject, "_period", "breach").agg(
+        F.min("load_date").alias("valid_from"), F.count(F.lit(1)).alias("loads"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy(*subject).orderBy("valid_from"))
+    return periods.select(*subject, "valid_from", valid_to.alias("valid_to"), "breach", "loads")
+
+
+CAP_BREACH_PERIODS_SQL = """
+WITH loads AS (
+    SELECT 'contract' AS feed, client_id, CAST(account_no AS VARCHAR) AS subject, load_date,
+           CASE WHEN cap_status IS NOT NULL AND cap_status <> 'within contract cap' THEN 1 ELSE 0 END AS b FROM contract_caps
+    UNION ALL
+    SELECT 'customer', client_id, tax_id, load_date,
+           CASE WHEN cap_status IS NOT NULL AND cap_status <> 'within customer cap' THEN 1 ELSE 0 END FROM customer_caps),
+dated AS (SELECT feed, client_id, subject, load_date, max(b) AS breach FROM loads WHERE load_date IS NOT NULL GROUP BY ALL),
+starts AS (
+    SELECT * FROM dated QUALIFY breach IS DISTINCT FROM lag(breach) OVER (PARTITION BY feed, client_id, subject ORDER BY load_date)),
+periods AS (
+    SELECT *, lead(load_date) OVER (PARTITION BY feed, client_id, subject ORDER BY load_date) AS valid_to FROM starts)
+SELECT p.feed, p.client_id, p.subject, p.load_date AS valid_from, p.valid_to, p.breach,
+       (SELECT count(*) FROM dated d WHERE d.feed = p.feed AND d.client_id IS NOT DISTINCT FROM p.client_id
+        AND d.subject IS NOT DISTINCT FROM p.subject AND d.load_date >= p.load_date
+        AND (p.valid_to IS NULL OR d.load_date < p.valid_to)) AS loads
+FROM periods p
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dunning.config import CampaignConfig
 from dunning.operators.filters import overdue_population_rows, qualifying_positions
-from dunning.plans.audience import audience_candidates, select_customers
+from dunning.plans.audience import select_customers
 from dunning.plans.contracts import eligible_contract_rows
 from dunning.sources.tables import CampaignTables
 
@@ -23,12 +23,11 @@ STAGES = ["outside_population", "population", "eligible", "contracted", "audienc
 
 def audience_customers(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Root and chosen account of every customer in the audience of one run."""
-    chosen = select_customers(audience_candidates(t, cfg), t.customer_caps, t.notary_ledger, cfg)
-    return chosen.select("tax_root", "account_no")
+    return select_customers(t, cfg).select("tax_root", "account_no")
 
 
 def deepest_stage(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Per root, the number of the deepest stage it reaches in one run (1 to 4)."""
+    """Per root, the number of the deepest stage before the audience that it reaches in one run (1 to 3)."""
     def roots(df: DataFrame, stage: int) -> DataFrame:
         return df.where(F.col("tax_root").isNotNull()).select("tax_root", F.lit(stage).alias("stage"))
 
@@ -36,7 +35,6 @@ def deepest_stage(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame
         roots(overdue_population_rows(t.positions, cfg), 1)
         .unionByName(roots(qualifying_positions(t.positions, cfg), 2))
         .unionByName(roots(eligible_contract_rows(t, cfg), 3))
-        .unionByName(roots(audience_customers(t, cfg), 4))
     )
     return reached.groupBy("tax_root").agg(F.max("stage").alias("stage"))
 
@@ -47,7 +45,8 @@ def audience_changes(t: CampaignTables, previous: CampaignConfig, current: Campa
     changed = before.join(after, "tax_root", "full_outer").where(
         F.col("previous_account").isNull() | F.col("current_account").isNull()
     )
-    stage_name = F.element_at(F.array(*[F.lit(s) for s in STAGES]), F.coalesce("stage", F.lit(0)) + 1)
+    stage = F.when(F.col("current_account").isNotNull(), len(STAGES) - 1).otherwise(F.coalesce("stage", F.lit(0)))
+    stage_name = F.element_at(F.array(*[F.lit(s) for s in STAGES]), stage + 1)
     return changed.join(deepest_stage(t, current), "tax_root", "left").select(
         "tax_root",
         F.when(F.col("previous_account").isNull(), "entered").otherwise("left").alias("change"),

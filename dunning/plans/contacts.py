@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.config import CampaignConfig
+from dunning.operators.joins import spread_left_join
 from dunning.operators.selection import asc, desc, top_one
-from dunning.plans.contracts import ELIGIBLE_COLUMNS, eligible_contract_rows
+from dunning.plans.contracts import ELIGIBLE_COLUMNS, eligible_contract_rows, frequent_clients
 from dunning.plans.sqltext import ELIGIBLE_CONTRACTS_CTE
 from dunning.sources.tables import CampaignTables, read_table
 
@@ -84,8 +85,7 @@ def preferred_email_rows(emails: DataFrame) -> DataFrame:
     """Every distinct address of a client at its lowest preference code (ties kept).
 
     The lowest code is aggregated per client and joined back as a semi join on
-    (client, code); a hot client is split by adaptive skew handling instead of being
-    sorted whole inside a window.
+    (client, code), so no client is sorted whole inside a window.
     """
     lowest = lowest_preferences(emails).where(F.col("preference").isNotNull())
     return (
@@ -140,21 +140,24 @@ GROUP BY client_key, preference HAVING count(*) >= 2
 """
 
 
-def enrich_contacts(candidates: DataFrame, phones: DataFrame, emails: DataFrame, all_ties: bool = True) -> DataFrame:
+def enrich_contacts(candidates: DataFrame, t: CampaignTables, cfg: CampaignConfig = DEFAULT,
+                    all_ties: bool = True) -> DataFrame:
     """Attach the client's preferred e-mail(s) and campaign phone to candidate rows.
 
     With ``all_ties`` a candidate appears once per preferred address; otherwise it gets
-    the single smallest address.  Candidates without contacts keep NULLs.
+    the single smallest address.  Candidates without contacts keep NULLs.  The contracts
+    of a client with very many are spread over several tasks.
     """
-    mails = preferred_email_rows(emails).select("client_key", "email") if all_ties else single_email(emails)
-    phone = choose_phone(phones).select("client_key", "phone")
-    return candidates.join(mails, "client_key", "left").join(phone, "client_key", "left")
+    mails = preferred_email_rows(t.emails).select("client_key", "email") if all_ties else single_email(t.emails)
+    phone, frequent = choose_phone(t.phones).select("client_key", "phone"), frequent_clients(t, cfg)
+    with_mail = spread_left_join(candidates, mails, "client_key", frequent, ["account_no"])
+    return spread_left_join(with_mail, phone, "client_key", frequent, ["account_no"])
 
 
 def contact_enrichment(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Candidate contracts with their client's preferred e-mails and campaign phone."""
     t = CampaignTables.load(spark, base_dir)
-    return enrich_contacts(eligible_contract_rows(t, cfg), t.phones, t.emails).select(
+    return enrich_contacts(eligible_contract_rows(t, cfg), t, cfg).select(
         *ELIGIBLE_COLUMNS, "email", "phone"
     )
 

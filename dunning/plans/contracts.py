@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from dunning.config import CampaignConfig
 from dunning.functions.rules import account_from_contract, holder_label, notice_contract_key, product_group
-from dunning.operators.filters import active_contract_rows, qualifying_positions
+from dunning.operators.filters import active_contract_rows, overdue_population_rows, qualifying_positions
+from dunning.operators.joins import frequent_keys
 from dunning.operators.selection import asc, desc, best_struct
 from dunning.plans.positions import money2
 from dunning.plans.sqltext import ACTIVE_CTE, ELIGIBLE_CONTRACTS_CTE, QUALIFYING_CTE
@@ -87,6 +88,17 @@ def eligible_contract_rows(t: CampaignTables, cfg: CampaignConfig = DEFAULT, ext
     return pair_contracts(qualifying_positions(t.positions, cfg), active, extra)
 
 
+def frequent_clients(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Clients with too many contracts for one task."""
+    contracts = t.collection_contracts.where(F.col("snapshot") == F.lit(cfg.contracts_snapshot))
+    return frequent_keys(contracts, "client_key", cfg.rows_per_task)
+
+
+def frequent_roots(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Taxpayer roots with too many overdue positions for one task."""
+    return frequent_keys(overdue_population_rows(t.positions, cfg), "tax_root", cfg.rows_per_task)
+
+
 def eligible_contracts(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Each eligible overdue position paired with its active collection contract."""
     return eligible_contract_rows(CampaignTables.load(spark, base_dir), cfg)
@@ -100,12 +112,8 @@ def unmatched_positions(spark: SparkSession, base_dir: str, cfg: CampaignConfig
     applies: no contract at all, only inactive contracts, or no client in the snapshot."""
     t = CampaignTables.load(spark, base_dir)
     snap = cfg.contracts_snapshot
-    clients = (
-        t.debtors.where(F.col("snapshot") == F.lit(snap))
-        .select("client_key")
-        .distinct()
-        .withColumn("_known", F.lit(True))
-    )
+    # A client's repeated rows change no maximum below.
+    clients = t.debtors.where(F.col("snapshot") == F.lit(snap)).select("client_key", F.lit(True).alias("_known"))
     active = (F.col("in_litigation") == F.lit("N")) & (F.col("closure_code") == F.lit("00"))
     per_key = (
         t.collection_contracts.where(F.col("snapshot") == F.lit(snap))

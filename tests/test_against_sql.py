@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dunning.plans import audience, caps, contacts, contracts, measurement, notices, positions, quality
+from dunning.plans import audience, caps, contacts, contracts, measurement, notices, outcomes, positions, quality
 from tests.compare import assert_same
 
 CASES = [
@@ -60,6 +60,9 @@ CASES = [
     (audience.build_audience_from_dir, audience.NOTICE_AUDIENCE_SQL),
     (audience.cohort_balance, audience.COHORT_BALANCE_SQL),
     (audience.audience_funnel, audience.AUDIENCE_FUNNEL_SQL),
+    (outcomes.customer_campaign_outcome, outcomes.CUSTOMER_CAMPAIGN_OUTCOME_SQL),
+    (outcomes.arrears_migration, outcomes.ARREARS_MIGRATION_SQL),
+    (caps.cap_breach_periods, caps.CAP_BREACH_PERIODS_SQL),
 ]
 
 

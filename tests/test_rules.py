@@ -110,7 +110,7 @@ def test_email_ties_multiply_enrichment_but_not_output(spark):
     t = one_customer(spark, emails=emails)
     assert sorted(r.email for r in preferred_email_rows(t.emails).collect()) == ["a@example.test", "b@example.test"]
     assert [r.email for r in single_email(t.emails).collect()] == ["a@example.test"]
-    enriched = enrich_contacts(eligible_contract_rows(t, CFG), t.phones, t.emails)
+    enriched = enrich_contacts(eligible_contract_rows(t, CFG), t, CFG)
     assert enriched.count() == 2
     rows = build_audience(t, CFG).collect()
     assert [r.EMAIL_CLIENTE for r in rows] == ["a@example.test"]
@@ -170,8 +170,8 @@ def test_block_codes_exact(spark):
 def test_gate_pairs_for_undated_rows(spark):
     caps = [(900, "00000012302", "within customer cap", None), (901, "00000012302", "breach", None)]
     t = one_customer(spark, customer_caps=caps)
-    enriched = enrich_contacts(eligible_contract_rows(t, CFG), t.phones, t.emails)
-    pairs = gate_pairs(enriched, t.customer_caps, CFG).collect()
+    enriched = enrich_contacts(eligible_contract_rows(t, CFG), t, CFG)
+    pairs = gate_pairs(enriched, t, CFG).collect()
     assert sorted((r.cap_client_id, r.customer_breach) for r in pairs) == [(900, 0), (901, 1)]
     # The breaching pair ranks first for the customer, so the customer is dropped.
     assert audience_accounts(spark, t) == []
@@ -194,9 +194,9 @@ def test_gate_keeps_repeated_pairs(spark):
     """A restated account and a repeated undated cap row give every combination."""
     caps = [(900, "00000012302", "breach", None)] * 2
     t = one_customer(spark, customer_caps=caps, positions=[position(7, 123, 60000), position(7, 123, 61000)])
-    enriched = enrich_contacts(eligible_contract_rows(t, CFG), t.phones, t.emails)
+    enriched = enrich_contacts(eligible_contract_rows(t, CFG), t, CFG)
     assert enriched.count() == 2
-    assert gate_pairs(enriched, t.customer_caps, CFG).count() == 4
+    assert gate_pairs(enriched, t, CFG).count() == 4
 
 
 def test_one_row_per_root_and_stable_under_repartition(spark):

@@ -9,11 +9,14 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from dunning.plans import audience, caps, contracts, positions
+from dunning.config import CampaignConfig
+from dunning.operators.joins import frequent_keys, spread_left_join
+from dunning.plans import as_written, audience, caps, contacts, contracts, positions
 from dunning.sources.schemas import SCHEMAS
 from tests.builders import contract, debtor, notice_a, position
-from tests.compare import assert_same
+from tests.compare import assert_same, spark_rows
 
 HOT_ROOT = 999000111
 
@@ -81,3 +84,32 @@ CASES = [
 def test_hot_customer_matches_sql(spark, generated, job, sql):
     base, con = generated
     assert_same(job(spark, base), con, sql)
+
+
+SPREAD = [audience.build_audience_from_dir, caps.customer_cap_gate, contacts.contact_enrichment,
+          as_written.notice_audience_as_written]
+
+
+@pytest.mark.parametrize("job", SPREAD, ids=[j.__name__ for j in SPREAD])
+def test_spreading_changes_no_result(spark, generated, job):
+    base, _ = generated
+    assert spark_rows(job(spark, base, CampaignConfig(rows_per_task=4))) == spark_rows(job(spark, base))
+
+
+def test_rows_of_a_frequent_key_meet_in_no_single_task(spark):
+    """Keys 0 to 9 and NULL; key 1 has 900 of 1,000 rows."""
+    rows = spark.range(1000).select(F.col("id"), F.when(F.col("id") < 900, 1).when(F.col("id") < 950, None)
+                                    .otherwise(F.col("id") % 10).cast("long").alias("key"))
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key long, value string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = spread_left_join(rows, lookup, "key", frequent_keys(rows, "key", 20), ["id"])
+        assert spark_rows(joined.select("key", "id", "value")) == spark_rows(rows.join(lookup, "key", "left"))
+        for key in (F.col("key") == 1, F.col("key").isNull()):
+            tasks = [r["count"] for r in joined.where(key).groupBy(F.spark_partition_id()).count().collect()]
+            assert len(tasks) > 1 and max(tasks) < 0.6 * sum(tasks)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
