@@ -35,7 +35,7 @@ def spread_left_join(rows: DataFrame, lookup: DataFrame, key: str, frequent: Dat
     """
     def parted(df: DataFrame, part: Column) -> DataFrame:
         marked = df.join(F.broadcast(frequent), df[key] == F.col("_frequent"), "left")
-        return marked.withColumn("_part", part).drop("_frequent", "_parts")
+        return marked.select(*df.columns, part.alias("_part"))
 
     spread, parts = F.xxhash64(*spread_by), F.coalesce("_parts", F.lit(1).cast("long"))
     left = parted(rows, F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, parts)))
