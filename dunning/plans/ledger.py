@@ -22,14 +22,18 @@ RECORDED_STATUS = "SENT"
 RECORDED_SCHEMA = T.StructType(NOTARY_LEDGER.fields + [T.StructField("run", T.StringType(), True)])
 
 
-def read_ledger(spark: SparkSession, base_dir: str, ledger_dir: str, exclude_run: str | None = None) -> DataFrame:
-    """Source ledger rows plus every recorded run (optionally without one run)."""
+def read_ledger(spark: SparkSession, base_dir: str, ledger_dir: str, exclude_run: str | None = None,
+                before_run: str | None = None) -> DataFrame:
+    """Source ledger rows plus every recorded run (optionally without one run, or only the
+    runs of earlier days)."""
     source = read_table(spark, base_dir, "notary_ledger")
     recorded = read_if_exists(spark, ledger_dir, RECORDED_SCHEMA)
     if recorded is None:
         return source
     if exclude_run is not None:
         recorded = recorded.where(F.col("run") != F.lit(exclude_run))
+    if before_run is not None:
+        recorded = recorded.where(F.col("run") < F.lit(before_run))
     return source.unionByName(recorded.drop("run"))
 
 
