@@ -7,8 +7,9 @@ number of bytes.
 
 Medians are found over the cluster by narrowing histograms: the driver gets at most
 ``BINS`` sums per box and pass.  Documents are first merged into units of equal text,
-which keeps copies in one shard.  A text whose copies hold a noticeable part of the
-corpus is several units, so that no group is too large to balance.
+which keeps copies in one shard.  A text whose copies hold a noticeable part of one shard
+is several units, so that no group is too large to balance.  They lie side by side on
+every axis and part only where a cut runs through them.
 """
 
 from __future__ import annotations
@@ -20,14 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from dunning.llm.common import materialise, read_table
+from dunning.llm.common import attach_groups, materialise, read_table
 
 AXES = ("size", "source", "lang")
 #: Bits of a place on an axis, and of the text's hash that orders documents at one place.
 PLACE_BITS, TIE_BITS, BIN_BITS = 16, 40, 12
 BINS = 1 << BIN_BITS
-#: A unit holds at most one part in so many of the bytes and rows.
-LARGEST_UNIT = 4096
+#: Copies of a text stay one unit up to one part in so many of a shard's bytes.
+WHOLE_UNIT = 10
+#: The units of a larger group hold about one part in so many, if ``BINS`` units suffice.
+SMALL_UNIT = 256
 NUMBERED_PARTS = 64
 
 
@@ -118,7 +121,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     Returns a row per input row: ``doc_id``, ``size`` (UTF-8 bytes and one more; 1 for a
     null text), ``text_crc32`` (0 for a null text), ``shard`` from 0 and ``slot``, which
     numbers each shard's rows without gaps.  Copies share a shard unless they hold more
-    than about 1/4000 of the corpus.  Null sources and languages have a place of their
+    than a tenth of a shard's bytes.  Null sources and languages have a place of their
     own.  Repeated rows get slots of their own; an empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -127,24 +130,27 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
         *[F.pmod(F.xxhash64(F.coalesce(F.col(c).cast("string"), F.lit("\0"))), F.lit(1 << PLACE_BITS)).alias(axis)
           for c, axis in ((source_col, "source"), (lang_col, "lang"))]))
-    groups = rows.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    total = rows.agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).first()
-    share = F.greatest(F.col("bytes") / (total["bytes"] or 1), F.col("n") / (total["n"] or 1)) * LARGEST_UNIT
-    split = groups.select(F.col("text_hash").alias("large"), F.ceil(share).alias("pieces")).where("pieces > 2")
-    piece = F.when(F.col("pieces").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
-    # At most LARGEST_UNIT texts can hold such a part of the bytes, and as many of the rows.
-    rows = rows.join(F.broadcast(split), F.col("text_hash") == F.col("large"), "left").withColumn("piece", piece)
-    merged = rows.groupBy("text_hash", "piece").agg(
-        F.sum("size").alias("bytes"), *[F.min(axis).alias(axis) for axis in AXES])
-    tie = F.shiftleft(F.shiftrightunsigned("text_hash", 64 - TIE_BITS + BIN_BITS), BIN_BITS) + F.least("piece", F.lit(BINS - 1))
+    total = rows.agg(F.sum("size")).first()[0] or 1
+    part_of_shard = F.col("bytes") * shards / total
+    # At most WHOLE_UNIT texts a shard are split.
+    split = rows.groupBy(F.col("text_hash").alias("large")).agg(
+        F.sum("size").alias("bytes"), F.min("source").alias("one_source"), F.min("lang").alias("one_lang")
+    ).where(part_of_shard * WHOLE_UNIT > 1).select(
+        "large", "one_source", "one_lang", F.least(F.ceil(part_of_shard * SMALL_UNIT), F.lit(BINS)).alias("pieces"))
+    piece = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.lit(0))
+    rows = rows.join(F.broadcast(split), F.col("text_hash") == F.col("large"), "left").select(
+        "doc_id", "size", "text_crc32", "text_hash", piece.alias("piece"), F.xxhash64("text_hash", piece).alias("unit"),
+        F.coalesce("one_source", "source").alias("source"), F.coalesce("one_lang", "lang").alias("lang"))
+    merged = rows.groupBy("unit", "text_hash", "piece").agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("n"), *[F.min(axis).alias(axis) for axis in AXES])
+    tie = F.shiftleft(F.shiftrightunsigned("text_hash", 64 - TIE_BITS + BIN_BITS), BIN_BITS) + F.col("piece")
     size_place = F.least(F.floor(F.log2("size") * (1 << PLACE_BITS - 5)), F.lit((1 << PLACE_BITS) - 1)).cast("long")
     places = {axis: F.shiftleft(size_place if axis == "size" else F.col(axis).cast("long"), TIE_BITS) + tie for axis in AXES}
-    units = materialise(merged.select("text_hash", "piece", "bytes", *[p.alias(axis) for axis, p in places.items()]))
-    placed = units.select(F.col("text_hash").alias("of"), F.col("piece").alias("of_piece"),
-                          _box_of(grow_tree(units, shards)).alias("shard"))
+    units = materialise(merged.select("unit", "n", "bytes", *[p.alias(axis) for axis, p in places.items()]))
+    placed = units.select("unit", "n", _box_of(grow_tree(units, shards)).alias("shard"))
     part = F.pmod(F.xxhash64("doc_id"), F.lit(NUMBERED_PARTS)).cast("int")
     placed_rows = materialise(
-        rows.join(placed, (F.col("text_hash") == F.col("of")) & (F.col("piece") == F.col("of_piece")))
+        attach_groups(rows.select("doc_id", "size", "text_crc32", "unit"), placed, "unit", "n", "doc_id", ["shard"])
         .select("doc_id", "size", "text_crc32", "shard", part.alias("part")))
     return number_slots(placed_rows)
 

@@ -113,6 +113,19 @@ def test_shards_hold_equal_bytes(docs, small):
     assert max(bytes_) - min(bytes_) <= 3 * max(r["size"] for r in rows)
 
 
+def test_copies_from_several_sources_share_a_shard(spark):
+    """Twenty texts have three copies each; one text fills a third of the table."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["tree", "house", "river", "stone"], k=40)) for _ in range(400)]
+    texts += texts[:20] * 2 + ["the same line in many documents " * 7] * 220
+    rows = [(i, t, f"s{i % 7}", f"l{i % 3}") for i, t in enumerate(texts)]
+    placed = shard_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), shards=4).collect()
+    shard = {r.doc_id: r["shard"] for r in placed}
+    assert all(len({shard[i], shard[400 + i], shard[420 + i]}) == 1 for i in range(20))
+    bytes_ = [sum(r["size"] for r in placed if r["shard"] == s) for s in range(4)]
+    assert max(bytes_) < 1.1 * min(bytes_)
+
+
 def test_mix_reaches_targets(docs):
     rows = mix_sources(docs).collect()
     assert all(r.taken in (0, r["size"], 2 * r["size"]) for r in rows)
