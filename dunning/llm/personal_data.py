@@ -3,7 +3,7 @@
 E-mail and IP addresses, card and phone numbers are reported wherever pattern and
 checksum hold.  Two weaker kinds, bank accounts (IBAN) and identity numbers, get a score:
 the pattern gives a start, a valid check number adds to it, and so does a fitting word
-in the ``CONTEXT`` characters before.  They are reported from ``THRESHOLD`` on.
+in the ``CONTEXT`` characters before or after.  They are reported from ``THRESHOLD`` on.
 
 Everything is built-in functions.  The patterns never try a stretch of text twice (their
 repeats are possessive and start only where a match can), so that a text of one endless
@@ -55,32 +55,36 @@ def mod97_valid(account: Column) -> Column:
                        .otherwise(rest * 10 + value(c)) % 97) == 1
 
 
-def _spans(text: Column, kind: str, rank: int, pattern: str, fits) -> Column:
+def _spans(text: Column, kind: str, rank: int, pattern: str, fits, context: bool) -> Column:
     """Matches of a pattern as structs of start, rank, kind and end, in code points.
 
-    The text between the matches gives their places.  ``fits(match, before)`` decides on
-    each one, ``before`` being the text since the last match.
+    The text between the matches gives their places.  ``fits(match, near)`` decides on
+    each one.  With ``context``, ``near`` is the ``CONTEXT`` characters before the match
+    and those after it, on two lines; other matches count as text there.  Both are carried
+    along, as cutting them out by place would read a long text anew for every match.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    empty = F.struct(F.lit(0).alias("at"), F.expr(
+    after = F.regexp_extract_all(text, F.lit(f"{pattern}(?=((?s:.{{0,{CONTEXT}}})))"), F.lit(1)) if context else matches
+    last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT)) if context else F.lit("")
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.expr(
         "cast(array() as array<struct<start: int, rank: int, kind: string, end: int>>)").alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
-        spans = F.when(fits(pair["match"], pair["gap"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        before = last(state["before"], pair["gap"])
+        near = F.concat(before, F.lit("\n"), pair["after"])
+        spans = F.when(fits(pair["match"], near), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        return F.struct(end.alias("at"), last(before, pair["match"]).alias("before"), spans.alias("spans"))
 
-    pairs = F.zip_with(matches, F.slice(gaps, 1, F.size(matches)),
-                       lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
+    pairs = F.arrays_zip(matches.alias("match"), F.slice(gaps, 1, F.size(matches)).alias("gap"), after.alias("after"))
     return F.aggregate(pairs, empty, add, lambda state: state["spans"])
 
 
-def _scored(start: float, valid: Column, before: Column, words: str) -> Column:
-    near = F.right(before, F.lit(CONTEXT)).rlike(words)
-    return F.lit(start) + F.when(valid, 0.4).otherwise(0.0) + F.when(near, 0.3).otherwise(0.0) >= THRESHOLD
+def _scored(start: float, valid: Column, near: Column, words: str) -> Column:
+    return F.lit(start) + F.when(valid, 0.4).otherwise(0.0) + F.when(near.rlike(words), 0.3).otherwise(0.0) >= THRESHOLD
 
 
 def _joined(spans: Column) -> Column:
@@ -102,12 +106,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "ip": (IP, text.rlike(r"[0-9]\.[0-9]"), lambda m, _: m.rlike(SMALL_PARTS)),
         "card": (CARD, text.rlike(r"[0-9]"), lambda m, _: luhn_valid(_digits(m))),
         "phone": (PHONE, text.contains("+"), lambda m, _: length(m, 10, 15)),
-        "iban": (IBAN, text.rlike(r"[A-Z]{2}[0-9]{2}"), lambda m, gap: _scored(0.1, mod97_valid(m), gap, BANK_WORDS)),
-        "identity": (IDENTITY, text.rlike(r"[0-9]-[0-9]"), lambda m, gap: _scored(0.3, F.lit(False), gap, IDENTITY_WORDS)),
+        "iban": (IBAN, text.rlike(r"[A-Z]{2}[0-9]{2}"), lambda m, near: _scored(0.1, mod97_valid(m), near, BANK_WORDS)),
+        "identity": (IDENTITY, text.rlike(r"[0-9]-[0-9]"), lambda m, near: _scored(0.3, F.lit(False), near, IDENTITY_WORDS)),
     }
     none = F.expr("cast(array() as array<struct<start: int, rank: int, kind: string, end: int>>)")
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).select("doc_id", *[
-        F.when(possible, _spans(text, kind, rank, pattern, fits)).otherwise(none).alias(kind)
+        F.when(possible, _spans(text, kind, rank, pattern, fits, kind in ("iban", "identity"))).otherwise(none).alias(kind)
         for rank, (kind, (pattern, possible, fits)) in enumerate(kinds.items())])
     base = ["email", "ip", "card", "phone"]
     return found.select(

@@ -103,6 +103,18 @@ def test_personal_data(spark):
     assert (found[14].spans, found[15].spans) == ("identity:9:20", "")
 
 
+def test_identity_numbers_take_context_from_both_sides(spark):
+    """Made-up numbers: a context word counts within 40 characters, across other numbers."""
+    number = "123-45-6789"
+    texts = {
+        f"SSN {number}, 987-65-4321": ["4:15", "17:28"], f"{number} (SSN)": ["0:11"], f"{number}, {number}\nssn": ["0:11", "13:24"],
+        f"ssn{'𝄞' * 37}{number}{'é' * 40}ssn": ["40:51"], f"ssn{'.' * 38}{number}": [], f"{number}{'.' * 37}ssn": ["0:11"],
+        f"{number}{'.' * 38}ssn": [], f"ssn {' '.join([number] * 5)}": ["4:15", "16:27", "28:39", "40:51"]}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.spans for r in find_personal_data(df).orderBy("doc_id").collect()]
+    assert found == [",".join(f"identity:{place}" for place in places) for places in texts.values()]
+
+
 def test_shards_hold_equal_bytes(docs, small):
     rows = shard_documents(docs.where("doc_id <> 47"), shards=5).collect()
     assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {
