@@ -12,7 +12,12 @@
    that connect what agrees in ``MATCHES`` coordinates, never all pairs.  The connected
    classes are the candidates for one another.
 4. Candidates are compared on their full shingle sets.  Again only the links that connect
-   the similar ones are returned; large candidate groups are compared in blocks.
+   the similar ones are returned.
+
+Posting lists and candidate groups too large for one task are dealt to slices.  A few
+representatives go to every slice, which connects most members in one pass over them.
+Members left outside the largest connected part then meet all others, so that no link is
+missed.  Only a group with very many of these costs more than its size.
 
 A pair at the threshold is missed in step 2 or 3 with a probability of about one in a
 million; step 4 is exact.
@@ -20,7 +25,7 @@ million; step 4 is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,8 +43,10 @@ COORDINATES, MATCHES = 64, 31
 POSTED, POSTED_MATCHES = 32, 12
 #: So many of the most frequent (coordinate, value) pairs are posted last.
 FREQUENT = 50_000
-#: Candidate groups with more members are compared block by block.
-BLOCK = 2_000
+#: Members of a candidate group, and classes of a posting list, that a task compares at once.
+BLOCK, POSTED_BLOCK = 2_000, 20_000
+#: Members of a larger group that go to all its slices, on average.
+REPRESENTATIVES = 64
 
 _FACTORS = sequences.mix(np.arange(1, COORDINATES + SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -99,8 +106,8 @@ def _unpack(column: pd.Series, kind=np.uint64) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind).reshape(len(column), -1)
 
 
-def frequent_keys(classes: DataFrame) -> np.ndarray:
-    """The most frequent posting keys, rarest first: at most ``FREQUENT``."""
+def frequent_keys(classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent posting keys, rarest first, and their counts: at most ``FREQUENT``."""
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values, counts = np.unique(_post_keys(_unpack(batch["signature"])), return_counts=True)
@@ -108,19 +115,29 @@ def frequent_keys(classes: DataFrame) -> np.ndarray:
 
     counted = classes.select("signature").mapInPandas(keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     top = counted.where("n > 16").orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
-    return top["key"].to_numpy(np.int64).view(np.uint64)[::-1]
+    return top["key"].to_numpy(np.int64).view(np.uint64)[::-1], top["n"].to_numpy(np.int64)[::-1]
 
 
 def _joined_by(first_matches, n: int) -> list[tuple[int, int]]:
     """Links that connect ``n`` items as all matching pairs would.
 
     ``first_matches(i, others)`` tells which of ``others`` match item ``i``.  Each item is
-    compared only with those not yet connected.
+    compared only with those not yet connected; when these are fewer than the items that
+    wait for it, they are the ones to ask.
     """
     open_items, links = np.arange(n), []
     while len(open_items):
         queue, open_items = [int(open_items[0])], open_items[1:]
         while queue and len(open_items):
+            if len(open_items) < len(queue):
+                waiting, queue = np.array(queue), []
+                for j in open_items.tolist():
+                    hit = first_matches(j, waiting)
+                    if hit.any():
+                        links.append((int(waiting[hit.argmax()]), j))
+                        queue.append(j)
+                open_items = np.setdiff1d(open_items, queue)
+                continue
             i = queue.pop()
             hit = first_matches(i, open_items)
             links += [(i, int(j)) for j in open_items[hit]]
@@ -129,13 +146,58 @@ def _joined_by(first_matches, n: int) -> list[tuple[int, int]]:
     return links
 
 
+def _first_bundles(members: DataFrame, counted: DataFrame, block: int) -> DataFrame:
+    """Deal each pool to slices of about ``block`` members; representatives go to all."""
+    sized = attach_groups(members, counted, "pool", "n", "class_id", ["n"])
+    slices, n = F.ceil(F.col("n") / block), F.col("n")
+    everywhere = (slices > 1) & (F.pmod(F.xxhash64("class_id", F.lit(1)), n) < REPRESENTATIVES)
+    own = F.when(everywhere, F.sequence(F.lit(0).cast("long"), slices - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("class_id"), slices)))
+    return sized.withColumn("bundle", F.explode(F.transform(own, lambda s: F.xxhash64("pool", s)))).drop("pool", "n")
+
+
+def _open_bundles(members: DataFrame, labels: DataFrame, block: int) -> DataFrame:
+    """Bundles in which members outside a pool's largest component meet all its members."""
+    labelled = materialise(members.join(labels, F.col("class_id") == F.col("node"), "left").select(
+        *members.columns, F.coalesce("component", "class_id").alias("label")))
+    most = F.max(F.struct("m", "label"))
+    pools = labelled.groupBy("pool", "label").agg(F.count("*").alias("m")).groupBy("pool").agg(
+        most["label"].alias("main"), F.sum("m").alias("n"), (F.sum("m") - most["m"]).alias("n_open")).where("n_open > 0")
+    slices, parts = F.ceil(F.col("n") / block), F.ceil(F.col("n_open") / block)
+    slice_, part = F.pmod(F.xxhash64("class_id"), slices), F.pmod(F.xxhash64("class_id", F.lit(1)), parts)
+    up_to = lambda end: F.sequence(F.lit(0).cast("long"), end - 1)
+    met = F.transform(up_to(parts), lambda p: F.xxhash64("pool", slice_, p))
+    meets = F.transform(up_to(slices), lambda s: F.xxhash64("pool", s, part))
+    both = F.when(F.col("label") != F.col("main"), F.array_union(met, meets)).otherwise(met)
+    # Only pools of more than ``block`` members come here, so they are few.
+    return labelled.join(F.broadcast(pools), "pool").withColumn("bundle", F.explode(both)).select(
+        "bundle", *[c for c in members.columns if c != "pool"])
+
+
+def pool_links(members: DataFrame, block: int, links_in: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect the members of each pool as all matching pairs would.
+
+    ``members`` has ``pool``, ``class_id`` and what ``links_in`` needs.  That function
+    gets the same rows with ``bundle`` for ``pool`` and compares within bundles.
+    """
+    counted = materialise(members.groupBy("pool").agg(F.count("*").alias("n")))
+    links = links_in(_first_bundles(members, counted, block))
+    large = counted.where(F.col("n") > block).select("pool")
+    if large.isEmpty():
+        return links
+    links = materialise(links)
+    in_large = members.join(F.broadcast(large), "pool", "left_semi")
+    return links.union(links_in(_open_bundles(in_large, connected_components(links), block)))
+
+
 def candidate_links(classes: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect all classes with ``MATCHES`` equal coordinates."""
-    frequent = frequent_keys(classes)
+    frequent, counts = frequent_keys(classes)
     order = np.argsort(frequent)
     known, ranks = frequent[order], order + POSTED
+    long_lists = frequent[counts > POSTED_BLOCK].view(np.int64)
 
-    def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def post(batches: Iterator[pd.DataFrame], long: bool) -> Iterator[pd.DataFrame]:
         for batch in batches:
             signatures = _unpack(batch["signature"])
             keys = _post_keys(signatures)
@@ -146,20 +208,28 @@ def candidate_links(classes: DataFrame) -> DataFrame:
             prefix = np.argsort(rank, axis=1, kind="stable")[:, :POSTED - POSTED_MATCHES + 1]
             marks = [row.tobytes() for row in (signatures >> np.uint64(56)).astype(np.uint8) ^ (signatures >> np.uint64(13)).astype(np.uint8)]
             times = prefix.shape[1]
-            yield pd.DataFrame({"key": np.take_along_axis(keys, prefix, 1).ravel().view(np.int64),
-                                "class_id": np.repeat(batch["class_id"].to_numpy(), times),
-                                "marks": np.repeat(np.array(marks, object), times)})
+            posted = pd.DataFrame({"key": np.take_along_axis(keys, prefix, 1).ravel().view(np.int64),
+                                   "class_id": np.repeat(batch["class_id"].to_numpy(), times),
+                                   "marks": np.repeat(np.array(marks, object), times)})
+            yield posted[np.isin(posted["key"], long_lists) == long] if len(long_lists) else posted
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in sorted_groups(_repeated(batches, "key"), "key"):
+        for group in sorted_groups(_repeated(batches, "bundle"), "bundle"):
             marks, ids = _unpack(group["marks"], np.uint8), group["class_id"].to_numpy()
             links = _joined_by(lambda i, others: (marks[others] == marks[i]).sum(axis=1) >= MATCHES, len(ids))
             if links:
                 yield pd.DataFrame(ids[np.array(links)], columns=["a", "b"])
 
-    posted = classes.select("class_id", "signature").mapInPandas(post, "key long, class_id long, marks binary")
-    return (posted.repartition("key").sortWithinPartitions("key", "class_id")
-            .mapInPandas(merge, "a long, b long").distinct())
+    def posted(long: bool, name: str) -> DataFrame:
+        return classes.select("class_id", "signature").mapInPandas(
+            lambda batches: post(batches, long), "key long, class_id long, marks binary").withColumnRenamed("key", name)
+
+    def merged(lists: DataFrame) -> DataFrame:
+        return (lists.select("bundle", "class_id", "marks").repartition("bundle").sortWithinPartitions("bundle", "class_id")
+                .mapInPandas(merge, "a long, b long").distinct())
+
+    links = merged(posted(False, "bundle"))
+    return links.union(pool_links(materialise(posted(True, "pool")), POSTED_BLOCK, merged)) if len(long_lists) else links
 
 
 def _repeated(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
@@ -201,18 +271,6 @@ def similar_links(members: DataFrame) -> DataFrame:
             .mapInPandas(compare, "a long, b long").distinct())
 
 
-def _bundles(components: DataFrame) -> DataFrame:
-    """``(class_id, bundle)`` such that any two members of a component share a bundle."""
-    counted = materialise(components.groupBy("component").agg(F.count("*").alias("n")))
-    sized = attach_groups(components, counted, "component", "n", "node", ["n"])
-    blocks = F.ceil(F.col("n") / BLOCK)
-    sized = sized.select("component", F.col("node").alias("class_id"), blocks.alias("blocks"),
-                         F.pmod(F.xxhash64("node"), blocks).alias("block"))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.xxhash64(
-        "component", F.least("block", other), F.greatest("block", other)))
-    return sized.select("class_id", F.explode(pairs).alias("bundle"))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group texts whose sets of five-word shingles are at least 75% similar.
 
@@ -228,9 +286,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = materialise(with_set.groupBy("set_low", "set_high").agg(
         F.min("doc_id").alias("class_id"), F.count("*").alias("n"), F.first("signature").alias("signature")))
     candidates = connected_components(candidate_links(classes))
-    bundles = materialise(_bundles(candidates))
-    members = docs.join(bundles, docs["doc_id"] == bundles["class_id"]).select("bundle", "class_id", "text")
-    components = connected_components(similar_links(members))
+
+    def similar(bundles: DataFrame) -> DataFrame:
+        bundles = materialise(bundles)
+        return similar_links(docs.join(bundles, docs["doc_id"] == bundles["class_id"]).select("bundle", "class_id", "text"))
+
+    pools = candidates.select(F.col("component").alias("pool"), F.col("node").alias("class_id"))
+    components = connected_components(pool_links(pools, BLOCK, similar))
     named = materialise(classes.join(components, F.col("class_id") == F.col("node"), "left").select(
         F.xxhash64("set_low", "set_high").alias("class_key"), "n", F.coalesce("component", "class_id").alias("component_id")))
     keyed = rows.select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(),

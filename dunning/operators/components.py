@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,20 @@ from dunning.sources.sinks import cut_lineage
 MOST_ROUNDS = 60
 
 
+def _measured(df: DataFrame) -> DataFrame:
+    """Cut the lineage and let the planner know the true size.
+
+    It takes a join for as large as the product of both sides, and a checkpoint keeps that
+    estimate.  After some twenty joins of results with themselves, the number has millions
+    of digits and takes longer to compute than the data.
+    """
+    held = df.persist(StorageLevel.DISK_ONLY)
+    held.count()
+    measured = cut_lineage(held.select(*held.columns))
+    held.unpersist()
+    return measured
+
+
 def _to_roots(steps: DataFrame) -> DataFrame:
     """Follow pointers ``old`` to ``new``, which always lead to smaller nodes, to their end."""
     while True:
@@ -31,7 +46,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     aggregate before they shuffle, which spares a node with many links.  Links with a
     null end are ignored.
     """
-    links = cut_lineage(links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+    links = _measured(links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
                         .where(F.col(a).isNotNull() & F.col(b).isNotNull()).distinct())
     labels = links.select(F.explode(F.array("low", "high")).alias("node")).distinct().withColumn("component", F.col("node"))
     for _ in range(MOST_ROUNDS):
@@ -43,6 +58,6 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
             column, F.coalesce("new", column)).drop("old", "new")
         labels = cut_lineage(move(labels, "component"))
         moved = move(move(open_links, "low"), "high")
-        links = cut_lineage(moved.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
+        links = _measured(moved.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high"))
                             .where("low <> high").distinct())
     raise RuntimeError(f"components did not settle in {MOST_ROUNDS} rounds")

@@ -13,6 +13,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from dunning.llm import near_dedup
 from dunning.llm.decontamination import score_contamination
 from dunning.llm.exact_dedup import duplicate_groups
 from dunning.llm.near_dedup import near_duplicates
@@ -64,6 +65,23 @@ def test_near_duplicates(docs, small):
     assert by_id(near_duplicates(docs), "n_shingles", "component_id") == brute.near_components(small)
 
 
+def test_large_groups_of_near_copies(spark, monkeypatch):
+    """Variants of one template, and a chain whose ends have nothing in common, in small slices."""
+    rng = random.Random(11)
+    prose = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    base, long = prose(100), prose(400)
+    texts = [" ".join(base[:k % 100] + prose(1) + base[k % 100 + 1:]) for k in range(400)]
+    texts += [" ".join(long[4 * k:4 * k + 100]) for k in range(70)]
+    rows, sent = list(enumerate(texts)), []
+    compare = near_dedup.similar_links
+    monkeypatch.setattr(near_dedup, "similar_links", lambda members: sent.append(members.count()) or compare(members))
+    for name, value in {"BLOCK": 20, "POSTED_BLOCK": 40, "REPRESENTATIVES": 4}.items():
+        monkeypatch.setattr(near_dedup, name, value, raising=False)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_id(found, "n_shingles", "component_id") == brute.near_components(rows)
+    assert sum(sent) < 4 * len(rows)
+
+
 @pytest.mark.parametrize("operator, units, width, join", [
     (remove_repeated_passages, lambda t: brute.WORD.findall(t or ""), 20, " ".join),
     (remove_repeated_strings, lambda t: (t or "").encode(), 100, bytes)])
