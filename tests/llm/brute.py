@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 
+import xxhash
+
 BLANK = re.compile(r"[\x20\x09-\x0D]+")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 BENCH_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -104,3 +108,58 @@ def near_components(docs):
             a, b = sorted((find(a), find(b)))
             root[b] = a
     return {i: (len(sets[i]), find(i)) for i in sets}
+
+
+def simhash(text):
+    words = WORD.findall((text or "").translate(LOWER))
+    width = min(4, len(words))
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[k:k + width]).encode(), 42) for k in range(len(words) - width + 1)] if words else []
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def fingerprint_components(docs, radius=4):
+    """doc_id -> (fingerprint, component_id), all pairs compared."""
+    prints = {i: simhash(t) for i, t in docs}
+    component = {i: i for i in prints}
+    for i in sorted(prints):
+        for j in sorted(prints):
+            if j < i and component[i] != component[j] and (prints[i] ^ prints[j]).bit_count() <= radius:
+                low, high = sorted((component[i], component[j]))
+                component = {k: low if c == high else c for k, c in component.items()}
+    return {i: (f"{prints[i]:016x}", component[i]) for i in prints}
+
+
+def ranking(docs, items, k=10):
+    """Rows (item_id, rank, doc_id, score)."""
+    held = [(i, Counter(TERM.findall((t or "").translate(LOWER)))) for i, t in docs]
+    held = [(i, c) for i, c in held if c]
+    n, total, df = len(held), sum(c.total() for _, c in held), Counter(w for _, c in held for w in c)
+    rows = []
+    for item, text in items:
+        query, scores = Counter(TERM.findall((text or "").translate(LOWER))), []
+        for i, c in held:
+            length = 100 - 75 + 75 * c.total() * n // total
+            score = sum(q * math.floor(1000 * math.log((2 * n + 2) / (2 * df[w] + 1))) * (10**9 * c[w] // (1000 * c[w] + 8 * length))
+                        for w, q in query.items() if w in c)
+            scores += [(-score, i)] if score else []
+        rows += [(item, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1)]
+    return rows
+
+
+def prefix_nodes(convs):
+    """One tuple per prefix of ``{conv_id: [(role, text), ...]}``."""
+    members, children = defaultdict(list), defaultdict(list)
+    for c, turns in convs.items():
+        for d in range(len(turns) + 1):
+            members[tuple(turns[:d])].append(c)
+    for p in members:
+        if p:
+            children[p[:-1]].append(p)
+    leaves, saved, rows = {}, {}, []
+    for p in sorted(members, key=len, reverse=True):
+        leaves[p] = sum(leaves[c] for c in children[p]) or 1
+        saved[p] = sum(saved[c] for c in children[p]) + (len(members[p]) - 1) * (len(p[-1][1]) if p else 0)
+        ends = sorted(c for c in members[p] if len(convs[c]) == len(p))
+        rows.append((min(members[p]), len(p), min(members[p[:-1]]) if p else None, len(members[p]), len(children[p]),
+                     leaves[p], saved[p], sha(",".join(map(str, ends)))))
+    return rows
