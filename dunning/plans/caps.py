@@ -294,17 +294,16 @@ FROM (SELECT DISTINCT tax_id FROM customer_caps WHERE tax_id IS NOT NULL)
 """
 
 
-def cap_breach_periods(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+def breach_periods(contract_caps: DataFrame, customer_caps: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Both cap histories as periods within and over the cap.
 
     The loads of a subject are first reduced to one status per date, so a window sorts at
     most one row per date.
     """
-    contract, customer = (read_table(spark, base_dir, name) for name in ("contract_caps", "customer_caps"))
-    loads = contract.select(
+    loads = contract_caps.select(
         F.lit("contract").alias("feed"), "client_id", F.col("account_no").cast("string").alias("subject"), "load_date",
         breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("breach"),
-    ).unionByName(customer.select(
+    ).unionByName(customer_caps.select(
         F.lit("customer").alias("feed"), "client_id", F.col("tax_id").alias("subject"), "load_date",
         breach_flag(F.col("cap_status"), cfg.customer_safe_text).alias("breach")))
     subject = ["feed", "client_id", "subject"]
@@ -318,6 +317,11 @@ def cap_breach_periods(spark: SparkSession, base_dir: str, cfg: CampaignConfig =
     return periods.select(*subject, "valid_from", valid_to.alias("valid_to"), "breach", "loads")
 
 
+def cap_breach_periods(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """Periods within and over the interest caps, of both feeds."""
+    return breach_periods(*(read_table(spark, base_dir, name) for name in ("contract_caps", "customer_caps")), cfg)
+
+
 CAP_BREACH_PERIODS_SQL = """
 WITH loads AS (
     SELECT 'contract' AS feed, client_id, CAST(account_no AS VARCHAR) AS subject, load_date,

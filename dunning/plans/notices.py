@@ -7,10 +7,11 @@ rows and the joins stay one-to-one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.config import CampaignConfig
+from dunning.functions.rules import notice_contract_key
 from dunning.functions.text import parse_plain_integer
 from dunning.operators.filters import drop_header_rows
 from dunning.plans.contracts import eligible_contract_rows
@@ -59,6 +60,28 @@ WHERE product_code IS NOT NULL AND product_code <> 'product_code' AND month IS N
 """
 
 
+def notice_day(date: Column) -> Column:
+    """The day on which the notices of a month go out, the 20th of the month of ``date``."""
+    return F.date_add(F.trunc(date, "month"), 19)
+
+
+def notice_keys(positions: DataFrame) -> DataFrame:
+    """The number under which the notices of each account are filed: ``account_no``, ``notice_contract``."""
+    return positions.select("account_no", notice_contract_key().alias("notice_contract")).distinct()
+
+
+def account_notices(positions: DataFrame, notice_actions: DataFrame, notice_feed: DataFrame) -> DataFrame:
+    """Earlier notices of both feeds per account: ``account_no``, ``source`` and ``notice_date``, once each.
+
+    Notices that never went out, lack a month or have no readable contract number are left out.
+    """
+    sent = notice_actions.where("acted = 1").select(F.lit("actions").alias("source"), "notice_contract", "month").unionByName(
+        notice_feed.select(F.lit("feed").alias("source"), parse_plain_integer(F.col("notice_contract")).alias("notice_contract"), "month"))
+    day = notice_day(F.make_date(F.expr("month div 100"), F.col("month") % 100, F.lit(1)))
+    return sent.where("month is not null").join(notice_keys(positions), "notice_contract").select(
+        "account_no", "source", day.alias("notice_date")).distinct()
+
+
 def match_notices(candidates: DataFrame, feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
     """Add notified_a, notified_b, notified, name_a, name_b and name to candidates.
 

@@ -5,6 +5,10 @@ A micro-batch is reduced to one row per key and written to a folder of its own,
 on restart Spark replays the unfinished batch, which replaces that batch's folder.  The
 job's table is the same reduction applied to all batches; it suits results that stay
 equal when they are reduced again, such as the latest or best row of a key.
+
+Once more than ``MERGE_AFTER`` batches have come in, they are reduced together into
+``merged/upto=<id>``.  Readers use such a folder only after ``merges/upto=<id>`` says that it is
+whole, and then read newer batches only.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunning.sources.schemas import SCHEMAS
@@ -20,6 +25,10 @@ from dunning.sources.sinks import read_if_exists, write_partition
 from dunning.sources.tables import table_path
 
 
+#: Batches that a reader reduces at most, besides those of the last run.
+MERGE_AFTER = 50
+
+
 def stream_path(path: str) -> str:
     """A path the file stream source can list: folders as they are; a single local file
     as a one-file pattern (the source needs a folder as its base)."""
@@ -51,7 +60,26 @@ def run_to_completion(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame
         .start()
     )
     query.awaitTermination()
-    spark = stream.sparkSession
-    schema = reduce(spark.createDataFrame([], stream.schema)).schema
-    written = read_if_exists(spark, f"{root}/batches", T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
-    return reduce(spark.createDataFrame([], schema) if written is None else written.drop("batch"))
+    schema = reduce(stream.sparkSession.createDataFrame([], stream.schema)).schema
+    return reduce(_reduced_log(stream.sparkSession, root, schema, reduce))
+
+
+def _reduced_log(spark: SparkSession, root: str, schema: T.StructType, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All batches of finished runs, old ones merged; merges what has piled up first."""
+    def numbered(folder: str, column: str, fields: list[T.StructField]) -> DataFrame | None:
+        return read_if_exists(spark, f"{root}/{folder}", T.StructType([*fields, T.StructField(column, T.LongType())]))
+
+    batches, merges = numbered("batches", "batch", schema.fields), numbered("merges", "upto", [])
+    if batches is None:
+        return spark.createDataFrame([], schema)
+    upto = -1 if merges is None else merges.agg(F.max("upto")).first()[0]
+    rows = batches.where(F.col("batch") > upto)
+    count, last = rows.agg(F.countDistinct("batch"), F.max("batch")).first()
+    rows = rows.drop("batch")
+    if upto >= 0:
+        rows = rows.unionByName(numbered("merged", "upto", schema.fields).where(F.col("upto") == upto).drop("upto"))
+    if count <= MERGE_AFTER:
+        return rows
+    write_partition(reduce(rows).withColumn("upto", F.lit(last)), f"{root}/merged", "upto", last)
+    write_partition(spark.range(1).withColumn("upto", F.lit(last)), f"{root}/merges", "upto", last)
+    return _reduced_log(spark, root, schema, reduce)

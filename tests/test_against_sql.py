@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dunning.plans import audience, caps, contacts, contracts, measurement, notices, outcomes, positions, quality
+from dunning.plans import audience, cap_audit, caps, contacts, contracts, measurement, notices, outcomes, positions, quality, recovery
 from tests.compare import assert_same
 
 CASES = [
@@ -63,6 +63,10 @@ CASES = [
     (outcomes.customer_campaign_outcome, outcomes.CUSTOMER_CAMPAIGN_OUTCOME_SQL),
     (outcomes.arrears_migration, outcomes.ARREARS_MIGRATION_SQL),
     (caps.cap_breach_periods, caps.CAP_BREACH_PERIODS_SQL),
+    (cap_audit.notice_cap_audit, cap_audit.NOTICE_CAP_AUDIT_SQL),
+    (cap_audit.over_cap_overdue_spells, cap_audit.OVER_CAP_OVERDUE_SPELLS_SQL),
+    (recovery.recovery_curves, recovery.RECOVERY_CURVES_SQL),
+    (recovery.recovery_report, recovery.RECOVERY_REPORT_SQL),
 ]
 
 

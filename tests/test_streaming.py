@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dunning.plans import caps, contacts
 from dunning.sources.schemas import SCHEMAS
 from dunning.sources.tables import read_table
-from dunning.streaming import jobs
+from dunning.streaming import jobs, notices, upsert
 from tests.compare import assert_same
 
 
@@ -95,3 +95,54 @@ def test_stop_inside_a_batch_loses_nothing(spark, sf_dir):
         part.unlink()
     result = jobs.phone_stream_best(spark, source, out_dir=out, files_per_batch=1)
     assert_same(result, _duck(source, ["phones"]), contacts.BEST_PHONE_SQL)
+
+
+def test_old_batches_are_merged(spark, sf_dir, monkeypatch):
+    """Batches come in over three runs; the second and third merge what the earlier ones left."""
+    monkeypatch.setattr(upsert, "MERGE_AFTER", 2)
+    source, out = _scratch(), _scratch()
+    for i, write in enumerate(_split(spark, sf_dir, "phones", source, [3, 1, 4, 0, 5, 2, 6])):
+        write()
+        if i in (2, 3, 5):
+            jobs.phone_stream_best(spark, source, out_dir=out, files_per_batch=1)
+    result = jobs.phone_stream_best(spark, source, out_dir=out, files_per_batch=1)
+    assert len(list(pathlib.Path(out, "merges").glob("upto=*"))) == 2
+    assert_same(result, _duck(source, ["phones"]), contacts.BEST_PHONE_SQL)
+
+
+FOLLOW_UPS = [
+    (notices.stalled_notice_alerts, notices.STALLED_NOTICE_ALERTS_SQL, ["later_positions", "positions"], ["notice_actions", "notice_feed"]),
+    (notices.contact_episodes, notices.CONTACT_EPISODES_SQL, ["notary_ledger", "notice_feed", "notice_actions"], ["positions"]),
+]
+
+
+def test_follow_ups_after_restarts(spark, sf_dir, odd_dir, duck_odd):
+    """Parts of the tables arrive between runs, the latest snapshots first."""
+    for job, sql, streamed, whole in FOLLOW_UPS:
+        source, out = _scratch(), _scratch()
+        for name in whole:
+            spark.read.parquet(f"{sf_dir}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+        for name in streamed:
+            rows = spark.read.parquet(f"{sf_dir}/{name}.parquet")
+            for k in (1, 0):
+                rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == k).coalesce(1).write.mode("append").parquet(f"{source}/{name}.parquet")
+                for other in streamed:
+                    spark.createDataFrame([], spark.read.parquet(f"{sf_dir}/{other}.parquet").schema).write.mode("append").parquet(f"{source}/{other}.parquet")
+                result = job(spark, source, out_dir=out)
+        assert_same(result, _duck(source, [*streamed, *whole]), sql)
+        assert_same(job(spark, source, out_dir=out), _duck(source, [*streamed, *whole]), sql)
+        assert_same(job(spark, odd_dir, out_dir=_scratch()), duck_odd, sql)
+
+
+def test_each_alert_is_raised_once(spark, sf_dir):
+    source, out = _scratch(), _scratch()
+    for name in ("positions", "notice_actions", "notice_feed"):
+        spark.read.parquet(f"{sf_dir}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    later = spark.read.parquet(f"{sf_dir}/later_positions.parquet")
+    for snapshot in sorted(r[0] for r in later.select("snapshot").distinct().collect()):
+        later.where(F.col("snapshot") == snapshot).write.mode("append").parquet(f"{source}/later_positions.parquet")
+        for _ in range(2):
+            alerts = notices.stalled_notice_alerts(spark, source, out_dir=out)
+    raised = [(r.account_no, r.notice_date) for r in spark.read.parquet(f"{out}/raised").collect()]
+    assert len(raised) == len(set(raised)) and {(r.account_no, r.notice_date) for r in alerts.collect()} <= set(raised)
+    assert len(list(pathlib.Path(out, "raised").glob("newest=*"))) == 2
