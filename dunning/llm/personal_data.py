@@ -12,6 +12,8 @@ word or number costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from dunning.llm.common import read_table
 
 CONTEXT = 40
 THRESHOLD = 0.5
+SPAN = "struct<start: int, rank: int, kind: string, end: int>"
+#: Matches worked through at once; more than ``CONTEXT``.
+BLOCK = 256
 
 #: An address may start inside a run of name characters only right after another one.
 EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -30,6 +35,8 @@ IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
 IDENTITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 SMALL_PARTS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"
 BANK_WORDS = r"(?i)\b(?:iban|account|konto|compte|cuenta|bank)\b"
+#: Words that speak for another kind of number than a bank account.
+PRODUCT_WORDS = r"(?i)\b(?:serial|order|batch|part no|model|sku|commit)\b"
 IDENTITY_WORDS = r"(?i)\b(?:ssn|social security|identity|passport|ausweis|identité|identidad)\b"
 
 
@@ -55,6 +62,11 @@ def mod97_valid(account: Column) -> Column:
                        .otherwise(rest * 10 + value(c)) % 97) == 1
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _spans(text: Column, kind: str, rank: int, pattern: str, fits, context: bool) -> Column:
     """Matches of a pattern as structs of start, rank, kind and end, in code points.
 
@@ -62,13 +74,15 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, fits, context: bool
     each one.  With ``context``, ``near`` is the ``CONTEXT`` characters before the match
     and those after it, on two lines; other matches count as text there.  Both are carried
     along, as cutting them out by place would read a long text anew for every match.
+
+    What is carried along is copied at every match, so the matches are worked through in blocks,
+    each of which begins with the length and the last characters of the blocks before it.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     after = F.regexp_extract_all(text, F.lit(f"{pattern}(?=((?s:.{{0,{CONTEXT}}})))"), F.lit(1)) if context else matches
     last = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT)) if context else F.lit("")
-    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.expr(
-        "cast(array() as array<struct<start: int, rank: int, kind: string, end: int>>)").alias("spans"))
+    total = lambda lengths: F.aggregate(lengths, F.lit(0), lambda so_far, n: so_far + n)
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
@@ -79,12 +93,25 @@ def _spans(text: Column, kind: str, rank: int, pattern: str, fits, context: bool
         spans = F.when(fits(pair["match"], near), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), last(before, pair["match"]).alias("before"), spans.alias("spans"))
 
+    def block_spans(blocks: Column, lengths: Column) -> Column:
+        def of(block: Column, i: Column) -> Column:
+            # A full block is longer than the context.
+            ending = last(F.array_join(F.transform(F.slice(F.get(blocks, i - 1), -CONTEXT, CONTEXT), lambda p: F.concat(p["gap"], p["match"])), ""))
+            state = F.struct(total(F.slice(lengths, F.lit(1), i)).alias("at"), F.when(i > 0, ending).otherwise("").alias("before"),
+                             F.expr(f"cast(array() as array<{SPAN}>)").alias("spans"))
+            return F.aggregate(block, state, add, lambda end: end["spans"])
+        return F.flatten(F.transform(blocks, of))
+
     pairs = F.arrays_zip(matches.alias("match"), F.slice(gaps, 1, F.size(matches)).alias("gap"), after.alias("after"))
-    return F.aggregate(pairs, empty, add, lambda state: state["spans"])
+    cut = lambda pairs: F.transform(F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int")),
+                                    lambda i: F.slice(pairs, i * BLOCK + 1, F.lit(BLOCK)))
+    measured = lambda blocks: F.transform(blocks, lambda block: total(F.transform(block, lambda p: F.length(p["gap"]) + F.length(p["match"]))))
+    return _once(pairs, lambda pairs: _once(cut(pairs), lambda blocks: _once(measured(blocks), lambda lengths: block_spans(blocks, lengths))))
 
 
-def _scored(start: float, valid: Column, near: Column, words: str) -> Column:
-    return F.lit(start) + F.when(valid, 0.4).otherwise(0.0) + F.when(near.rlike(words), 0.3).otherwise(0.0) >= THRESHOLD
+def _scored(start: float, valid: Column, near: Column, words: str, against: str | None = None) -> Column:
+    score = F.lit(start) + F.when(valid, 0.4).otherwise(0.0) + F.when(near.rlike(words), 0.3).otherwise(0.0)
+    return score - (F.when(near.rlike(against), 0.2).otherwise(0.0) if against else F.lit(0.0)) >= THRESHOLD
 
 
 def _joined(spans: Column) -> Column:
@@ -106,10 +133,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "ip": (IP, text.rlike(r"[0-9]\.[0-9]"), lambda m, _: m.rlike(SMALL_PARTS)),
         "card": (CARD, text.rlike(r"[0-9]"), lambda m, _: luhn_valid(_digits(m))),
         "phone": (PHONE, text.contains("+"), lambda m, _: length(m, 10, 15)),
-        "iban": (IBAN, text.rlike(r"[A-Z]{2}[0-9]{2}"), lambda m, near: _scored(0.1, mod97_valid(m), near, BANK_WORDS)),
+        "iban": (IBAN, text.rlike(r"[A-Z]{2}[0-9]{2}"), lambda m, near: _scored(0.1, mod97_valid(m), near, BANK_WORDS, PRODUCT_WORDS)),
         "identity": (IDENTITY, text.rlike(r"[0-9]-[0-9]"), lambda m, near: _scored(0.3, F.lit(False), near, IDENTITY_WORDS)),
     }
-    none = F.expr("cast(array() as array<struct<start: int, rank: int, kind: string, end: int>>)")
+    none = F.expr(f"cast(array() as array<{SPAN}>)")
     found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).select("doc_id", *[
         F.when(possible, _spans(text, kind, rank, pattern, fits, kind in ("iban", "identity"))).otherwise(none).alias(kind)
         for rank, (kind, (pattern, possible, fits)) in enumerate(kinds.items())])

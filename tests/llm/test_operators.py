@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from itertools import groupby
 
@@ -133,6 +134,25 @@ def test_identity_numbers_take_context_from_both_sides(spark):
     assert found == [",".join(f"identity:{place}" for place in places) for places in texts.values()]
 
 
+def test_words_beside_an_account_number_decide(spark):
+    """A made-up account number, alone and beside words for and against it."""
+    number = "GB82 WEST 1234 5698 7654 32"
+    texts = {number: 1, f"serial {number}.": 0, f"serial {number}. Bank": 1, number.replace("82", "83"): 0}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.spans.count("iban") for r in find_personal_data(df).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_many_matches_in_one_text(spark):
+    """Places and context are right across the blocks in which matches are worked through."""
+    mails = " é ".join(f"a{i}@b.cd" for i in range(3_000))
+    numbers = " ".join(["123-45-6789"] * 255 + ["ssn"] + ["123-45-6789"] * 300)
+    found = find_personal_data(spark.createDataFrame([(1, mails), (2, numbers)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert (found[0].n_email, 0, 0, 0, found[0].base_spans) == brute.personal_data(mails)
+    at = numbers.index("ssn")
+    assert found[1].spans.split(",") == [
+        f"identity:{m.start()}:{m.end()}" for m in re.finditer(r"\d{3}-\d\d-\d{4}", numbers) if at - 37 <= m.end() <= at or at + 3 <= m.start() <= at + 40]
+
+
 def test_shards_hold_equal_bytes(docs, small):
     rows = shard_documents(docs.where("doc_id <> 47"), shards=5).collect()
     assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {
