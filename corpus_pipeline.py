@@ -11,7 +11,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from dunning.llm.common import read_table
 from dunning.llm.decontamination import score_contamination
@@ -22,9 +21,22 @@ from dunning.llm.toxicity import held_out, learn_toxicity
 from dunning.sources.sinks import work_root
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but those whose id is rejected; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for each row, and the name of that column.
+
+    Stages decide by it, so rows without an id, and rows that share one, are decided one by one.  The
+    number is the row's place in the files that ``docs`` is read from, the same each time they are read.
+    """
+    taken, name = {c.lower() for c in docs.columns}, "row_number"
+    while name in taken:
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
+
+
+def _without(docs: DataFrame, number: str, rejected: DataFrame) -> DataFrame:
+    """``docs`` but the rows whose numbers are the ids of ``rejected``; the number is dropped."""
+    ids = rejected.select(F.col("doc_id").alias("_rejected"))
+    return docs.join(ids, F.col(number) == F.col("_rejected"), "left_anti").drop(number)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,30 +46,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near-duplicates; texts without words stay."""
+    rows, number = _numbered(docs)
+    return _without(rows, number, near_duplicates(rows, id_col=number).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    return _without(docs, score_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    rows, number = _numbered(docs)
+    return _without(rows, number, score_contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col=number).where("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources wants: never, once or twice."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+    """Take each document as often as the mix of sources wants: never, once or twice.
+
+    Documents without words, which add nothing to any target, stay once.
+    """
+    rows, number = _numbered(docs)
+    copies = mix_sources(rows, id_col=number).select(
+        F.col("doc_id").alias("_mixed"), F.when(F.col("size") == 0, 1).otherwise(F.col("copies")).alias("_copies")).where("_copies > 0")
+    taken = rows.join(copies, F.col(number) == F.col("_mixed"))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).select(
+        *[taken[c] for c in docs.columns])
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``; shards hold nearly equal bytes."""
-    places = shard_documents(docs).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("_places"))
-    same_id = Window.partitionBy("doc_id").orderBy("doc_id")
-    placed = docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
-        "_place", F.get("_places", F.row_number().over(same_id) - 1))
-    return placed.select(*docs.columns, "_place.shard", "_place.slot")
+    """Add ``shard`` and ``slot``; shards hold nearly equal bytes.  Columns of these names are replaced."""
+    rows, number = _numbered(docs.drop("shard", "slot"))
+    places = shard_documents(rows, id_col=number).select(F.col("doc_id").alias("_placed"), "shard", "slot")
+    return rows.join(places, F.col(number) == F.col("_placed")).drop(number, "_placed")
 
 
 #: Every stage takes (spark, documents so far, folder of the input tables).
