@@ -33,9 +33,9 @@ def complete_tax_id(root: Column) -> Column:
     """11-character tax id of a numeric root.
 
     The root's decimal text is left-padded with zeros to nine characters; a longer text
-    keeps its first nine characters, without validation.  NULL roots give NULL.
+    keeps its first nine characters, without validation.  NULL and negative roots give NULL.
     """
-    return complete_padded(F.lpad(root.cast("string"), 9, "0"))
+    return complete_padded(F.lpad(F.when(root >= 0, root).cast("string"), 9, "0"))
 
 
 def tax_id_is_valid(tax_id: Column) -> Column:

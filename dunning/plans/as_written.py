@@ -43,8 +43,8 @@ DEFAULT = CampaignConfig()
 ROW_ORDER = [
     desc("book_balance"),
     asc("account_no"),
-    desc("vq_breach"),
-    desc("npc_breach"),
+    desc("contract_cap_breach"),
+    desc("customer_cap_breach"),
     asc("email"),
     asc("name_a"),
     asc("name_b"),
@@ -83,28 +83,28 @@ def as_written_rows(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFra
     ).where(F.col("notice_contract").isNotNull())
     rows = rows.join(b, "notice_contract", "left")
 
-    vq = t.contract_caps.select(
-        F.col("client_id").alias("vq_client"), "account_no", F.col("load_date").alias("vq_date"),
-        breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("vq_breach"),
+    contract_rows = t.contract_caps.select(
+        F.col("client_id").alias("contract_cap_client"), "account_no", F.col("load_date").alias("contract_cap_date"),
+        breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("contract_cap_breach"),
     )
-    rows = rows.join(vq, "account_no", "left").withColumn("vq_breach", F.coalesce("vq_breach", F.lit(0)))
+    rows = rows.join(contract_rows, "account_no", "left").withColumn("contract_cap_breach", F.coalesce("contract_cap_breach", F.lit(0)))
     # Rank within (cap client, candidate account): bounded by one account's rows, and
     # unmatched rows fall into their own account's partition instead of one shared one.
-    order = _present(rows, [desc("vq_date")] + ROW_ORDER)
-    ordered = Window.partitionBy("vq_client", "account_no").orderBy(*_window_order(rows, order))
+    order = _present(rows, [desc("contract_cap_date")] + ROW_ORDER)
+    ordered = Window.partitionBy("contract_cap_client", "account_no").orderBy(*_window_order(rows, order))
     rows = (
         rows.withColumn("_rank", F.row_number().over(ordered))
-        .where((F.col("_rank") == 1) | F.col("vq_date").isNull())
+        .where((F.col("_rank") == 1) | F.col("contract_cap_date").isNull())
         .drop("_rank")
     )
 
-    npc = t.customer_caps.select(
-        F.col("client_id").alias("npc_client"), F.col("tax_id").alias("npc_tax_id"),
-        F.col("load_date").alias("npc_date"), F.substring("tax_id", 1, 9).cast("long").alias("tax_root"),
-        breach_flag(F.col("cap_status"), cfg.customer_safe_text).alias("npc_breach"),
+    customer_rows = t.customer_caps.select(
+        F.col("client_id").alias("customer_cap_client"), F.col("tax_id").alias("customer_cap_tax_id"),
+        F.col("load_date").alias("customer_cap_date"), F.substring("tax_id", 1, 9).cast("long").alias("tax_root"),
+        breach_flag(F.col("cap_status"), cfg.customer_safe_text).alias("customer_cap_breach"),
     )
-    return spread_left_join(rows, npc, "tax_root", frequent_roots(t, cfg), ["account_no"]).withColumn(
-        "npc_breach", F.coalesce("npc_breach", F.lit(0)))
+    return spread_left_join(rows, customer_rows, "tax_root", frequent_roots(t, cfg), ["account_no"]).withColumn(
+        "customer_cap_breach", F.coalesce("customer_cap_breach", F.lit(0)))
 
 
 def as_written_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
@@ -122,12 +122,12 @@ def as_written_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> Dat
     payload = [c for c in rows.columns if c != "tax_root"]
     top = F.struct(*sort_key(rows, ROW_ORDER + [asc(c) for c in payload]),
                    *[F.col(c).alias(c) for c in ["tax_root"] + payload])
-    matched = F.col("npc_client").isNotNull() | F.col("npc_tax_id").isNotNull()
+    matched = F.col("customer_cap_client").isNotNull() | F.col("customer_cap_tax_id").isNotNull()
     contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
-    group_order = sort_key(rows, [desc("npc_date")] + ROW_ORDER + [asc(c) for c in payload])
-    per_group = rows.groupBy("tax_root", "npc_client", "npc_tax_id").agg(
+    group_order = sort_key(rows, [desc("customer_cap_date")] + ROW_ORDER + [asc(c) for c in payload])
+    per_group = rows.groupBy("tax_root", "customer_cap_client", "customer_cap_tax_id").agg(
         F.min(F.when(matched, F.struct(*group_order, top.alias("_top")))).alias("_first"),
-        F.min(F.when(F.col("npc_date").isNull() & contactable, top)).alias("_free"),
+        F.min(F.when(F.col("customer_cap_date").isNull() & contactable, top)).alias("_free"),
         F.min(F.when(~matched, top)).alias("_unmatched"),
     )
     exempt = per_group.select(F.min("_unmatched")).scalar()
@@ -144,7 +144,7 @@ def as_written_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> Dat
         .select(*[F.col("_choice")[c].alias(c) for c in ["tax_root"] + payload])
     )
     notified = (F.coalesce("notified_a", F.lit(0)) == 1) | (F.coalesce("notified_b", F.lit(0)) == 1)
-    passing = chosen.where(notified & (F.col("vq_breach") == 0) & (F.col("npc_breach") == 0))
+    passing = chosen.where(notified & (F.col("contract_cap_breach") == 0) & (F.col("customer_cap_breach") == 0))
     named = passing.withColumn("name", F.coalesce("name_a", "name_b"))
     return delivery_layout(drop_sent(named, t.notary_ledger), cfg)
 

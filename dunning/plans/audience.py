@@ -153,8 +153,9 @@ def select_customers(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFr
     return drop_sent(chosen.where(passes_tests()), t.notary_ledger)
 
 
-def delivery_layout(selected: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """The vendor's 18-column layout, with the completed tax id and the cohort flag."""
+def delivery_layout(selected: DataFrame, cfg: CampaignConfig = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The vendor's 18-column layout, with the completed tax id and the cohort flag, then ``extra``
+    columns of ``selected``."""
     tax_id = complete_tax_id(F.col("tax_root"))
     bucket = hash_bucket(F.col("tax_root"), cfg.salt, cfg.buckets)
     return selected.select(
@@ -176,6 +177,7 @@ def delivery_layout(selected: DataFrame, cfg: CampaignConfig = DEFAULT) -> DataF
         treatment_flag(bucket, cfg.treatment_low, cfg.treatment_high).alias("JA_RECEBEU"),
         bucket.alias("HDG_APROX_AVAP"),
         F.lit(C.LAYOUT_GROUP).alias("grupo_APROX_AVAP"),
+        *extra,
     )
 
 
@@ -299,7 +301,7 @@ fb AS (SELECT CAST(notice_contract AS BIGINT) AS notice_contract, min(name) AS n
            SELECT DISTINCT * FROM notice_feed WHERE product_code IS NOT NULL AND product_code <> 'product_code'
            AND month IS NOT NULL AND month <> 202512)
        WHERE regexp_full_match(notice_contract, '-?[0-9]+') GROUP BY 1),
-vq AS (SELECT account_no, max(b) AS contract_breach FROM (
+account_caps AS (SELECT account_no, max(b) AS contract_breach FROM (
            SELECT account_no, CAST(arg_max(b, (load_date, b)) AS INTEGER) AS b FROM (
                SELECT *, CASE WHEN cap_status IS NOT NULL AND cap_status <> 'within contract cap' THEN 1 ELSE 0 END AS b
                FROM contract_caps WHERE load_date IS NOT NULL) GROUP BY client_id, account_no
@@ -310,13 +312,13 @@ cand AS (
     SELECT e.*, m.email, p.phone,
            CASE WHEN fa.notice_contract IS NULL AND fb.notice_contract IS NULL THEN 0 ELSE 1 END AS notified,
            fa.name_a, fb.name_b, coalesce(fa.name_a, fb.name_b) AS name,
-           coalesce(vq.contract_breach, 0) AS contract_breach
+           coalesce(account_caps.contract_breach, 0) AS contract_breach
     FROM eligible e
     LEFT JOIN mail m ON e.client_key = m.client_key
     LEFT JOIN phone p ON e.client_key = p.client_key
     LEFT JOIN fa ON e.tax_root = fa.tax_root AND e.notice_contract = fa.notice_contract
     LEFT JOIN fb ON e.notice_contract = fb.notice_contract
-    LEFT JOIN vq ON e.account_no = vq.account_no
+    LEFT JOIN account_caps ON e.account_no = account_caps.account_no
 ),
 caps AS (
     SELECT client_id, tax_id, load_date, CAST(substring(tax_id, 1, 9) AS BIGINT) AS root,

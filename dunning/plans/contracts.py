@@ -112,8 +112,7 @@ def unmatched_positions(spark: SparkSession, base_dir: str, cfg: CampaignConfig
     applies: no contract at all, only inactive contracts, or no client in the snapshot."""
     t = CampaignTables.load(spark, base_dir)
     snap = cfg.contracts_snapshot
-    # A client's repeated rows change no maximum below.
-    clients = t.debtors.where(F.col("snapshot") == F.lit(snap)).select("client_key", F.lit(True).alias("_known"))
+    clients = t.debtors.where(F.col("snapshot") == F.lit(snap)).select("client_key").distinct().withColumn("_known", F.lit(True))
     active = (F.col("in_litigation") == F.lit("N")) & (F.col("closure_code") == F.lit("00"))
     per_key = (
         t.collection_contracts.where(F.col("snapshot") == F.lit(snap))
