@@ -85,7 +85,7 @@ def choose_notices(candidates: DataFrame, total: int, per_state: int, per_franch
     three limits, and its value falls short of the best by the differences within one bin at most.
     """
     spark = candidates.sparkSession
-    edges = sorted({e for e in candidates.approxQuantile("value", [i / bins for i in range(1, bins)], 0.1 / bins)})
+    edges = sorted({0.0, *candidates.approxQuantile("value", [i / bins for i in range(1, bins)], 0.1 / bins)})
     binned = cut_lineage(Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="value", outputCol="_bin").transform(candidates))
     cell = ["franchise", "state", "_bin"]
     table = binned.groupBy(*cell).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean")).collect()  # one row per bin

@@ -19,7 +19,8 @@ _ROOT = T.StructField("tax_root", T.LongType())
 _DAY = T.StructField("snapshot", T.IntegerType())
 _STORED = T.StructType([*LAYOUT_SCHEMA.fields, _ROOT, _DAY])
 _CHANGES = T.StructType([*LAYOUT_SCHEMA.fields, _ROOT, T.StructField("change", T.IntegerType()), _DAY])
-_APPLIED = T.StructType.fromDDL("rows long, digest decimal(38,0), after int, snapshot int")
+_APPLIED = T.StructType([T.StructField("rows", T.LongType()), T.StructField("digest", T.DecimalType(38, 0)),
+                         T.StructField("after", T.IntegerType()), _DAY])
 
 
 def _difference(now: DataFrame, before: DataFrame) -> DataFrame:

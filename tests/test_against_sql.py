@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dunning.plans import audience, cap_audit, caps, contacts, contracts, measurement, notices, outcomes, positions, quality, recovery
+from dunning.plans import audience, cap_audit, caps, contacts, contracts, measurement, notices, outcomes, positions, quality, recovery, scenarios
 from tests.compare import assert_same
 
 CASES = [
@@ -67,6 +67,7 @@ CASES = [
     (cap_audit.over_cap_overdue_spells, cap_audit.OVER_CAP_OVERDUE_SPELLS_SQL),
     (recovery.recovery_curves, recovery.RECOVERY_CURVES_SQL),
     (recovery.recovery_report, recovery.RECOVERY_REPORT_SQL),
+    (scenarios.threshold_scenarios, scenarios.THRESHOLD_SCENARIOS_SQL),
 ]
 
 
