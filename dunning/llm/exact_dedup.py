@@ -1,9 +1,11 @@
 """Exact duplicates by mergeable counting quotient filters.
 
 Every partition builds a counting quotient filter over the 64-bit fingerprints of its
-documents: the high bits (the quotient) name a block, the low bits (the remainders) lie
-sorted in it, each with a counter.  Blocks of all partitions merge without loss, by
-adding the counters of equal remainders.  Only fingerprints with a count above one go on
+documents.  The high bits of a fingerprint are its quotient, the others its remainder.  Only
+remainders are stored, sorted into runs of equal quotients; one bit per quotient tells whether it has a
+run, and one bit per remainder whether its run ends there, which gives the quotients back.
+Remainders that occur more than once have a counter.  The filters of all partitions merge without
+loss, by adding the counts of equal remainders.  Only fingerprints with a count above one go on
 to verification over all bytes, by SHA-256; a fingerprint shared by different texts thus
 never joins them.  A text with a million copies costs one counter per partition.
 """
@@ -23,17 +25,51 @@ from dunning.llm.common import BLANKS, attach_groups, materialise, read_table
 BLOCK_ENTRIES = 1_000_000
 
 
-def _filter_blocks(prints: np.ndarray, bits: int) -> pd.DataFrame:
-    """One partition's filter, a row per block: sorted remainders and their counters."""
+_FILTER = ("block long, inner int, slots long, occupied binary, run_ends binary, remainders binary, repeated binary, "
+           "counts binary")
+
+
+def _packed(bits: np.ndarray) -> bytes:
+    return np.packbits(bits).tobytes()
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data, np.uint8), count=n).astype(bool)
+
+
+def build_filter(prints: np.ndarray, bits: int) -> pd.DataFrame:
+    """The counting quotient filter of some 64-bit fingerprints, cut into blocks by their ``bits`` highest bits.
+
+    Within a block as many further bits belong to the quotient as it takes to have about one
+    quotient per fingerprint.
+    """
     values, counts = np.unique(prints.view(np.uint64), return_counts=True)
-    quotients = (values >> np.uint64(64 - bits)).astype(np.int64)
-    edges = np.flatnonzero(np.diff(quotients, prepend=-1, append=-1))
-    spans = list(zip(edges[:-1], edges[1:], strict=True))
-    return pd.DataFrame({
-        "quotient": [int(quotients[a]) for a, _ in spans],
-        "remainders": [values[a:b].tobytes() for a, b in spans],
-        "counts": [counts[a:b].astype(np.int64).tobytes() for a, b in spans],
-    })
+    blocks = (values >> np.uint64(64 - bits)).astype(np.int64)
+    edges, rows = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1)), []
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        own, inner = values[start:end], int(end - start).bit_length() - 1
+        rest = 64 - bits - inner
+        quotients = ((own >> np.uint64(rest)) & np.uint64((1 << inner) - 1)).astype(np.int64)
+        remainders = (own & np.uint64((1 << rest) - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :-(-rest // 8)]
+        occupied = np.zeros(1 << inner, bool)
+        occupied[quotients] = True
+        repeated = counts[start:end] > 1
+        rows.append((int(blocks[start]), inner, len(own), _packed(occupied), _packed(np.diff(quotients, append=-1) != 0),
+                     remainders.tobytes(), _packed(repeated), counts[start:end][repeated].astype(np.int64).tobytes()))
+    return pd.DataFrame(rows, columns=[field.split()[0] for field in _FILTER.split(", ")])
+
+
+def read_filter(row, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints of one block, in ascending order, and their counts."""
+    rest = 64 - bits - row.inner
+    quotients = np.flatnonzero(_unpacked(row.occupied, 1 << row.inner))
+    run = np.cumsum(np.concatenate([[False], _unpacked(row.run_ends, row.slots)[:-1]]))
+    remainders = np.zeros((row.slots, 8), np.uint8)
+    remainders[:, :-(-rest // 8)] = np.frombuffer(row.remainders, np.uint8).reshape(row.slots, -1)
+    high = (np.uint64(row.block) << np.uint64(64 - bits)) | (quotients[run].astype(np.uint64) << np.uint64(rest))
+    counts = np.ones(row.slots, np.int64)
+    counts[_unpacked(row.repeated, row.slots)] = np.frombuffer(row.counts, np.int64)
+    return high | remainders.view("<u8").ravel().astype(np.uint64), counts
 
 
 def repeated_fingerprints(prints: DataFrame, column: str) -> DataFrame:
@@ -43,11 +79,10 @@ def repeated_fingerprints(prints: DataFrame, column: str) -> DataFrame:
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [batch[column].to_numpy(np.int64) for batch in batches]
         if parts and sum(map(len, parts)):
-            yield _filter_blocks(np.concatenate(parts), bits)
+            yield build_filter(np.concatenate(parts), bits)
 
     def merge(blocks: pd.DataFrame) -> pd.DataFrame:
-        values = np.frombuffer(b"".join(blocks["remainders"]), np.uint64)
-        counts = np.frombuffer(b"".join(blocks["counts"]), np.int64)
+        values, counts = (np.concatenate(side) for side in zip(*[read_filter(row, bits) for row in blocks.itertuples()], strict=True))
         order = np.argsort(values, kind="stable")
         values, counts = values[order], counts[order]
         starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]])
@@ -55,8 +90,8 @@ def repeated_fingerprints(prints: DataFrame, column: str) -> DataFrame:
         again = totals > 1
         return pd.DataFrame({column: values[starts][again].view(np.int64), "n_prints": totals[again]})
 
-    blocks = prints.select(column).mapInPandas(build, "quotient long, remainders binary, counts binary")
-    return blocks.groupBy("quotient").applyInPandas(merge, f"{column} long, n_prints long")
+    blocks = prints.select(column).mapInPandas(build, _FILTER)
+    return blocks.groupBy("block").applyInPandas(merge, f"{column} long, n_prints long")
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -16,7 +17,7 @@ import pytest
 
 from dunning.llm import near_dedup
 from dunning.llm.decontamination import score_contamination
-from dunning.llm.exact_dedup import duplicate_groups
+from dunning.llm.exact_dedup import build_filter, duplicate_groups, read_filter
 from dunning.llm.near_dedup import near_duplicates
 from dunning.llm.passage_dedup import FMIndex, remove_repeated_passages
 from dunning.llm.personal_data import find_personal_data
@@ -62,6 +63,19 @@ def test_exact_groups(docs, small):
     assert by_id(duplicate_groups(docs), "keep_id", "group_size", "kept", "text_sha256") == brute.exact_groups(small)
 
 
+@pytest.mark.parametrize("n, bits", [(1, 4), (2, 4), (3_000, 4), (3_000, 9)])
+def test_quotient_filter_counts(n, bits):
+    """Fingerprints at both ends of the range, neighbours, and one that is a third of all."""
+    rng = np.random.default_rng(n)
+    prints = np.concatenate([rng.integers(-2**63, 2**63, n), np.repeat(rng.integers(0, 9, 5), n // 9), [-1, -1, 0, -2**63, 2**63 - 1], np.full(n // 2, 77)])
+    counted = {}
+    for row in build_filter(prints, bits).itertuples():
+        values, counts = read_filter(row, bits)
+        assert (np.diff(values.astype(object)) > 0).all() and len(row.remainders) < 8 * row.slots + 1
+        counted |= dict(zip(values.view(np.int64).tolist(), counts.tolist(), strict=True))
+    assert counted == Counter(prints.tolist())
+
+
 def test_near_duplicates(docs, small):
     assert by_id(near_duplicates(docs), "n_shingles", "component_id") == brute.near_components(small)
 
