@@ -131,3 +131,8 @@ def test_notice_key_and_holder_labels(spark):
                                "account_no long, product string, holder_type string")
     got = df.select(notice_contract_key().alias("k"), holder_label().alias("h")).collect()
     assert [(r.k, r.h) for r in got] == [(70000, "Correntista"), (7, "Não Correntista"), (8, "Não Correntista")]
+
+
+def test_negative_roots_have_no_tax_id(spark):
+    rows = spark.createDataFrame([(-5,), (None,), (1,)], "root long").select(complete_tax_id(F.col("root")).alias("id"))
+    assert [r.id for r in rows.collect()] == [None, None, "00000000191"]
