@@ -1,13 +1,13 @@
 """Remove repeated passages of words by backward search in compressed FM-indexes.
 
 Each shard of passages gets an FM-index: the Burrows-Wheeler transform of its text, kept as
-a wavelet tree of bit vectors.  The passages are then streamed through it.  Backward search
-extends a match to the left, one symbol a step, and ends with the range of all suffixes
-that start with it; a window of 20 words that is matched in full and whose range holds an
-earlier place is a repeat.
+a wavelet tree of bit vectors.  The passages are then streamed through it.  For every place
+backward search extends a match to the left, one symbol a step, as long as the range of
+suffixes that start with it holds an earlier place.  The lengths reached are the matching
+statistics, and matches of 20 words and more are the repeats.
 
-A symbol is a sequence of five words, and the text is read at a stride of five, once from
-each of the five possible starts: a window is then four symbols.
+A symbol is a window of 20 words.  Neighbouring windows overlap, so a match of ``n`` symbols
+is one of ``n + 19`` words.  A window that occurs once can be in no match and ends a string.
 """
 
 from __future__ import annotations
@@ -20,8 +20,12 @@ from dunning.llm import sequences
 from dunning.llm.common import read_table
 from dunning.llm.repeats import Units, remove_passages, repeated_passages
 
-WIDTH, STRIDE = 20, 5
+WIDTH = 20
 WORDS = Units(words=True, width=WIDTH, anchor=5)
+#: Symbols that a match is followed for; a longer one is found in overlapping pieces.
+LONGEST = 64
+#: Places of the text that are searched for at once.
+STREAMED = 1 << 20
 
 
 class BitVector:
@@ -38,11 +42,30 @@ class BitVector:
         return self.before[at] + np.bitwise_count(self.words[at] & ((np.uint64(1) << rest) - np.uint64(1)))
 
 
+class RangeMinima:
+    """The smallest of ``values[low:high]`` for many ranges at once."""
+
+    def __init__(self, values: np.ndarray):
+        self.tables = [values]
+
+    def __call__(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        level = np.frexp((high - low).astype(float))[1] - 1  # the largest power of two that fits
+        while len(self.tables) <= level.max(initial=0):
+            half, last = 1 << len(self.tables) - 1, self.tables[-1]
+            self.tables.append(np.minimum(last[:-half], last[half:]))
+        smallest = np.empty(len(low), np.int64)
+        for i in np.unique(level):
+            own = level == i
+            smallest[own] = np.minimum(self.tables[i][low[own]], self.tables[i][high[own] - (1 << i)])
+        return smallest
+
+
 class FMIndex:
     """FM-index of a text of symbols from 1 on, in which 0 ends each string."""
 
     def __init__(self, text: np.ndarray):
         self.order = suffix_order(text)
+        self.first_place = RangeMinima(self.order)
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(text))])
         rest = text[self.order - 1]
         self.levels = []
@@ -83,37 +106,50 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         width *= 2
 
 
-def first_by_backward_search(hashes: np.ndarray, begins: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """For each window the first window with the same words."""
-    symbols = windows + WIDTH - STRIDE  # five-word sequences in each passage
-    total = int(symbols.sum())
-    owner = np.repeat(np.arange(len(windows)), symbols)
-    at = np.arange(total) - np.repeat(np.cumsum(symbols) - symbols, symbols)
-    places = begins[owner] + at
-    _, names = np.unique(sequences.range_hashes(hashes, places, places + STRIDE), return_inverse=True)
-    # Passage by passage, the symbols from start 0, 5, ..., then 1, 6, ..., each string ended by 0.
-    string = owner * STRIDE + at % STRIDE
-    sorted_places = np.argsort(string, kind="stable")
-    slot = np.empty(total, np.int64)
-    slot[sorted_places] = np.arange(total) + string[sorted_places]
-    text = np.zeros(total + len(windows) * STRIDE, np.int64)
-    text[slot] = names + 1
-    index = FMIndex(text)
+def matching_statistics(index: FMIndex, text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Length and first place of the longest match that ends at each of ``ends``.
 
-    is_window = at < windows[owner]
-    heads = slot[is_window]
-    low, high = np.zeros(len(heads), np.int64), np.full(len(heads), len(text))
-    for step in range(WIDTH // STRIDE - 1, -1, -1):
-        low, high = index.extend(text[heads + step], low, high)
-    number = np.full(len(text), len(heads))
-    number[heads] = np.arange(len(heads))
-    ranges, of_range = np.unique(low, return_inverse=True)
-    # Equal windows share a range and different ranges are apart: each ends where its high says.
-    ends = np.zeros(len(ranges), np.int64)
-    ends[of_range] = high
-    numbers = np.append(number[index.order], len(heads))
-    firsts = np.minimum.reduceat(numbers, np.stack([ranges, ends], axis=1).ravel())[::2]
-    return firsts[of_range]
+    ``text`` is the text of the index, and only matches that start earlier in it count.
+    One of more than ``LONGEST`` symbols is cut to its last ones.
+    """
+    length, first = np.zeros(len(ends), np.int64), np.zeros(len(ends), np.int64)
+    open_, low, high = np.arange(len(ends)), np.zeros(len(ends), np.int64), np.full(len(ends), len(text))
+    for step in range(LONGEST):
+        start = ends[open_] - step
+        inside = (start >= 0) & (text[start] > 0)
+        open_, start = open_[inside], start[inside]
+        low, high = index.extend(text[start], low[inside], high[inside])
+        earliest = index.first_place(low, high)
+        again = earliest < start
+        open_, low, high = open_[again], low[again], high[again]
+        if not len(open_):
+            break
+        length[open_], first[open_] = step + 1, earliest[again]
+    return length, first
+
+
+def repeats_by_backward_search(hashes: np.ndarray, begins: np.ndarray,
+                               windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Repeats among passages: window, number of windows, first occurrence."""
+    owner = np.repeat(np.arange(len(windows)), windows)
+    places = begins[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    _, names, counts = np.unique(sequences.range_hashes(hashes, places, places + WIDTH), return_inverse=True, return_counts=True)
+    repeated = counts > 1
+    text = np.zeros(len(owner) + len(windows), np.int64)  # each passage ends with a 0
+    slots = np.arange(len(owner)) + owner
+    text[slots] = np.where(repeated, np.cumsum(repeated), 0)[names]
+    index = FMIndex(text)
+    window = np.zeros(len(text), np.int64)
+    window[slots] = np.arange(len(owner))
+    found = []
+    for at in range(0, len(text), STREAMED):
+        ends = at + np.flatnonzero(text[at:at + STREAMED])
+        length, first = matching_statistics(index, text, ends)
+        found.append((ends - length + 1, length, first))
+    start, length, first = (np.concatenate(x) for x in zip(*found, strict=True))
+    # A match that the next place extends to the right is part of that one.
+    longest = (length > 0) & np.append((start[1:] != start[:-1]) | (length[1:] == 0), True)[:len(start)]
+    return window[start[longest]], length[longest], window[first[longest]]
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,7 +162,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     neither cut nor compared.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return remove_passages(docs, repeated_passages(docs, WORDS, first_by_backward_search), WORDS)
+    return remove_passages(docs, repeated_passages(docs, WORDS, repeats_by_backward_search), WORDS)
 
 
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

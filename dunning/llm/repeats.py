@@ -9,7 +9,7 @@ windows of a corpus would shuffle every position of every text.  Instead:
    bytes.  Only anchors that occur twice matter from here on.
 2. Equal segments are merged: any but the first repeats it as a whole.
 3. The text of each different segment goes to the task of its anchor, where an index over
-   all of them (``find_first``) tells for each window where it occurs first.  An anchor
+   all of them (``find_repeats``) finds what repeats and where it occurs first.  An anchor
    with very many different segments is dealt to several tasks, each of which sees a pair
    of blocks, so that every two segments still meet.
 
@@ -36,9 +36,9 @@ BLOCK = 20_000
 #: Segments that an index holds, unless one anchor has more.
 INDEXED = 20_000
 
-#: (unit hashes, first window of each segment in them, windows in each segment) to the
-#: number of the first equal window, for every window.
-FindFirst = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+#: (unit hashes, first unit of each segment in them, windows in each segment) to the repeats:
+#: number of the first window, number of windows, first window of the first occurrence.
+FindRepeats = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -138,7 +138,7 @@ def _indexes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
-def repeated_passages(docs: DataFrame, units: Units, find_first: FindFirst) -> DataFrame:
+def repeated_passages(docs: DataFrame, units: Units, find_repeats: FindRepeats) -> DataFrame:
     """Passages of at least one window that also start earlier.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``start``, ``length`` (in
@@ -163,25 +163,19 @@ def repeated_passages(docs: DataFrame, units: Units, find_first: FindFirst) -> D
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _indexes(batches):
-            rows = rows.sort_values(["doc_id", "start"], ignore_index=True)
+            # A segment can come with several pairs of blocks.
+            rows = rows.drop_duplicates(["doc_id", "start", "text"]).sort_values(["doc_id", "start"], ignore_index=True)
             sizes = np.array([len(t) for t in rows["text"]])
             data = np.frombuffer(b"".join(rows["text"]), np.uint8)
             hashes, _, _, begins = units.split(data, np.concatenate([[0], np.cumsum(sizes)]))
             windows = rows["windows"].to_numpy()
-            first = find_first(hashes, begins[:-1], windows)
-            # A passage goes on as long as its windows and their first occurrences advance together.
+            window, length, first = find_repeats(hashes, begins[:-1], windows)
             owner = np.repeat(np.arange(len(rows)), windows)
             place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows) + rows["start"].to_numpy()[owner]
-            own = np.flatnonzero(first != np.arange(len(first)))
-            if not len(own):
-                continue
-            goes_on = (own[1:] == own[:-1] + 1) & (first[own[1:]] == first[own[:-1]] + 1) & (owner[own[1:]] == owner[own[:-1]])
-            heads = np.flatnonzero(np.concatenate([[True], ~goes_on]))
-            runs = np.diff(np.concatenate([heads, [len(own)]]))
             ids = rows["doc_id"].to_numpy()
             yield pd.DataFrame({
-                "doc_id": ids[owner[own[heads]]], "start": place[own[heads]], "length": runs + units.width - 1,
-                "of_doc": ids[owner[first[own[heads]]]], "of_start": place[first[own[heads]]]})
+                "doc_id": ids[owner[window]], "start": place[window], "length": length + units.width - 1,
+                "of_doc": ids[owner[first]], "of_start": place[first]})
 
     found = texts.repartition("bundle").sortWithinPartitions("bundle").mapInPandas(
         index, "doc_id long, start long, length long, of_doc long, of_start long")

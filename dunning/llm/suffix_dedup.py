@@ -4,10 +4,12 @@ The suffixes that start in the compared passages are sorted, and each gets the l
 the prefix it shares with its neighbour.  A scan with a stack turns these lengths into the
 tree of common-prefix intervals.  An interval of at least the minimum length holds all
 occurrences of one string, not only neighbours.  If all of them follow the same byte, the
-string is part of a longer repeat one byte to the left and is reported with that.
+string is part of a longer repeat one byte to the left and is reported with that; what
+remains are the maximal repeats.
 
-Suffixes are compared by blocks of 25 bytes, ordered by their hash: any order of blocks
-gives the same intervals.
+Suffixes are sorted as sequences of 100-byte windows.  Two suffixes share ``n`` windows if
+they share ``n + 99`` bytes, so the tree is the same from 100 bytes on, and a window that
+occurs once ends every common prefix.
 """
 
 from __future__ import annotations
@@ -20,46 +22,88 @@ from dunning.llm import sequences
 from dunning.llm.common import read_table
 from dunning.llm.repeats import Units, remove_passages, repeated_passages
 
-WIDTH, BLOCK_BYTES = 100, 25
+WIDTH = 100
 BYTES = Units(words=False, width=WIDTH, anchor=24)
+#: What precedes the occurrences of a string: a unit's hash, or one of these.
+PASSAGE_START, SEVERAL = -1, -2
 
 
-def prefix_intervals(common: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Intervals ``(length, first, last)`` of a suffix array, inner ones first.
+def suffix_array(names: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Order of all suffixes of ``names``, where suffix ``i`` has ``left[i]`` symbols.
 
-    ``common[i]`` is the prefix length that suffixes ``i - 1`` and ``i`` share.  Intervals
-    of a shared length under ``least`` are left out.
+    Equal suffixes stay in order of place.
     """
-    found, stack = [], [(0, 0)]
-    for i, length in enumerate([*common[1:].tolist(), 0], start=1):
-        left = i - 1
-        while length < stack[-1][0]:
-            depth, left = stack.pop()
-            if depth >= least:
-                found.append((depth, left, i - 1))
-        if length > stack[-1][0]:
-            stack.append((length, left))
-    return found
-
-
-def first_by_suffix_array(hashes: np.ndarray, begins: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """For each window the first window with the same bytes."""
-    places = np.repeat(begins - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-    blocks = [sequences.range_hashes(hashes, places + at, places + at + BLOCK_BYTES) for at in range(0, WIDTH, BLOCK_BYTES)]
-    order = np.argsort(blocks[0], kind="stable")
-    lead = blocks[0][order]
-    # Suffixes alone with their first block need no further comparison.
-    same = np.concatenate([[False], lead[1:] == lead[:-1], [False]])
-    order = order[same[1:] | same[:-1]]
-    order = order[np.lexsort([order, *[b[order] for b in reversed(blocks)]])]
-    common, equal = np.zeros(len(order), np.int64), np.ones(max(len(order) - 1, 0), bool)
-    for block in blocks:
-        equal = equal & (block[order[1:]] == block[order[:-1]])
-        common[1:] += equal
-    first = np.arange(len(places))
-    for _, left, right in prefix_intervals(common, len(blocks)):
-        first[order[left:right + 1]] = order[left]  # ties are in order of place
-    return first
+    values, rank = np.unique(names, return_inverse=True)
+    width, different = 1, len(values)
+    while width < left.max(initial=0):
+        following = np.zeros(len(rank), np.int64)
+        goes_on = np.flatnonzero(left > width)
+        following[goes_on] = rank[goes_on + width] + 1
+        values, rank = np.unique(rank * (different + 1) + following, return_inverse=True)
+        if len(values) == different:
+            break
+        width, different = 2 * width, len(values)
+    return np.argsort(rank, kind="stable")
+
+
+def common_prefixes(hashes: np.ndarray, places: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Windows that each suffix shares with the one before it in the array; 0 for the first."""
+    most = np.minimum(left[1:], left[:-1])
+    low = np.zeros(len(most), np.int64)
+    for step in 1 << np.arange(int(most.max(initial=0)).bit_length())[::-1]:
+        near = np.flatnonzero(low + step <= most)
+        a, b, length = places[1:][near], places[:-1][near], low[near] + step + WIDTH - 1
+        same = sequences.range_hashes(hashes, a, a + length) == sequences.range_hashes(hashes, b, b + length)
+        low[near[same]] += step
+    return np.concatenate([np.zeros(min(len(places), 1), np.int64), low])
+
+
+def maximal_repeats(order: np.ndarray, common: np.ndarray, before: np.ndarray) -> list[tuple[int, int, list[int]]]:
+    """``(length, first occurrence, others)`` for every maximal repeat of a suffix array.
+
+    ``common[i]`` is the prefix length that suffixes ``i - 1`` and ``i`` share, ``before[i]``
+    what precedes suffix ``i``.  Where several occurrences go on as a longer repeat, only the
+    first of them is listed and the rest stand with the longer one, so that all groups
+    together are no longer than the array.
+    """
+    groups, open_nodes = [], []  # a node is its length and its members, each with what precedes it
+    for place, shared, mark in zip(order.tolist(), [*common[1:].tolist(), 0], before.tolist(), strict=False):
+        member = (place, mark)
+        while open_nodes and open_nodes[-1][0] > shared:
+            length, members = open_nodes.pop()
+            members.append(member)
+            first, marks = min(members)[0], {m for _, m in members}
+            if len(marks) > 1 or marks & {PASSAGE_START, SEVERAL}:
+                groups.append((length, first, [p for p, _ in members if p != first]))
+                member = (first, SEVERAL)
+            else:
+                member = (first, mark)
+        if open_nodes and open_nodes[-1][0] == shared:
+            open_nodes[-1][1].append(member)
+        elif shared:
+            open_nodes.append((shared, [member]))
+    return groups
+
+
+def repeats_by_suffix_array(hashes: np.ndarray, begins: np.ndarray,
+                            windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximal repeats among passages: window, number of windows, first occurrence."""
+    owner = np.repeat(np.arange(len(windows)), windows)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    places = begins[owner] + at
+    _, names, counts = np.unique(sequences.range_hashes(hashes, places, places + WIDTH), return_inverse=True, return_counts=True)
+    again = np.flatnonzero(counts[names] > 1)
+    if not len(again):
+        return again, again, again
+    # A suffix goes on to the next window that occurs once, or to the end of its passage.
+    last = np.flatnonzero(np.append((again[1:] != again[:-1] + 1) | (at[again[1:]] == 0), True))
+    left = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(again)) + 1
+    order = suffix_array(names[again], left)
+    before = np.where(at[again] > 0, (hashes[places[again] - 1] >> np.uint64(1)).astype(np.int64), PASSAGE_START)
+    groups = maximal_repeats(order, common_prefixes(hashes, places[again][order], left[order]), before[order])
+    sizes = np.array([len(others) for _, _, others in groups], np.int64)
+    lengths, firsts = (np.repeat(np.array([g[i] for g in groups], np.int64), sizes) for i in range(2))
+    return again[np.array([p for g in groups for p in g[2]], np.int64)], lengths, again[firsts]
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -72,7 +116,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     neither cut nor compared.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return remove_passages(docs, repeated_passages(docs, BYTES, first_by_suffix_array), BYTES)
+    return remove_passages(docs, repeated_passages(docs, BYTES, repeats_by_suffix_array), BYTES)
 
 
 def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,25 +5,24 @@ Texts, addresses, card and phone numbers below are made up for the tests.
 
 from __future__ import annotations
 
-import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import numpy as np
 import pytest
 
-from dunning.llm import near_dedup
+from dunning.llm import near_dedup, sequences
 from dunning.llm.decontamination import score_contamination
 from dunning.llm.exact_dedup import build_filter, duplicate_groups, read_filter
 from dunning.llm.near_dedup import near_duplicates
-from dunning.llm.passage_dedup import FMIndex, remove_repeated_passages
+from dunning.llm.passage_dedup import FMIndex, matching_statistics, remove_repeated_passages
 from dunning.llm.personal_data import find_personal_data
 from dunning.llm.sharding import shard_documents
 from dunning.llm.source_mixing import mix_sources, source_targets
-from dunning.llm.suffix_dedup import prefix_intervals, remove_repeated_strings
+from dunning.llm.suffix_dedup import remove_repeated_strings, repeats_by_suffix_array
 from dunning.llm.toxicity import TermAutomaton, learn_toxicity
 from dunning.llm.url_filter import judge_urls
 from tests.llm import brute
@@ -243,10 +242,59 @@ def test_fm_index_counts_occurrences():
     assert sorted(index.order[low[0]:high[0]]) == [0, 9]
 
 
-def test_prefix_intervals_hold_all_occurrences():
-    words = sorted(["banana", "bandana", "bank", "apple", "apply", "band"])
-    common = np.array([0, *[len(os.path.commonprefix(p)) for p in zip(words, words[1:])]])
-    assert sorted(prefix_intervals(common, 3)) == [(3, 2, 5), (4, 0, 1), (4, 3, 4)]
+def _passages(seed: int, width: int) -> tuple[list[list[int]], tuple[np.ndarray, ...]]:
+    """Made-up passages over few symbols, and what the indexes take of them."""
+    rng = random.Random(seed)
+    stock = [rng.choices(range(1, 4), k=width + 30) for _ in range(4)]
+    passages = [[7] * (width + 12)]
+    for _ in range(25):
+        part, edge = rng.choice(stock), rng.randint(0, 20)
+        passages.append(rng.choices(range(1, 4), k=rng.randint(0, 9)) + part[edge:edge + width + rng.randint(0, 12)])
+    passages = [p for p in passages if len(p) >= width]
+    sizes = np.array([len(p) for p in passages])
+    return passages, (sequences.mix(np.concatenate(passages).astype(np.uint64)), np.cumsum(sizes) - sizes, sizes - width + 1)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_maximal_repeats_hold_all_occurrences(seed):
+    """Every string of 100 symbols and more that can be extended neither way has a group."""
+    passages, (hashes, begins, windows) = _passages(seed, 100)
+    places, follows, precedes = defaultdict(list), defaultdict(set), defaultdict(set)
+    offset = 0
+    for number, p in enumerate(passages):
+        for a in range(len(p) - 99):
+            for b in range(a + 100, len(p) + 1):
+                string = tuple(p[a:b])
+                places[string].append(offset + a)
+                follows[string].add(p[b] if b < len(p) else ("end", number))
+                precedes[string].add(p[a - 1] if a else ("start", number))
+        offset += len(p) - 99
+    want = {(places[s][0], len(s) - 99): set(places[s][1:]) for s in places if len(follows[s]) > 1 and len(precedes[s]) > 1}
+    got = defaultdict(set)
+    for place, length, first in zip(*repeats_by_suffix_array(hashes, begins, windows), strict=True):
+        got[int(first), int(length)].add(int(place))
+    assert want and got.keys() == want.keys()
+    inside = lambda place, length: {q for (f, n), others in want.items() if n >= length for p in (f, *others)
+                                    for q in range(p, p + n - length + 1)}
+    for (first, length), others in got.items():
+        assert others <= want[first, length]
+        # The rest are named with a longer repeat.
+        longer = inside(first, length + 1) | {p + 1 for p in inside(first, length + 1)}
+        assert want[first, length] - others <= longer
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_matching_statistics(seed):
+    passages, _ = _passages(seed, 6)
+    text = np.array([s for p in passages for s in (*p, 0)])
+    ends = np.flatnonzero(text)
+    length, first = matching_statistics(FMIndex(text), text, ends)
+    joined = bytes(text.tolist())
+    for end, n, place in zip(ends.tolist(), length.tolist(), first.tolist(), strict=True):
+        reach = end - joined.rfind(0, 0, end)
+        best = max((k for k in range(1, reach + 1) if joined.find(joined[end - k + 1:end + 1]) < end - k + 1), default=0)
+        assert n == min(best, 64)
+        assert not n or joined.find(joined[end - n + 1:end + 1]) == place
 
 
 def test_empty_tables_give_empty_results(spark, docs):
