@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.llm import sequences
-from dunning.llm.common import read_table
+from dunning.llm.common import materialise, read_table
 from dunning.llm.repeats import Units, remove_passages, repeated_passages
 
 WIDTH = 20
@@ -168,4 +168,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is removed of every document, and a digest of what stays."""
     cut = remove_repeated_passages(read_table(spark, base_dir, "documents"))
-    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    return materialise(cut.select(
+        "doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
