@@ -31,7 +31,8 @@ def materialise(df: DataFrame) -> DataFrame:
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        return cut_lineage(df)
+        # The setting counts for DataFrames made while it is on.
+        return cut_lineage(df.select("*"))
     finally:
         spark.conf.set(_CLEANUP, before)
 
