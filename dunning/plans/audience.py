@@ -6,6 +6,10 @@ chosen *before* the notice, cap and ledger tests (a failing top contract drops t
 customer; the ``try_next_contract`` variant tests first).  Every per-customer choice
 is a partial aggregation, so a customer holding a large share of the contracts is
 reduced on the map side.
+
+Jobs that run the campaign several times, for other days or thresholds, give the qualifying
+positions of all runs at once.  Contacts, notices and caps are then read and reduced once for
+all of them.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from dunning.config import CampaignConfig
 from dunning.functions.hashing import hash_bucket, treatment_flag
 from dunning.functions.taxid import complete_tax_id
 from dunning.operators.filters import overdue_population_rows, qualifying_positions
-from dunning.operators.joins import spread_left_join
+from dunning.operators.joins import frequent_keys, spread_left_join
 from dunning.operators.selection import asc, desc, sort_key
 from dunning.plans.caps import GATE_CANDIDATE_ORDER, flag_contract_breach, gate_cap_summary
 from dunning.plans.contacts import enrich_contacts
@@ -51,9 +55,13 @@ TOP_CONTRACT_ORDER = [
 ]
 
 
-def audience_candidates(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+CAP_COLUMNS = ["root", "rank1_breach", "undated_breach"]
+
+
+def audience_candidates(t: CampaignTables, cfg: CampaignConfig = DEFAULT, qualifying: DataFrame | None = None,
+                        runs: tuple[str, ...] = ()) -> DataFrame:
     """Candidate contracts with contacts, notice flags and the contract-cap flag."""
-    eligible = flag_contract_breach(eligible_contract_rows(t, cfg), t.contract_caps, cfg)
+    eligible = flag_contract_breach(eligible_contract_rows(t, cfg, list(runs), qualifying), t.contract_caps, cfg)
     contacts = enrich_contacts(eligible, t, cfg, all_ties=False)
     return match_notices(contacts, feed_a_rows(t.notice_actions, cfg), feed_b_rows(t.notice_feed, cfg))
 
@@ -76,9 +84,28 @@ def _top_struct(rows: DataFrame, cols: list[str], breach: str) -> F.Column:
                     F.col(breach).alias("customer_breach"))
 
 
-def customer_choices(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """Each customer (non-NULL root) with candidates and ``_choice``, the contract that the
-    customer-cap gate and the choice of one contract leave, or NULL if none.
+def for_runs(cfg: CampaignConfig, count: int) -> CampaignConfig:
+    """``cfg`` for ``count`` runs at once: a client's contracts then count once per run."""
+    return cfg.with_(rows_per_task=max(1, cfg.rows_per_task // count))
+
+
+def gate_candidates(t: CampaignTables, cfg: CampaignConfig = DEFAULT, qualifying: DataFrame | None = None,
+                    runs: tuple[str, ...] = ()) -> DataFrame:
+    """The candidates that have a root, each with the cap summary of its root.
+
+    ``qualifying`` holds the qualifying positions of several runs, told apart by the columns
+    ``runs``; without it there is one run, at the snapshot of ``cfg``.
+    """
+    candidates = audience_candidates(t, cfg, qualifying, runs)
+    summary = gate_cap_summary(t.customer_caps, cfg).withColumn("tax_root", F.col("root"))
+    frequent = frequent_roots(t, cfg) if qualifying is None else frequent_keys(qualifying, "tax_root", cfg.rows_per_task)
+    return spread_left_join(candidates.where(F.col("tax_root").isNotNull()), summary, "tax_root", frequent, ["account_no"]).select(
+        *candidates.columns, *CAP_COLUMNS)
+
+
+def choose_contracts(rows: DataFrame, ledger: DataFrame, cfg: CampaignConfig = DEFAULT, runs: tuple[str, ...] = ()) -> DataFrame:
+    """Each customer of ``gate_candidates`` and ``_choice``, the contract that the customer-cap gate and
+    the choice of one contract leave, or NULL if none; every run by itself.
 
     The gate keeps, per root, the first candidate in the gate order when the root has cap
     history (exempt from the contact test unless ``require_contact``), and every
@@ -93,11 +120,7 @@ def customer_choices(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFr
     ``least`` of the two is the customer's choice.  No candidate is joined back to its
     root, and the join to the summary spreads roots with very many candidates.
     """
-    candidates = audience_candidates(t, cfg)
-    summary = gate_cap_summary(t.customer_caps, cfg).withColumn("tax_root", F.col("root"))
-    cols = candidates.columns
-    rows = spread_left_join(candidates.where(F.col("tax_root").isNotNull()), summary, "tax_root",
-                            frequent_roots(t, cfg), ["account_no"])
+    cols = [c for c in rows.columns if c not in CAP_COLUMNS]
     contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
     has_caps = F.col("root").isNotNull()
     rows = rows.withColumns({
@@ -106,11 +129,11 @@ def customer_choices(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFr
         "_breach_as_survivor": F.coalesce("undated_breach", F.lit(0)),
     })
     if cfg.try_next_contract:
-        rows = mark_suppressed(rows, t.notary_ledger)
+        rows = mark_suppressed(rows, ledger)
         ok = (F.col("notified") == 1) & (F.col("contract_breach") == 0) & ~F.col("suppressed")
         # A first candidate that breaches through its first pairs fails as a whole.  The
         # join keys include the contract, so a root with many of them is spread out.
-        failing = rows.where(F.col("rank1_breach") == 1).groupBy("tax_root").agg(
+        failing = rows.where(F.col("rank1_breach") == 1).groupBy("tax_root", *runs).agg(
             F.min(F.struct(*sort_key(rows, GATE_CANDIDATE_ORDER), *[F.col(c) for c in cols])).alias("_f")
         ).select(*[F.col("_f")[c].alias(f"_f_{c}") for c in cols])
         same = [rows[c].eqNullSafe(failing[f"_f_{c}"]) for c in cols]
@@ -133,24 +156,35 @@ def customer_choices(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFr
         *[F.col(c) for c in cols],
         F.when(first_ok, _top_struct(rows, cols, "_breach_as_first")).alias("_as_first"),
     )
-    per_root = rows.groupBy("tax_root").agg(
+    per_root = rows.groupBy("tax_root", *runs).agg(
         F.min(gate_struct).alias("_first"),
         F.min(F.when(survivor_ok, _top_struct(rows, cols, "_breach_as_survivor"))).alias("_best"),
     )
     first_type = per_root.schema["_first"].dataType["_as_first"].dataType
     choice = F.least(F.col("_first._as_first"), F.col("_best").cast(first_type))
-    return per_root.select("tax_root", choice.alias("_choice"))
+    return per_root.select("tax_root", *runs, choice.alias("_choice"))
+
+
+def customer_choices(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """``choose_contracts`` for every customer with candidates."""
+    return choose_contracts(gate_candidates(t, cfg), t.notary_ledger, cfg)
 
 
-def select_customers(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """One contract per customer that is notified, within both caps and not yet sent to a
-    notary."""
-    choices = customer_choices(t, cfg).where(F.col("_choice").isNotNull())
+def select_candidates(rows: DataFrame, ledger: DataFrame, cfg: CampaignConfig = DEFAULT, runs: tuple[str, ...] = ()) -> DataFrame:
+    """One contract per customer and run of ``gate_candidates`` that is notified, within both caps and
+    not yet sent to a notary."""
+    choices = choose_contracts(rows, ledger, cfg, runs).where(F.col("_choice").isNotNull())
     columns = [c for c in choices.schema["_choice"].dataType.names if not c.startswith("_")]  # without sort terms
     chosen = choices.select(*[F.col("_choice")[c].alias(c) for c in columns])
     if cfg.try_next_contract:
         return chosen
-    return drop_sent(chosen.where(passes_tests()), t.notary_ledger)
+    return drop_sent(chosen.where(passes_tests()), ledger)
+
+
+def select_customers(t: CampaignTables, cfg: CampaignConfig = DEFAULT, qualifying: DataFrame | None = None,
+                     runs: tuple[str, ...] = ()) -> DataFrame:
+    """``select_candidates`` from the inputs; ``qualifying`` and ``runs`` as in ``gate_candidates``."""
+    return select_candidates(gate_candidates(t, cfg, qualifying, runs), t.notary_ledger, cfg, runs)
 
 
 def delivery_layout(selected: DataFrame, cfg: CampaignConfig = DEFAULT, extra: tuple[str, ...] = ()) -> DataFrame:

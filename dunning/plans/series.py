@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dunning.config import CampaignConfig
-from dunning.plans.audience import DEFAULT, NOTICE_AUDIENCE_SQL, build_audience, load_tables
+from dunning.operators.filters import qualifying_positions
+from dunning.plans.audience import (DEFAULT, NOTICE_AUDIENCE_SQL, build_audience, delivery_layout, for_runs, gate_candidates,
+                                    load_tables, select_candidates)
 from dunning.plans.ledger import read_ledger, record_sent
 from dunning.sources.delimited import TextFormat, read_delimited, write_delimited
 from dunning.sources.schemas import LAYOUT_SCHEMA
@@ -23,20 +25,27 @@ def campaign_series(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DE
     Each run's audience goes to ``<out>/campaigns/snapshot=<day>``, treatment and control
     rows apart; deliveries are added to ``<out>/ledger``.  A run reads only what earlier
     days delivered, so repeating the series, also after a stop, gives the same rows.
+
+    Only the choice of contracts depends on earlier deliveries.  The candidates of all days are
+    worked out together before it, into ``<out>/candidates``, so the other inputs are read once.
     Returns the distinct ``snapshot``, ``document`` and ``treated`` of all runs.
     """
     root = output_dir(spark, "campaign_series", out_dir, base_dir)
-    snapshots = read_table(spark, base_dir, "positions").select("snapshot").distinct()
-    days = sorted(r["snapshot"] for r in snapshots.collect())  # one value per delivered day
+    t = CampaignTables.load(spark, base_dir)
+    days = sorted(r["snapshot"] for r in t.positions.select("snapshot").distinct().collect())  # one value per delivered day
+    if not days:
+        return spark.createDataFrame([], "snapshot int, document string, treated int")
+    qualifying = qualifying_positions(t.positions, cfg, snapshot=False)
+    every = gate_candidates(t, for_runs(cfg, len(days)), qualifying, ("snapshot",))
+    write_replacing(every, f"{root}/candidates", ["snapshot"])
+    candidates = spark.read.schema(every.schema).parquet(f"{root}/candidates")
     for day in days:
         ledger = read_ledger(spark, base_dir, f"{root}/ledger", before_run=str(day))
-        tables = CampaignTables.load(spark, base_dir).replace(notary_ledger=ledger)
         folder = f"{root}/campaigns/snapshot={day}"
-        write_replacing(build_audience(tables, cfg.with_(positions_snapshot=day)), folder, ["JA_RECEBEU"])
+        selected = select_candidates(candidates.where(F.col("snapshot") == F.lit(day)), ledger, cfg)
+        write_replacing(delivery_layout(selected, cfg), folder, ["JA_RECEBEU"])
         delivered = read_back(spark, folder, LAYOUT_SCHEMA).where("JA_RECEBEU = 1")
         record_sent(spark, base_dir, delivered, f"{root}/ledger", str(day))
-    if not days:
-        return spark.createDataFrame([], "snapshot int, document string, treated int")
     schema = T.StructType([*LAYOUT_SCHEMA.fields, T.StructField("snapshot", T.IntegerType())])
     return read_back(spark, f"{root}/campaigns", schema).where(F.col("snapshot").isin(days)).select(
         "snapshot", F.col("DOCUMENTO_DE_ORIGEM").cast("string").alias("document"),

@@ -5,18 +5,20 @@ from __future__ import annotations
 import datetime
 import tempfile
 from decimal import Decimal
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dunning.plans import series
+from dunning.plans import audience, series
 from dunning.plans.audience import NOTICE_DELIVERY_FILE_SQL
 from dunning.plans.debtors import debtor_groups
 from dunning.plans.propensity import recovery_propensity, score_recovery
 from dunning.sources.delimited import TextFormat, read_delimited, write_delimited
 from dunning.sources.tables import read_later_positions, read_table
 from tests.compare import assert_same
+from tests.conftest import data_root
 
 
 def scratch() -> str:
@@ -35,6 +37,15 @@ def test_series_delivers_once_and_repeats_itself(spark, sf_dir, duck):
     assert sorted(row[0] for row in before) == sorted(r.document for r in again.where("treated = 1").collect())
 
 
+@pytest.mark.parametrize("job", [series.campaign_series], ids=lambda job: job.__name__)
+def test_contacts_are_worked_out_once_for_all_runs(spark, monkeypatch, job):
+    """They depend neither on the snapshot nor on the thresholds."""
+    base, calls, enrich = f"{data_root()}/sf0.001", [], audience.enrich_contacts
+    monkeypatch.setattr(audience, "enrich_contacts", lambda *args, **options: calls.append(1) or enrich(*args, **options))
+    job(spark, base, **({"out_dir": scratch()} if "out_dir" in signature(job).parameters else {})).count()
+    assert len(calls) == 1
+
+
 def test_csv_delivery_reads_back(spark, sf_dir, duck):
     assert_same(series.notice_delivery_csv(spark, sf_dir, out_dir=scratch()), duck, NOTICE_DELIVERY_FILE_SQL)
 
