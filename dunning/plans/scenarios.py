@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import replace
 from decimal import Decimal
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.config import CampaignConfig
-from dunning.plans.audience import DEFAULT, NOTICE_AUDIENCE_SQL, delivery_layout, select_customers
+from dunning.config import PRODUCT_GROUPS, CampaignConfig
+from dunning.functions.rules import eligibility
+from dunning.operators.filters import overdue_population_rows
+from dunning.plans.audience import DEFAULT, NOTICE_AUDIENCE_SQL, delivery_layout, for_runs, select_customers
 from dunning.plans.sqltext import eligibility_sql
 from dunning.sources.sinks import cut_lineage
 from dunning.sources.tables import CampaignTables
@@ -20,13 +21,20 @@ FACTORS = (0.5, 0.75, 1.0, 1.5, 2.0)
 
 def compare_thresholds(t: CampaignTables, factors: tuple[float, ...] = FACTORS, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """Size and debt of the audience with every threshold multiplied by each factor, and the customers
-    gained and lost against factor 1.  A factor without an audience has zeros."""
-    def audience(factor: float) -> DataFrame:
+    gained and lost against factor 1.  A factor without an audience has zeros.
+
+    A position takes part once per factor whose thresholds it reaches, so one pass over the inputs
+    serves all factors."""
+    def reached_at(factor: float) -> Column:
         rules = tuple(replace(rule, minimum=rule.minimum * Decimal(str(factor))) for rule in cfg.thresholds)
-        selected = delivery_layout(select_customers(t, cfg.with_(thresholds=rules)), cfg, ("tax_root",))
-        return cut_lineage(selected.select("tax_root", F.struct(F.lit(factor).alias("factor"), "JA_RECEBEU", "VALOR_DIVIDA").alias("run")))
+        return F.when(eligibility(rules), F.lit(factor))
 
-    runs = reduce(DataFrame.unionByName, [audience(factor) for factor in sorted({*factors, 1.0})])
+    tried = sorted({*map(float, factors), 1.0})
+    population = overdue_population_rows(t.positions, cfg).where(F.col("product").isin(list(PRODUCT_GROUPS)))
+    qualifying = population.withColumn("factor", F.explode(F.array_compact(F.array(*map(reached_at, tried)))))
+    selected = select_customers(t, for_runs(cfg, len(tried)), qualifying, ("factor",))
+    runs = cut_lineage(delivery_layout(selected, cfg, ("tax_root", "factor")).select(
+        "tax_root", F.struct("factor", "JA_RECEBEU", "VALOR_DIVIDA").alias("run")))
     # A customer has one row per factor at most.
     customers = runs.groupBy("tax_root").agg(F.collect_list("run").alias("runs"), F.max(F.col("run.factor") == 1.0).alias("now"))
     reached = customers.select("now", F.explode("runs").alias("run")).groupBy("run.factor").agg(
