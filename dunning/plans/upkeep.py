@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from dunning.config import CampaignConfig
 from dunning.functions.rules import notice_contract_key, product_group
 from dunning.operators.filters import qualifying_positions
-from dunning.plans.audience import DEFAULT, NOTICE_AUDIENCE_SQL, delivery_layout, select_customers
+from dunning.plans.audience import DEFAULT, NOTICE_AUDIENCE_SQL, delivery_layout, for_runs, select_customers
 from dunning.plans.positions import money2
 from dunning.sources.schemas import LAYOUT_SCHEMA
 from dunning.sources.sinks import cut_lineage, output_dir, read_if_exists, write_partition
@@ -29,32 +29,47 @@ def _difference(now: DataFrame, before: DataFrame) -> DataFrame:
     return signed.groupBy(*now.columns).agg(F.sum("change").cast("int").alias("change")).where("change <> 0")
 
 
-def changed_customers(positions: DataFrame, day: int, before: int | None, cfg: CampaignConfig = DEFAULT) -> DataFrame:
-    """The taxpayer roots whose campaign positions differ between two snapshots.
+def changes_by_snapshot(positions: DataFrame, steps: list[tuple[int, int | None]], cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """The taxpayer roots whose campaign positions differ between two snapshots, for each of ``steps``, a
+    ``snapshot`` and the one before it, if any.
 
     Only what the campaign reads of a position counts.  Nothing else that decides on a customer
     depends on the snapshot, and no customer's result depends on another's.
     """
-    def relevant(snapshot: int) -> DataFrame:
-        return qualifying_positions(positions, cfg.with_(positions_snapshot=snapshot)).select(
-            "account_no", "tax_root", "product_code", product_group().alias("product_group"), notice_contract_key().alias("notice_contract"),
-            money2(F.col("book_balance")).alias("book_balance"))
+    sides = [(day, day, 1) for day, _ in steps] + [(before, day, -1) for day, before in steps if before is not None]
+    read = positions.sparkSession.createDataFrame(sides, "snapshot int, step int, side int")
+    relevant = qualifying_positions(positions, cfg, snapshot=False).where("tax_root is not null").select(
+        "account_no", "tax_root", "product_code", product_group().alias("product_group"), notice_contract_key().alias("notice_contract"),
+        money2(F.col("book_balance")).alias("book_balance"), "snapshot")
+    # Repeated rows count once: a row is on one side only if the smallest and largest side agree.
+    sided = relevant.join(F.broadcast(read), "snapshot").drop("snapshot")
+    only_one = sided.groupBy(*[c for c in sided.columns if c != "side"]).agg(F.min("side").alias("_a"), F.max("side").alias("_b")).where("_a = _b")
+    return only_one.select("tax_root", F.col("step").alias("snapshot")).distinct()
+
+
+def changed_customers(positions: DataFrame, day: int, before: int | None, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """``changes_by_snapshot`` for one snapshot."""
+    return changes_by_snapshot(positions, [(day, before)], cfg).select("tax_root")
 
-    now = relevant(day)
-    rows = now if before is None else _difference(now, relevant(before))
-    return rows.where("tax_root is not null").select("tax_root").distinct()
+
+def redo_changed(t: CampaignTables, steps: list[tuple[int, int | None]], cfg: CampaignConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """The changed customers of each step and their new audience rows, with ``tax_root`` and ``snapshot``.
+
+    Only changed customers go through the campaign, those of all steps in one pass.
+    """
+    changed = cut_lineage(changes_by_snapshot(t.positions, steps, cfg))
+    own = qualifying_positions(t.positions, cfg, snapshot=False).join(changed, ["tax_root", "snapshot"], "left_semi")
+    selected = select_customers(t, for_runs(cfg, len(steps)), own, ("snapshot",))
+    return changed, cut_lineage(delivery_layout(selected, cfg, ("tax_root", "snapshot")))
 
 
-def apply_snapshot(t: CampaignTables, day: int, before: int | None, root: str, cfg: CampaignConfig = DEFAULT) -> None:
+def apply_snapshot(changed: DataFrame, fresh: DataFrame, day: int, before: int | None, root: str) -> None:
     """Bring the audience stored for snapshot ``before`` to ``day``; store it and what changed.
 
-    Only changed customers go through the campaign.  Both outputs replace those of an earlier try.
+    ``changed`` and ``fresh`` come from ``redo_changed``.  Both outputs replace those of an earlier try.
     """
-    spark = t.positions.sparkSession
-    changed = cut_lineage(changed_customers(t.positions, day, before, cfg))
-    run = cfg.with_(positions_snapshot=day)
-    own = t.positions.where(F.col("snapshot") == F.lit(day)).join(changed, "tax_root", "left_semi").select(*t.positions.columns)
-    fresh = cut_lineage(delivery_layout(select_customers(t.replace(positions=own), run), run, ("tax_root",)))
+    spark = fresh.sparkSession
+    changed, fresh = (rows.where(F.col("snapshot") == F.lit(day)).drop("snapshot") for rows in (changed, fresh))
     stored = spark.createDataFrame([], _STORED) if before is None else spark.read.schema(_STORED).parquet(f"{root}/audience").where(
         F.col("snapshot") == F.lit(before))
     stored = stored.drop("snapshot").select(*fresh.columns)
@@ -75,14 +90,17 @@ def audience_upkeep(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DE
     days = t.positions.groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest")).orderBy("snapshot").collect()
     applied = read_if_exists(spark, f"{root}/applied", _APPLIED)
     marks = {r["snapshot"]: (r["rows"], r["digest"], r["after"]) for r in applied.collect()} if applied else {}
-    before, same = None, True
+    before, due = None, []
     for row in days:  # one value per delivered day
         day, mark = row["snapshot"], (row["rows"], row["digest"], before)
-        same = same and marks.get(day) == mark
-        if not same:
-            apply_snapshot(t, day, before, root, cfg)
-            write_partition(spark.createDataFrame([(*mark, day)], _APPLIED), f"{root}/applied", "snapshot", day)
+        if due or marks.get(day) != mark:
+            due.append((day, before, mark))
         before = day
+    if due:
+        changed, fresh = redo_changed(t, [(day, before) for day, before, _ in due], cfg)
+    for day, before, mark in due:
+        apply_snapshot(changed, fresh, day, before, root)
+        write_partition(spark.createDataFrame([(*mark, day)], _APPLIED), f"{root}/applied", "snapshot", day)
     found = spark.read.schema(_CHANGES).parquet(f"{root}/changes") if days else spark.createDataFrame([], _CHANGES)
     return found.where(F.col("snapshot").isin([r["snapshot"] for r in days])).select("snapshot", "change", *LAYOUT_SCHEMA.names)
 

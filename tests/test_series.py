@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dunning.plans import audience, scenarios, series
+from dunning.plans import audience, scenarios, series, upkeep
 from dunning.plans.audience import NOTICE_DELIVERY_FILE_SQL
 from dunning.plans.debtors import debtor_groups
 from dunning.plans.propensity import recovery_propensity, score_recovery
@@ -37,7 +37,7 @@ def test_series_delivers_once_and_repeats_itself(spark, sf_dir, duck):
     assert sorted(row[0] for row in before) == sorted(r.document for r in again.where("treated = 1").collect())
 
 
-@pytest.mark.parametrize("job", [series.campaign_series, scenarios.threshold_scenarios], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [series.campaign_series, scenarios.threshold_scenarios, upkeep.audience_upkeep], ids=lambda job: job.__name__)
 def test_contacts_are_worked_out_once_for_all_runs(spark, monkeypatch, job):
     """They depend neither on the snapshot nor on the thresholds."""
     base, calls, enrich = f"{data_root()}/sf0.001", [], audience.enrich_contacts
