@@ -1,13 +1,11 @@
 """The campaign exactly as its original statement computes it.
 
-Kept for audits and for explaining run-over-run differences.  Unlike the production
-audience it multiplies candidate rows the way the statement does (every preferred
-e-mail tie, every matching notice row of either feed, every contract-cap load) and
-keeps its rule quirks:
+Kept for audits and for explaining run-over-run differences.  The statement multiplies
+candidate rows (every preferred e-mail tie, every matching notice row of either feed, every
+load of both cap histories) and keeps these rule quirks:
 
 * contract caps: per (cap client, account) only the first joined row by load date
-  survives, plus every row without a load date (unmatched rows included); the ranking
-  window is partitioned by the candidate's account, so it is bounded by one account;
+  survives, plus every row without a load date (unmatched rows included);
 * customer caps: per (cap client, tax id) the first joined row survives regardless of
   contacts; other rows need a NULL load date and a contact.  All rows without a cap
   match share one group in the statement, so exactly one of them is exempt from the
@@ -16,9 +14,10 @@ keeps its rule quirks:
 * the name comes from the chosen row's feed-A notice, else its feed-B notice.
 
 Where the statement leaves the row open, the choice here is deterministic (the same
-order as the production audience, then every column).  The statement's single window
-partition of unmatched rows becomes one global aggregate, which Spark computes
-partially on every task instead of in one.
+order as the production audience, then every column).  Of the rows that a candidate is
+multiplied into, that order can only choose the one with the smallest e-mail and names and
+the worst cap status.  So every input is reduced to that before it is joined, and no
+candidate is ever repeated.
 """
 
 from __future__ import annotations
@@ -29,13 +28,14 @@ from pyspark.sql import functions as F
 
 from dunning.config import CampaignConfig
 from dunning.functions.rules import breach_flag
-from dunning.functions.text import parse_plain_integer
 from dunning.operators.joins import spread_left_join
-from dunning.operators.selection import asc, desc, sort_key, top_one
+from dunning.operators.selection import asc, desc, sort_key
 from dunning.plans.audience import delivery_layout, drop_sent
+from dunning.plans.caps import gate_cap_summary
 from dunning.plans.contacts import choose_phone, preferred_email_rows
 from dunning.plans.contracts import eligible_contract_rows, frequent_clients, frequent_roots
-from dunning.plans.notices import feed_a_rows, feed_b_rows
+from dunning.plans.notices import feed_a_rows, feed_b_rows, match_notices
+from dunning.sources.sinks import cut_lineage
 from dunning.sources.tables import CampaignTables
 
 DEFAULT = CampaignConfig()
@@ -60,93 +60,78 @@ def _window_order(df: DataFrame, order) -> list[F.Column]:
     return terms + [F.col(c).asc_nulls_last() for c in df.columns]
 
 
-def _present(df: DataFrame, order) -> list:
-    return [o for o in order if not isinstance(o.term, str) or o.term in df.columns]
+def _contract_cap_summary(contract_caps: DataFrame, cfg: CampaignConfig) -> DataFrame:
+    """Per account: the worst breach of its cap clients' latest dated loads and that of its undated
+    loads; NULL where it has none."""
+    breach = breach_flag(F.col("cap_status"), cfg.contract_safe_text)
+    dated = F.col("load_date").isNotNull()
+    return contract_caps.groupBy("client_id", "account_no").agg(
+        F.max(F.when(dated, F.struct("load_date", breach.alias("breach")))).alias("_latest"),
+        F.max(F.when(~dated, breach)).alias("_undated"),
+    ).groupBy("account_no").agg(
+        F.max("_latest.breach").alias("_dated_breach"), F.max("_undated").alias("_undated_breach"))
 
 
 def as_written_rows(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
+    """The candidates that the contract-cap step leaves, with the customer-cap summary of their root."""
     extra = ["franchise", "sub_channel", "block_code", "days_overdue"]
     base = eligible_contract_rows(t, cfg, extra=extra)
-    mails = preferred_email_rows(t.emails).select("client_key", "email")
+    mails = preferred_email_rows(t.emails).groupBy("client_key").agg(F.min("email").alias("email"))
     phone = choose_phone(t.phones).select("client_key", "phone")
     clients = frequent_clients(t, cfg)
     rows = spread_left_join(base, mails, "client_key", clients, ["account_no"])
     rows = spread_left_join(rows, phone, "client_key", clients, ["account_no"])
+    rows = match_notices(rows, feed_a_rows(t.notice_actions, cfg), feed_b_rows(t.notice_feed, cfg))
 
-    a = feed_a_rows(t.notice_actions, cfg).select(
-        "tax_root", "notice_contract", F.col("name").alias("name_a"), F.lit(1).alias("notified_a"))
-    rows = rows.join(a, ["tax_root", "notice_contract"], "left")
-    b = feed_b_rows(t.notice_feed, cfg).select(
-        parse_plain_integer(F.col("notice_contract")).alias("notice_contract"),
-        F.col("product_code").alias("product_code_b"), F.col("name").alias("name_b"),
-        F.col("tax_id").alias("tax_id_b"), F.lit(1).alias("notified_b"),
-    ).where(F.col("notice_contract").isNotNull())
-    rows = rows.join(b, "notice_contract", "left")
-
-    contract_rows = t.contract_caps.select(
-        F.col("client_id").alias("contract_cap_client"), "account_no", F.col("load_date").alias("contract_cap_date"),
-        breach_flag(F.col("cap_status"), cfg.contract_safe_text).alias("contract_cap_breach"),
-    )
-    rows = rows.join(contract_rows, "account_no", "left").withColumn("contract_cap_breach", F.coalesce("contract_cap_breach", F.lit(0)))
-    # Rank within (cap client, candidate account): bounded by one account's rows, and
-    # unmatched rows fall into their own account's partition instead of one shared one.
-    order = _present(rows, [desc("contract_cap_date")] + ROW_ORDER)
-    ordered = Window.partitionBy("contract_cap_client", "account_no").orderBy(*_window_order(rows, order))
+    rows = rows.join(_contract_cap_summary(t.contract_caps, cfg), "account_no", "left")
+    # Dated loads keep an account's first candidate only, undated loads and accounts without loads keep all.
+    order = [o for o in ROW_ORDER if o.term not in ("contract_cap_breach", "customer_cap_breach")]
+    first = F.row_number().over(Window.partitionBy("account_no").orderBy(*_window_order(rows, order))) == 1
+    dated, undated = F.col("_dated_breach"), F.col("_undated_breach")
     rows = (
-        rows.withColumn("_rank", F.row_number().over(ordered))
-        .where((F.col("_rank") == 1) | F.col("contract_cap_date").isNull())
-        .drop("_rank")
-    )
-
-    customer_rows = t.customer_caps.select(
-        F.col("client_id").alias("customer_cap_client"), F.col("tax_id").alias("customer_cap_tax_id"),
-        F.col("load_date").alias("customer_cap_date"), F.substring("tax_id", 1, 9).cast("long").alias("tax_root"),
-        breach_flag(F.col("cap_status"), cfg.customer_safe_text).alias("customer_cap_breach"),
+        rows.withColumn("_first", first)
+        .where(F.col("_first") | undated.isNotNull() | dated.isNull())
+        .withColumn("contract_cap_breach", F.coalesce(F.greatest(F.when(F.col("_first"), dated), undated), F.lit(0)))
+        .drop("_first", "_dated_breach", "_undated_breach")
     )
-    return spread_left_join(rows, customer_rows, "tax_root", frequent_roots(t, cfg), ["account_no"]).withColumn(
-        "customer_cap_breach", F.coalesce("customer_cap_breach", F.lit(0)))
+    summary = gate_cap_summary(t.customer_caps, cfg).withColumn("tax_root", F.col("root"))
+    return spread_left_join(rows, summary, "tax_root", frequent_roots(t, cfg), ["account_no"])
 
 
 def as_written_audience(t: CampaignTables, cfg: CampaignConfig = DEFAULT) -> DataFrame:
     """The statement's output: top row per customer first, then notice and cap tests,
     ledger suppression and the delivery layout.
 
-    The customer-cap step and the top row per customer are one two-level aggregation:
-    per (root, cap group) the group's first row (carrying its top-row struct), the best
-    row without a cap load date that has a contact, and the best unmatched row; then per
-    root the best of those.  The one unmatched row the statement exempts from the
-    contact test is the global minimum of the per-group candidates, read as a scalar
-    subquery over the same aggregate.
+    The customer-cap step and the top row per customer are one aggregation per root: its first
+    row if it has cap history, its best row with a contact if it has undated loads or no history,
+    and its best unmatched row.  The one unmatched row the statement exempts from the contact
+    test is the global minimum of the last, read as a scalar subquery over the same aggregate,
+    which is stored so that both readers share it.
     """
     rows = as_written_rows(t, cfg)
-    payload = [c for c in rows.columns if c != "tax_root"]
-    top = F.struct(*sort_key(rows, ROW_ORDER + [asc(c) for c in payload]),
-                   *[F.col(c).alias(c) for c in ["tax_root"] + payload])
-    matched = F.col("customer_cap_client").isNotNull() | F.col("customer_cap_tax_id").isNotNull()
+    payload = ["tax_root", "account_no", "current_balance", "last_overdue_date", "email", "phone", "name", "notified", "contract_cap_breach"]
+    has_caps, undated = F.col("root").isNotNull(), F.col("undated_breach")
     contactable = F.col("phone").isNotNull() | F.col("email").isNotNull()
-    group_order = sort_key(rows, [desc("customer_cap_date")] + ROW_ORDER + [asc(c) for c in payload])
-    per_group = rows.groupBy("tax_root", "customer_cap_client", "customer_cap_tax_id").agg(
-        F.min(F.when(matched, F.struct(*group_order, top.alias("_top")))).alias("_first"),
-        F.min(F.when(F.col("customer_cap_date").isNull() & contactable, top)).alias("_free"),
-        F.min(F.when(~matched, top)).alias("_unmatched"),
-    )
-    exempt = per_group.select(F.min("_unmatched")).scalar()
-    top_type = per_group.schema["_free"].dataType
-    per_root = per_group.where(F.col("tax_root").isNotNull()).groupBy("tax_root").agg(
-        F.min(F.least(F.col("_first._top").cast(top_type), F.col("_free"))).alias("_kept"),
-        F.min("_unmatched").alias("_unmatched"),
-    )
+
+    def top(breach: F.Column) -> F.Column:
+        order = [desc(breach) if o.term == "customer_cap_breach" else o for o in ROW_ORDER]
+        return F.struct(*sort_key(rows, order), *payload, breach.alias("customer_cap_breach"))
+
+    per_root = cut_lineage(rows.groupBy("tax_root").agg(
+        F.min(F.when(has_caps, top(F.coalesce("rank1_breach", F.lit(0))))).alias("_first"),
+        F.min(F.when(contactable & (undated.isNotNull() | ~has_caps), top(F.coalesce(undated, F.lit(0))))).alias("_free"),
+        F.min(F.when(~has_caps, top(F.lit(0)))).alias("_unmatched"),
+    ))
+    exempt = per_root.select(F.min("_unmatched")).scalar()
     is_exempt = F.col("_unmatched") == exempt
-    choice = F.least(F.col("_kept"), F.when(is_exempt, F.col("_unmatched")))
+    choice = F.least("_first", "_free", F.when(is_exempt, F.col("_unmatched")))
     chosen = (
-        per_root.select(choice.alias("_choice"))
+        per_root.where(F.col("tax_root").isNotNull()).select(choice.alias("_choice"))
         .where(F.col("_choice").isNotNull())
-        .select(*[F.col("_choice")[c].alias(c) for c in ["tax_root"] + payload])
+        .select(*[F.col("_choice")[c].alias(c) for c in [*payload, "customer_cap_breach"]])
     )
-    notified = (F.coalesce("notified_a", F.lit(0)) == 1) | (F.coalesce("notified_b", F.lit(0)) == 1)
-    passing = chosen.where(notified & (F.col("contract_cap_breach") == 0) & (F.col("customer_cap_breach") == 0))
-    named = passing.withColumn("name", F.coalesce("name_a", "name_b"))
-    return delivery_layout(drop_sent(named, t.notary_ledger), cfg)
+    passing = chosen.where((F.col("notified") == 1) & (F.col("contract_cap_breach") == 0) & (F.col("customer_cap_breach") == 0))
+    return delivery_layout(drop_sent(passing, t.notary_ledger), cfg)
 
 
 def notice_audience_as_written(spark: SparkSession, base_dir: str, cfg: CampaignConfig = DEFAULT) -> DataFrame:

@@ -228,6 +228,19 @@ def test_as_written_exempts_one_unmatched_row(spark):
     assert [r.DOCUMENTO_DE_ORIGEM for r in as_written_audience(t, CFG).collect()] == [9]
 
 
+def test_as_written_repeats_no_candidate(spark):
+    """Equal e-mails, notices and cap loads decide as if the contract were joined to each of them."""
+    from dunning.plans.as_written import as_written_audience, as_written_rows
+
+    t = one_customer(
+        spark, emails=[("CL1", 1, f"{c}@example.com") for c in "cab"],
+        notice_actions=[notice_a(70000, 123, name, month) for name in ("B NAME", "A NAME") for month in (202506, 202507)],
+        contract_caps=[(1, 7, "within contract cap", None)] * 2 + [(2, 7, "within contract cap", dt.date(2025, 1, d)) for d in (1, 2)],
+        customer_caps=[(1, "00000012300", "within customer cap", None)] * 3)
+    assert as_written_rows(t, CFG).count() == 1
+    assert [(r.EMAIL_CLIENTE, r.RAZAO_SOCIAL) for r in as_written_audience(t, CFG).collect()] == [("a@example.com", "A NAME")]
+
+
 def test_as_written_matches_audience_on_plain_customers(spark):
     from dunning.plans.as_written import as_written_audience
 
